@@ -102,3 +102,28 @@ def season_sql(date: str = "trip_date") -> str:
         f"WHEN {md} BETWEEN 621 AND 921 THEN 'Summer' WHEN {md} BETWEEN 922 AND 1220 THEN 'Fall' "
         f"ELSE 'Winter' END"
     )
+
+
+def _trips_sql() -> str:
+    from dockflow.sources.parse import VALID_TRIPS_SQL
+
+    cols = "age_range, user_day_code, start_station, end_station, trip_date, travel_time_s, user_type"
+    return f"SELECT {cols} FROM ({VALID_TRIPS_SQL}) v"
+
+
+def _slice_sql(condition: str, station: str, other: str) -> str:
+    return (
+        f"SELECT {station} AS station, user_day_code, {other} AS other_station, trip_date "
+        f"FROM ({_trips_sql()}) t WHERE {condition}"
+    )
+
+
+FILTER_DISTRICT_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE start_station IN {district_sql()}"
+FILTER_SEASON_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE {season_sql()} = 'Spring'"
+SCOPE_TRIPS_SQL = FILTER_DISTRICT_SQL
+DEPARTURES_FOR_AGE_SQL = _slice_sql("age_range = 4", "start_station", "end_station")
+ARRIVALS_FOR_AGE_SQL = _slice_sql("age_range = 4", "end_station", "start_station")
+DEPARTURES_FOR_USER_TYPE_SQL = _slice_sql("user_type = 1", "start_station", "end_station")
+ARRIVALS_FOR_USER_TYPE_SQL = _slice_sql("user_type = 1", "end_station", "start_station")
+DEPARTURES_ON_WEEKDAY_SQL = _slice_sql("isodow(trip_date) - 1 = 0", "start_station", "end_station")
+ARRIVALS_ON_WEEKDAY_SQL = _slice_sql("isodow(trip_date) - 1 = 0", "end_station", "start_station")

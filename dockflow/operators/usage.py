@@ -22,7 +22,8 @@ from dockflow.sources.parse import CALENDAR_TRIPS_SQL
 
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _year() -> Column:
@@ -90,7 +91,7 @@ def month_counts_filled(
         last = F.when(F.col("year") == F.lit(int(y)), F.lit(int(b))).otherwise(last)
     months = per_year.select("year", "found", F.explode(F.sequence(first, last)).alias("month"))
     return months.select(
-        "year", "month", F.coalesce(F.element_at("found", F.col("month")), _ZERO).alias("trips")
+        "year", "month", F.coalesce(F.element_at("found", F.col("month")), _zero()).alias("trips")
     )
 
 
@@ -109,7 +110,7 @@ def trips_by_month(
 
 def _share(trips: DataFrame, code: str, domain: list[int]) -> DataFrame:
     counts = trips_by_code(trips, code)
-    filled = fill_domain(counts, code, domain, None, {"trips": ("trips", _ZERO)})
+    filled = fill_domain(counts, code, domain, None, {"trips": ("trips", _zero())})
     total = F.sum("trips").over(Window.partitionBy("year"))
     return filled.withColumn(
         "pct", F.when(total > 0, F.lit(100.0) * F.col("trips") / total).cast("double")
@@ -137,14 +138,14 @@ def trips_by_season(trips: DataFrame, district=DEFAULT_DISTRICT) -> DataFrame:
     """Scoped trips per year and season, all four seasons present."""
     scoped = scope_trips(trips, district, None)
     counts = scoped.groupBy(_year(), season_of(F.col("trip_date")).alias("season")).agg(_count())
-    return fill_domain(counts, "season", SEASONS, None, {"trips": ("trips", _ZERO)})
+    return fill_domain(counts, "season", SEASONS, None, {"trips": ("trips", _zero())})
 
 
 def trips_by_weekday(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
     """Scoped trips per year and weekday (Monday 0) with the weekday name, zero-filled."""
     scoped = scope_trips(trips, district, season)
     counts = scoped.groupBy(_year(), weekday_of(F.col("trip_date")).alias("weekday")).agg(_count())
-    filled = fill_domain(counts, "weekday", WEEKDAYS, None, {"trips": ("trips", _ZERO)})
+    filled = fill_domain(counts, "weekday", WEEKDAYS, None, {"trips": ("trips", _zero())})
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return filled.select("year", "weekday", F.element_at(names, F.col("weekday") + 1).alias("weekday_name"), "trips")
 
@@ -156,7 +157,7 @@ def trips_by_hour(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> D
     """
     scoped = scope_trips(trips, district, season).filter(F.col("hour").isNotNull())
     counts = scoped.groupBy(_year(), F.col("hour")).agg(_count())
-    return fill_domain(counts, "hour", list(range(24)), None, {"trips": ("trips", _ZERO)})
+    return fill_domain(counts, "hour", list(range(24)), None, {"trips": ("trips", _zero())})
 
 
 def weekday_hour_profile(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
@@ -168,7 +169,7 @@ def weekday_hour_profile(trips: DataFrame, district=DEFAULT_DISTRICT, season=Non
     agg = scoped.groupBy(_year(), cell.alias("cell")).agg(_count(), _mean_seconds())
     filled = fill_domain(
         agg, "cell", list(range(168)), None,
-        {"trips": ("trips", _ZERO), "mean_seconds": ("mean_seconds", None)},
+        {"trips": ("trips", _zero()), "mean_seconds": ("mean_seconds", None)},
     )
     return filled.select(
         "year",
@@ -193,8 +194,8 @@ def monthly_year_over_year(trips: DataFrame, district=DEFAULT_DISTRICT, season=N
         "m",
         F.explode(F.sequence("y0", "y1")).alias("year"),
     ).select("m", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    cur = F.coalesce(F.element_at("m", F.col("year") * 100 + F.col("month")), _ZERO)
-    prev = F.coalesce(F.element_at("m", (F.col("year") - 1) * 100 + F.col("month")), _ZERO)
+    cur = F.coalesce(F.element_at("m", F.col("year") * 100 + F.col("month")), _zero())
+    prev = F.coalesce(F.element_at("m", (F.col("year") - 1) * 100 + F.col("month")), _zero())
     out = grid.select("year", "month", cur.alias("trips"), prev.alias("prev_trips"))
     return out.withColumn(
         "change_pct",

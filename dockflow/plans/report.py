@@ -278,3 +278,41 @@ def write_report_text(lines: DataFrame, path: str) -> None:
         .partitionBy("year")
         .text(path)
     )
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the default reports, composed from the section statements.
+
+def _report_sql(year: int | None = None) -> str:
+    from dockflow.operators import stations as st
+    from dockflow.operators import usage as us
+
+    tops = {
+        "top_departure_by_weekday": (st.TOP_DEPARTURE_BY_WEEKDAY_SQL, "weekday"),
+        "top_arrival_by_weekday": (st.TOP_ARRIVAL_BY_WEEKDAY_SQL, "weekday"),
+        "top_departure_by_user_type": (st.TOP_DEPARTURE_BY_USER_TYPE_SQL, "user_type"),
+        "top_arrival_by_user_type": (st.TOP_ARRIVAL_BY_USER_TYPE_SQL, "user_type"),
+        "top_departure_by_age": (st.TOP_DEPARTURE_BY_AGE_SQL, "age_range"),
+        "top_arrival_by_age": (st.TOP_ARRIVAL_BY_AGE_SQL, "age_range"),
+    }
+    parts = [
+        f"SELECT year, '{m}' AS metric, {c} AS code, station, trips, CAST(NULL AS DOUBLE) AS mean_minutes FROM ({q}) x"
+        for m, (q, c) in tops.items()
+    ]
+    parts += [
+        f"SELECT year, 'trips_by_age', age_range, NULL, trips, NULL FROM ({us.TRIPS_BY_AGE_SQL}) x",
+        f"SELECT year, 'mean_duration_by_age', age_range, NULL, NULL, mean_minutes FROM ({us.MEAN_DURATION_BY_AGE_SQL}) x",
+        f"SELECT year, 'trips_by_user_type', user_type, NULL, trips, NULL FROM ({us.TRIPS_BY_USER_TYPE_SQL}) x",
+        f"SELECT year, 'mean_duration_by_user_type', user_type, NULL, NULL, mean_minutes FROM ({us.MEAN_DURATION_BY_USER_TYPE_SQL}) x",
+    ]
+    months = f"SELECT year, 'trips_by_month', month, NULL, trips, NULL FROM ({us.TRIPS_BY_MONTH_SQL}) x"
+    if year is not None:
+        months += f" WHERE year IN (SELECT year FROM ({us.YEAR_COVERAGE_SQL}) y WHERE is_complete)"
+    parts.append(months)
+    union = "\nUNION ALL\n".join(parts)
+    where = f"WHERE year = {int(year)}" if year is not None else ""
+    return f"SELECT CAST(year AS INTEGER) AS year, metric, CAST(code AS INTEGER) AS code, CAST(station AS BIGINT) AS station, CAST(trips AS BIGINT) AS trips, mean_minutes FROM ({union}) r {where}"
+
+
+MULTI_YEAR_REPORT_SQL = _report_sql()
+ANNUAL_REPORT_SQL = _report_sql(2018)

@@ -151,3 +151,8 @@ SCAN_TRIP_DIRECTORY_SQL = """
 SELECT file_name, size_bytes FROM trip_files
 WHERE NOT is_directory AND file_name LIKE '%.json' AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
 """
+SCAN_TRIP_YEAR_SQL = """
+SELECT file_name, CAST(substr(file_name, 5, 2) AS INTEGER) AS month FROM trip_files
+WHERE NOT is_directory AND regexp_full_match(file_name, '[0-9]{4}(0[1-9]|1[0-2])_.*[.]json')
+  AND substr(file_name, 1, 4) = '2018'
+"""
