@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import filters, stations, usage
+from dockflow.operators import filters, network, quality, stations, usage
 from dockflow.plans import report
 from dockflow.schema import DEFAULT_DISTRICT, TRIP_COLUMNS
 from dockflow.session import new_work_dir
@@ -259,3 +259,67 @@ def write_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = spark.read.parquet(stored)
     report.write_report_text(kept, path)
     return kept
+
+
+# Network and catalogue ----------------------------------------------------------------------
+
+def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.od_matrix(_trips(spark, data_dir))
+
+
+def top_routes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return network.top_routes(_trips(spark, data_dir), k)
+
+
+def station_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.station_daily_net_flow(_trips(spark, data_dir))
+
+
+def trips_with_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.trips_with_station_names(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.district_flows(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def unknown_station_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.unknown_station_audit(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.station_utilization(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def station_year_growth(spark: SparkSession, data_dir: str, year_before: int = 2018, year_after: int = 2019) -> DataFrame:
+    return network.station_year_growth(_trips(spark, data_dir), year_before, year_after)
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the valid trips by record id and store them as their own table."""
+    out = quality.dedup_trips(_trips(spark, data_dir))
+    path = f"{new_work_dir(spark, 'dedup')}/trips"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_record_audit(_trips(spark, data_dir))
+
+
+def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_quality_summary(tables.raw_trips(spark, data_dir))
+
+
+def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duration_outliers(_trips(spark, data_dir))
+
+
+def trips_by_zip_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trips_by_zip_code(_trips(spark, data_dir))
+
+
+def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_name_conflicts(tables.stations(spark, data_dir))

@@ -77,3 +77,19 @@ def fill_domain(
         *[F.coalesce(hit[out], fill).alias(out) if fill is not None else hit[out].alias(out)
           for out, (_, fill) in values.items()],
     )
+
+
+# Largest catalogue broadcast to every task; a bigger one is joined by shuffle instead.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``.
+
+    The count is taken from the data (a small job on a small table), so a broadcast is
+    only requested for a side whose size has been checked; otherwise the planner is left to
+    shuffle both sides.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -7,7 +7,7 @@ import pytest
 
 from dockflow import jobs
 from dockflow.functions import columns_sql
-from dockflow.operators import filters, stations, usage
+from dockflow.operators import filters, network, quality, stations, usage
 from dockflow.plans import report
 from dockflow.sources import files, parse
 
@@ -58,6 +58,21 @@ PAIRS = {
     "user_day_trip_distribution": (jobs.user_day_trip_distribution, usage.USER_DAY_TRIP_DISTRIBUTION_SQL),
     "annual_report": (jobs.annual_report, report.ANNUAL_REPORT_SQL),
     "multi_year_report": (jobs.multi_year_report, report.MULTI_YEAR_REPORT_SQL),
+    "load_new_month": (jobs.load_new_month, parse.INGEST_TRIP_FILES_SQL),
+    "od_matrix": (jobs.od_matrix, network.OD_MATRIX_SQL),
+    "top_routes": (jobs.top_routes, network.TOP_ROUTES_SQL),
+    "station_daily_net_flow": (jobs.station_daily_net_flow, network.STATION_DAILY_NET_FLOW_SQL),
+    "trips_with_station_names": (jobs.trips_with_station_names, network.TRIPS_WITH_STATION_NAMES_SQL),
+    "district_flows": (jobs.district_flows, network.DISTRICT_FLOWS_SQL),
+    "unknown_station_audit": (jobs.unknown_station_audit, network.UNKNOWN_STATION_AUDIT_SQL),
+    "station_utilization": (jobs.station_utilization, network.STATION_UTILIZATION_SQL),
+    "station_year_growth": (jobs.station_year_growth, network.STATION_YEAR_GROWTH_SQL),
+    "dedup_trips": (jobs.dedup_trips, quality.DEDUP_TRIPS_SQL),
+    "late_record_audit": (jobs.late_record_audit, quality.LATE_RECORD_AUDIT_SQL),
+    "file_quality_summary": (jobs.file_quality_summary, quality.FILE_QUALITY_SUMMARY_SQL),
+    "duration_outliers": (jobs.duration_outliers, quality.DURATION_OUTLIERS_SQL),
+    "trips_by_zip_code": (jobs.trips_by_zip_code, quality.TRIPS_BY_ZIP_CODE_SQL),
+    "station_name_conflicts": (jobs.station_name_conflicts, quality.STATION_NAME_CONFLICTS_SQL),
 }
 
 TABLES = ["trip_records", "bike_stations", "trip_files"]
