@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import filters, network, quality, stations, usage
+from dockflow.operators import approx, filters, graph, network, quality, stations, usage
 from dockflow.plans import report
 from dockflow.schema import DEFAULT_DISTRICT, TRIP_COLUMNS
 from dockflow.session import new_work_dir
@@ -323,3 +323,41 @@ def trips_by_zip_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_name_conflicts(tables.stations(spark, data_dir))
+
+
+# Graphs and estimates -------------------------------------------------------------------------
+
+def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.station_pagerank(_trips(spark, data_dir))
+
+
+def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.station_components(_trips(spark, data_dir))
+
+
+def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.station_communities(_trips(spark, data_dir))
+
+
+def user_day_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.user_day_chains(_trips(spark, data_dir))
+
+
+def approx_distinct_riders_by_station_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_riders_by_station_month(_trips(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles(_trips(spark, data_dir))
+
+
+def heavy_hitter_routes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    return approx.heavy_hitter_routes(_trips(spark, data_dir), share)
+
+
+def approx_station_rank_by_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_station_rank_by_departures(_trips(spark, data_dir))
+
+
+def sample_trips_by_month(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    return approx.sample_trips_by_month(_trips(spark, data_dir), fraction)

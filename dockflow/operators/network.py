@@ -110,22 +110,15 @@ def unknown_station_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Average daily departures per dock for each catalogue station and month with trips.
 
-    The months with trips are a calendar-bounded list (at most 12 per year), so they are
-    fetched once and generated onto each catalogue row instead of joined.
+    The months with trips are a calendar-bounded list (at most 12 per year); it is computed
+    as a scalar subquery and generated onto each catalogue row, with no join between the two.
     """
+    ym = F.struct(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"))
     counts = trips.groupBy(
         F.col("start_station").alias("station"), F.year("trip_date").alias("year"), F.month("trip_date").alias("month")
     ).agg(F.count(F.lit(1)).alias("departures"))
-    months = sorted(
-        (r.year, r.month) for r in trips.select(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"))
-        .distinct().collect()
-    )
-    if not months:
-        return counts.sparkSession.createDataFrame(
-            [], "station bigint, year int, month int, departures bigint, days int, per_dock_day double"
-        )
-    cal = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months])
-    grid = stations.select(F.col("id").alias("station"), "total_bases", F.explode(cal).alias("ym")).select(
+    months = trips.agg(F.array_sort(F.collect_set(ym))).scalar()
+    grid = stations.select(F.col("id").alias("station"), "total_bases", F.explode(months).alias("ym")).select(
         "station", "total_bases", "ym.year", "ym.month"
     )
     joined = grid.join(counts, ["station", "year", "month"], "left")
@@ -144,18 +137,20 @@ def station_year_growth(trips: DataFrame, year_before: int = 2018, year_after: i
     two = trips.filter(F.year("trip_date").isin(year_before, year_after)).select(
         F.year("trip_date").alias("year"), F.month("trip_date").alias("month"), F.col("start_station").alias("station")
     )
-    # Calendar months with trips in both years: at most 12 values.
-    shared = sorted(
-        r.month for r in two.groupBy("month").agg(F.count_distinct("year").alias("n")).filter("n = 2").collect()
+    # Calendar months with trips in both years: a scalar subquery of at most 12 values.
+    shared = (
+        two.groupBy("month").agg(F.count_distinct("year").alias("n")).filter("n = 2")
+        .agg(F.coalesce(F.collect_list("month"), F.array().cast("array<int>")))
+        .scalar()
     )
-    compared = two.filter(F.col("month").isin(shared) if shared else F.lit(False))
+    compared = two.filter(F.array_contains(shared, F.col("month")))
     per = compared.groupBy("station").agg(
         F.count(F.when(F.col("year") == year_before, F.lit(1))).alias("trips_before"),
         F.count(F.when(F.col("year") == year_after, F.lit(1))).alias("trips_after"),
     )
     return per.select(
         "station",
-        F.lit(len(shared)).cast("int").alias("months"),
+        F.size(shared).cast("int").alias("months"),
         "trips_before",
         "trips_after",
         F.when(F.col("trips_before") != 0,
