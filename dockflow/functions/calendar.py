@@ -1,7 +1,8 @@
 """Calendar columns derived from the departure date and hour as written.
 
 The departure date is the local date printed in the record (its first ten characters), so
-none of these depend on the session time zone.
+none of these depend on the session time zone. Each helper is given a column name and
+returns one SQL expression, which keeps plan building to a single call per projection.
 """
 
 from __future__ import annotations
@@ -12,64 +13,80 @@ from pyspark.sql import functions as F
 from dockflow.schema import SEASONS
 
 
-def date_from_text(text: Column) -> Column:
-    """The calendar date in the first ten characters of ``text``, written yyyy-MM-dd.
+def date_sql(text: str) -> str:
+    """SQL for the calendar date in the first ten characters of ``text`` (yyyy-MM-dd).
 
     Four, two and two digits are required; an impossible date (Feb 29 of a common year,
     month 13) or any other layout gives NULL.
     """
-    head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    head = f"substring({text}, 1, 10)"
+    return f"CASE WHEN {head} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({head}, 'yyyy-MM-dd') END"
 
 
-def hour_from_text(text: Column) -> Column:
-    """The local hour at characters 12-13 of the departure text; NULL unless 00..23."""
-    digits = F.substring(text, 12, 2)
-    return F.when(
-        digits.rlike(r"^([01][0-9]|2[0-3])$"), digits.cast("int")
-    )
+def hour_sql(text: str) -> str:
+    """SQL for the local hour at characters 12-13 of the departure text; NULL unless 00..23."""
+    digits = f"substring({text}, 12, 2)"
+    return f"CASE WHEN {digits} RLIKE '^([01][0-9]|2[0-3])$' THEN CAST({digits} AS INT) END"
 
 
-def weekday_of(date: Column) -> Column:
+def weekday_sql(date: str) -> str:
     """Monday 0 .. Sunday 6."""
-    return F.weekday(date)
+    return f"weekday({date})"
 
 
-def season_of(date: Column) -> Column:
+def season_sql(date: str) -> str:
     """Season by month and day, bounds inclusive; NULL date gives NULL."""
-    md = F.month(date) * 100 + F.dayofmonth(date)
+    md = f"(month({date}) * 100 + dayofmonth({date}))"
+    spring, summer, fall, winter = SEASONS
     return (
-        F.when(date.isNull(), F.lit(None).cast("string"))
-        .when(md.between(320, 620), F.lit(SEASONS[0]))
-        .when(md.between(621, 921), F.lit(SEASONS[1]))
-        .when(md.between(922, 1220), F.lit(SEASONS[2]))
-        .otherwise(F.lit(SEASONS[3]))
+        f"CASE WHEN {date} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN {md} BETWEEN 320 AND 620 THEN '{spring}' "
+        f"WHEN {md} BETWEEN 621 AND 921 THEN '{summer}' "
+        f"WHEN {md} BETWEEN 922 AND 1220 THEN '{fall}' ELSE '{winter}' END"
     )
 
 
-def weekday_name_of(date: Column) -> Column:
+def weekday_name_sql(date: str) -> str:
     """Full English day name with an initial capital (Monday .. Sunday)."""
-    return F.date_format(date, "EEEE")
+    return f"date_format({date}, 'EEEE')"
+
+
+def date_from_text(text: str) -> Column:
+    return F.expr(date_sql(text))
+
+
+def hour_from_text(text: str) -> Column:
+    return F.expr(hour_sql(text))
+
+
+def weekday_of(date: str = "trip_date") -> Column:
+    return F.expr(weekday_sql(date))
+
+
+def season_of(date: str = "trip_date") -> Column:
+    return F.expr(season_sql(date))
+
+
+def weekday_name_of(date: str = "trip_date") -> Column:
+    return F.expr(weekday_name_sql(date))
 
 
 def with_calendar(trips: DataFrame, date_col: str = "trip_date") -> DataFrame:
     """Add weekday (Monday 0), day, month and year of the departure date."""
-    d = F.col(date_col)
-    return trips.withColumns(
-        {
-            "weekday": weekday_of(d),
-            "day": F.dayofmonth(d),
-            "month": F.month(d),
-            "year": F.year(d),
-        }
+    return trips.selectExpr(
+        "*",
+        f"{weekday_sql(date_col)} AS weekday",
+        f"dayofmonth({date_col}) AS day",
+        f"month({date_col}) AS month",
+        f"year({date_col}) AS year",
     )
 
 
 def with_weekday_name(trips: DataFrame, date_col: str = "trip_date") -> DataFrame:
     """Add the English weekday name of the departure date."""
-    return trips.withColumn("weekday_name", weekday_name_of(F.col(date_col)))
+    return trips.selectExpr("*", f"{weekday_name_sql(date_col)} AS weekday_name")
 
 
 def with_season(trips: DataFrame, date_col: str = "trip_date") -> DataFrame:
     """Add the season of the departure date."""
-    return trips.withColumn("season", season_of(F.col(date_col)))
+    return trips.selectExpr("*", f"{season_sql(date_col)} AS season")

@@ -1,46 +1,18 @@
-"""Building blocks shared by the operators: year lists, code grids and top-1 selection."""
+"""Building blocks shared by the operators: zero-filled code domains and checked broadcasts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def years_frame(observed: DataFrame, years: Iterable[int] | None) -> DataFrame:
-    """One row per year: the given years, or the distinct ``year`` values of ``observed``.
-
-    ``observed`` should be an aggregate that already carries ``year``, so that deriving the
-    year list reuses its shuffle instead of scanning the trips again.
-    """
-    if years is None:
-        return observed.select("year").distinct()
-    spark = observed.sparkSession
-    return spark.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
-
-
-def code_grid(years: DataFrame, name: str, domain: Sequence) -> DataFrame:
-    """Every year paired with every code of a fixed domain, generated without a join."""
-    return years.select("year", F.explode(F.array(*[F.lit(c) for c in domain])).alias(name))
-
-
-def best_station(counts: DataFrame, keys: list[str], station: str = "station", trips: str = "trips") -> DataFrame:
-    """Per group of ``keys``, the station with the most trips; ties go to the lowest id.
-
-    A plain aggregate over a struct ordered by (trips, -station): it is computed partially
-    before the shuffle, so no group is ever sorted or collected whole.
-    """
-    best = counts.groupBy(*keys).agg(
-        F.max(F.struct(F.col(trips).alias("t"), (-F.col(station)).alias("s"))).alias("best")
-    )
-    return best.select(*keys, (-F.col("best.s")).alias(station), F.col("best.t").alias(trips))
-
-
-def zero_filled(grid: DataFrame, values: DataFrame, keys: list[str], fills: dict[str, Column]) -> DataFrame:
-    """Left join ``values`` onto ``grid``; ``fills`` gives the output of each value column."""
-    joined = grid.join(values, keys, "left")
-    return joined.select(*keys, *[c.alias(n) for n, c in fills.items()])
+def sql_literal(value) -> str:
+    """A SQL literal for an int or str code."""
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(int(value))
 
 
 def fill_domain(
@@ -48,7 +20,7 @@ def fill_domain(
     name: str,
     domain: Sequence,
     years: Iterable[int] | None,
-    values: dict[str, tuple[str, Column]],
+    values: dict[str, tuple[str, str | None]],
 ) -> DataFrame:
     """Spread per-(year, code) results over every code of ``domain`` for each year.
 
@@ -57,26 +29,23 @@ def fill_domain(
     rows are folded into a map (at most ``len(domain)`` entries), and the domain is exploded
     against it. Years thus come from the same aggregate, with no second scan and no join;
     a given ``years`` list is joined on as a small literal table instead.
-    ``values`` maps each output column to (column of ``best``, fill when missing).
+    ``values`` maps each output column to (column of ``best``, SQL fill when missing).
     """
-    keys = list(values)
-    packed = F.struct(*[F.col(src).alias(out) for out, (src, _) in values.items()])
+    codes = ", ".join(sql_literal(c) for c in domain)
+    packed = "named_struct(" + ", ".join(f"'{out}', {src}" for out, (src, _) in values.items()) + ")"
     per_year = best.groupBy("year").agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col(name).isin(list(domain)), F.struct(F.col(name), packed)))
-        ).alias("found")
+        F.expr(f"map_from_entries(collect_list(CASE WHEN {name} IN ({codes}) THEN struct({name}, {packed}) END))")
+        .alias("found")
     )
     if years is not None:
         wanted = best.sparkSession.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
         per_year = wanted.join(per_year, "year", "left")
-    grid = per_year.select("year", F.explode(F.array(*[F.lit(c) for c in domain])).alias(name), "found")
-    hit = F.element_at(F.col("found"), F.col(name))
-    return grid.select(
-        "year",
-        name,
-        *[F.coalesce(hit[out], fill).alias(out) if fill is not None else hit[out].alias(out)
-          for out, (_, fill) in values.items()],
-    )
+    grid = per_year.selectExpr("year", f"explode(array({codes})) AS {name}", "found")
+    outs = []
+    for out, (_, fill) in values.items():
+        hit = f"element_at(found, {name}).{out}"
+        outs.append(f"coalesce({hit}, {fill}) AS {out}" if fill is not None else f"{hit} AS {out}")
+    return grid.selectExpr("year", name, *outs)
 
 
 # Largest catalogue broadcast to every task; a bigger one is joined by shuffle instead.

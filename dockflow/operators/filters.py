@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockflow.functions.calendar import season_of, weekday_of
+from dockflow.functions.calendar import season_sql as _season_expr
+from dockflow.functions.calendar import weekday_sql
 from dockflow.schema import DEFAULT_DISTRICT, SEASONS
 
+
 def check_season(season: str | None) -> None:
     """Reject an unknown season name (case-sensitive) before any work is planned."""
     if season is not None and season not in SEASONS:
@@ -22,16 +23,24 @@ def check_season(season: str | None) -> None:
 
 def filter_district(trips: DataFrame, stations: Iterable[int] = DEFAULT_DISTRICT) -> DataFrame:
     """Trips whose origin station is in ``stations``; an empty list keeps nothing."""
-    ids = sorted({int(s) for s in stations})
-    if not ids:
-        return trips.filter(F.lit(False))
-    return trips.filter(F.col("start_station").isin(ids))
+    return trips.filter(district_condition(stations))
 
 
 def filter_season(trips: DataFrame, season: str = "Spring") -> DataFrame:
     """Trips whose departure date falls in ``season`` (Spring, Summer, Fall or Winter)."""
     check_season(season)
-    return trips.filter(season_of(F.col("trip_date")) == F.lit(season))
+    return trips.filter(f"{_season_expr('trip_date')} = '{season}'")
+
+
+def scope_condition(district: Iterable[int] | None = DEFAULT_DISTRICT, season: str | None = None) -> str:
+    """SQL condition of the scope: origin in ``district`` (if given) and in ``season`` (if named)."""
+    check_season(season)
+    terms = ["TRUE"]
+    if district is not None:
+        terms.append(district_condition(district))
+    if season is not None:
+        terms.append(f"{_season_expr('trip_date')} = '{season}'")
+    return " AND ".join(terms)
 
 
 def scope_trips(
@@ -40,52 +49,49 @@ def scope_trips(
     season: str | None = None,
 ) -> DataFrame:
     """Apply the district filter when a list is given and the season filter when named."""
-    check_season(season)
-    out = trips
-    if district is not None:
-        out = filter_district(out, district)
-    if season is not None:
-        out = filter_season(out, season)
-    return out
+    return trips.filter(scope_condition(district, season))
+
+
+def district_condition(stations: Iterable[int] = DEFAULT_DISTRICT, column: str = "start_station") -> str:
+    """SQL condition: ``column`` is one of ``stations``; an empty list matches nothing."""
+    ids = sorted({int(s) for s in stations})
+    return f"{column} IN ({', '.join(str(i) for i in ids)})" if ids else "FALSE"
 
 
-def _slice(trips: DataFrame, condition, station: str, other: str) -> DataFrame:
-    return trips.filter(condition).select(
-        F.col(station).alias("station"),
-        F.col("user_day_code"),
-        F.col(other).alias("other_station"),
-        F.col("trip_date"),
+def _slice(trips: DataFrame, condition: str, station: str, other: str) -> DataFrame:
+    return trips.filter(condition).selectExpr(
+        f"{station} AS station", "user_day_code", f"{other} AS other_station", "trip_date"
     )
 
 
 def departures_for_age(trips: DataFrame, age: int) -> DataFrame:
     """Trips of one age code keyed by origin station."""
-    return _slice(trips, F.col("age_range") == F.lit(age), "start_station", "end_station")
+    return _slice(trips, f"age_range = {int(age)}", "start_station", "end_station")
 
 
 def arrivals_for_age(trips: DataFrame, age: int) -> DataFrame:
     """Trips of one age code keyed by destination station."""
-    return _slice(trips, F.col("age_range") == F.lit(age), "end_station", "start_station")
+    return _slice(trips, f"age_range = {int(age)}", "end_station", "start_station")
 
 
 def departures_for_user_type(trips: DataFrame, user_type: int) -> DataFrame:
     """Trips of one user type keyed by origin station."""
-    return _slice(trips, F.col("user_type") == F.lit(user_type), "start_station", "end_station")
+    return _slice(trips, f"user_type = {int(user_type)}", "start_station", "end_station")
 
 
 def arrivals_for_user_type(trips: DataFrame, user_type: int) -> DataFrame:
     """Trips of one user type keyed by destination station."""
-    return _slice(trips, F.col("user_type") == F.lit(user_type), "end_station", "start_station")
+    return _slice(trips, f"user_type = {int(user_type)}", "end_station", "start_station")
 
 
 def departures_on_weekday(trips: DataFrame, weekday: int) -> DataFrame:
     """Trips of one weekday (Monday 0) keyed by origin station."""
-    return _slice(trips, weekday_of(F.col("trip_date")) == F.lit(weekday), "start_station", "end_station")
+    return _slice(trips, f"{weekday_sql('trip_date')} = {int(weekday)}", "start_station", "end_station")
 
 
 def arrivals_on_weekday(trips: DataFrame, weekday: int) -> DataFrame:
     """Trips of one weekday (Monday 0) keyed by destination station."""
-    return _slice(trips, weekday_of(F.col("trip_date")) == F.lit(weekday), "end_station", "start_station")
+    return _slice(trips, f"{weekday_sql('trip_date')} = {int(weekday)}", "end_station", "start_station")
 
 
 def district_sql(stations: Iterable[int] = DEFAULT_DISTRICT) -> str:

@@ -8,10 +8,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from dockflow.schema import RAW_COLUMNS, TRIP_COLUMNS
-from dockflow.sources.parse import CALENDAR_TRIPS_SQL, REASONS, VALID_TRIPS_SQL, invalid_reason, typed_columns
+from dockflow.sources.parse import CALENDAR_TRIPS_SQL, REASON_SQL, TYPED_SQL, VALID_TRIPS_SQL
 
 
 def dedup_trips(trips: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
     per distinct row and repeats are the group sizes minus one.
     """
     distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    typed = distinct.select("source_file", "n", *[c.alias(k) for k, c in typed_columns().items()])
-    reason = typed.withColumn("reason", invalid_reason())
+    typed = distinct.selectExpr("source_file", "n", *[f"{sql} AS {name}" for name, sql in TYPED_SQL.items()])
+    reason = typed.selectExpr("source_file", "n", f"{REASON_SQL} AS reason")
     n = F.col("n")
 
     def rows_where(cond):
@@ -114,7 +115,7 @@ def trips_by_zip_code(trips: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC normal form (composed accents), vectorised over an Arrow batch."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

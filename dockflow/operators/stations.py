@@ -10,22 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dockflow.functions.calendar import season_of, weekday_of
+from dockflow.functions.calendar import season_sql as season_expr
+from dockflow.functions.calendar import weekday_sql
 from dockflow.operators.common import fill_domain
 from dockflow.operators.filters import district_sql, scope_trips, season_sql
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, SEASONS, USER_TYPES, WEEKDAYS
 
 
-def _dimension(name: str) -> Column:
+def _dimension(name: str) -> str:
     if name == "weekday":
-        return weekday_of(F.col("trip_date"))
+        return weekday_sql("trip_date")
     if name == "season":
-        return season_of(F.col("trip_date"))
-    return F.col(name)
+        return season_expr("trip_date")
+    return name
+
+
+TRIPS = "count(1) AS trips"
+BEST = "max(named_struct('t', trips, 's', -station)) AS b"
 
 
 def busiest_station(
@@ -38,31 +43,21 @@ def busiest_station(
 ) -> DataFrame:
     """Busiest ``station_col`` per year and code of ``dimension``, zero-filled over ``domain``.
 
-    Output: ``year, <dimension>, station, trips``. With ``min_stations=2`` a group served by a
-    single station also reports (NULL, 0).
+    Output: ``year, <dimension>, station, trips``. Counts per (year, code, station) are a
+    partial aggregate, so a hot station is combined before the shuffle; the winner per
+    (year, code) is the maximum of (trips, -station), so ties go to the lowest id without a
+    sort. With ``min_stations=2`` a group served by a single station also reports (NULL, 0).
     """
-    counts = trips.select(
-        F.year("trip_date").alias("year"),
-        _dimension(dimension).alias(dimension),
-        F.col(station_col).alias("station"),
-    ).groupBy("year", dimension, "station").agg(F.count(F.lit(1)).alias("trips"))
-    best = counts.groupBy("year", dimension).agg(
-        F.max(F.struct(F.col("trips").alias("t"), (-F.col("station")).alias("s"))).alias("b"),
-        F.count(F.lit(1)).alias("n_stations"),
-    )
-    qualified = F.col("n_stations") >= min_stations
-    best = best.select(
-        "year",
-        dimension,
-        F.when(qualified, -F.col("b.s")).alias("station"),
-        F.when(qualified, F.col("b.t")).alias("trips"),
+    counts = trips.selectExpr(
+        "year(trip_date) AS year", f"{_dimension(dimension)} AS {dimension}", f"{station_col} AS station"
+    ).groupBy("year", dimension, "station").agg(F.expr(TRIPS))
+    best = counts.groupBy("year", dimension).agg(F.expr(BEST), F.expr("count(1) AS n_stations"))
+    ok = f"n_stations >= {int(min_stations)}"
+    best = best.selectExpr(
+        "year", dimension, f"CASE WHEN {ok} THEN -b.s END AS station", f"CASE WHEN {ok} THEN b.t END AS trips"
     )
     return fill_domain(
-        best,
-        dimension,
-        domain,
-        years,
-        {"station": ("station", None), "trips": ("trips", F.lit(0).cast("bigint"))},
+        best, dimension, domain, years, {"station": ("station", None), "trips": ("trips", "CAST(0 AS BIGINT)")}
     )
 
 
@@ -116,24 +111,15 @@ def station_traffic(
     scan stage and counted with one partial aggregate, so the trips cross the shuffle once.
     """
     scoped = scope_trips(trips, district, season)
-    dims = {"weekday": weekday_of(F.col("trip_date")), "user_type": F.col("user_type"), "age_range": F.col("age_range")}
-    entries = []
-    for direction, col in (("departure", "start_station"), ("arrival", "end_station")):
-        for dim, code in dims.items():
-            entries.append(
-                F.struct(
-                    F.lit(direction).alias("direction"),
-                    F.lit(dim).alias("dimension"),
-                    code.cast("int").alias("code"),
-                    F.col(col).alias("station"),
-                )
-            )
-    exploded = scoped.select(F.year("trip_date").alias("year"), F.explode(F.array(*entries)).alias("e"))
-    return (
-        exploded.select("year", "e.*")
-        .groupBy("year", "direction", "dimension", "code", "station")
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+    dims = {"weekday": weekday_sql("trip_date"), "user_type": "user_type", "age_range": "age_range"}
+    entries = [
+        f"named_struct('direction', '{direction}', 'dimension', '{dim}', 'code', CAST({code} AS INT), "
+        f"'station', {col})"
+        for direction, col in (("departure", "start_station"), ("arrival", "end_station"))
+        for dim, code in dims.items()
+    ]
+    exploded = scoped.selectExpr("year(trip_date) AS year", f"inline(array({', '.join(entries)}))")
+    return exploded.groupBy("year", "direction", "dimension", "code", "station").agg(F.expr(TRIPS))
 
 
 def top_k_departure_stations(trips: DataFrame, k: int = 10) -> DataFrame:
@@ -142,9 +128,9 @@ def top_k_departure_stations(trips: DataFrame, k: int = 10) -> DataFrame:
     Ranking runs on per-(year, station) counts, so each window partition holds one year's
     stations, not its trips; Spark applies the rank limit before the window sort.
     """
-    counts = trips.groupBy(F.year("trip_date").alias("year"), F.col("start_station").alias("station")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    counts = trips.selectExpr("year(trip_date) AS year", "start_station AS station").groupBy(
+        "year", "station"
+    ).agg(F.expr(TRIPS))
     w = Window.partitionBy("year").orderBy(F.desc("trips"), F.asc("station"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("year", F.col("rank").cast("int"), "station", "trips")

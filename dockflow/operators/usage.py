@@ -10,38 +10,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from dockflow.functions.calendar import season_of, weekday_of
+from dockflow.functions.calendar import season_sql as season_expr
+from dockflow.functions.calendar import weekday_sql
 from dockflow.operators.common import fill_domain
-from dockflow.operators.filters import district_sql, scope_trips, season_sql
+from dockflow.operators.filters import district_condition, district_sql, scope_trips, season_sql
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, SEASONS, SHARE_USER_TYPES, WEEKDAYS
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL
 
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-def _zero() -> Column:
-    return F.lit(0).cast("bigint")
+ZERO = "CAST(0 AS BIGINT)"
+TRIPS = "count(1) AS trips"
+# Integer sum divided by the count, then by 60 for minutes: exact up to one rounding.
+MEAN_SECONDS = "CAST(sum(travel_time_s) AS DOUBLE) / count(1) AS mean_seconds"
 
 
-def _year() -> Column:
-    return F.year("trip_date").alias("year")
-
-
-def _count() -> Column:
-    return F.count(F.lit(1)).alias("trips")
-
-
-def _mean_seconds() -> Column:
-    # Integer sum divided by the count, then by 60 for minutes: exact up to one rounding.
-    return (F.sum("travel_time_s").cast("double") / F.count(F.lit(1))).alias("mean_seconds")
+def _by_year(trips: DataFrame, code_sql: str, name: str, *aggs: str) -> DataFrame:
+    return trips.selectExpr("year(trip_date) AS year", f"{code_sql} AS {name}", "travel_time_s").groupBy(
+        "year", name
+    ).agg(*[F.expr(a) for a in aggs])
 
 
 def trips_by_code(trips: DataFrame, code: str) -> DataFrame:
     """Trips per year and observed value of ``code``."""
-    return trips.groupBy(_year(), F.col(code)).agg(_count())
+    return _by_year(trips, code, code, TRIPS)
 
 
 def trips_by_age(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
@@ -56,8 +51,8 @@ def trips_by_user_type(trips: DataFrame, district=DEFAULT_DISTRICT, season=None)
 
 def mean_duration_by_code(trips: DataFrame, code: str) -> DataFrame:
     """Mean duration in seconds and minutes per year and observed value of ``code``."""
-    means = trips.groupBy(_year(), F.col(code)).agg(_mean_seconds())
-    return means.withColumn("mean_minutes", F.col("mean_seconds") / F.lit(60.0))
+    means = _by_year(trips, code, code, MEAN_SECONDS)
+    return means.selectExpr("*", "mean_seconds / 60.0D AS mean_minutes")
 
 
 def mean_duration_by_age(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
@@ -79,20 +74,15 @@ def month_counts_filled(
 
     ``month_range`` gives (first, last) per year; other years use 1..12.
     """
-    per_year = counts.groupBy("year").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "trips"))).alias("found")
-    )
+    per_year = counts.groupBy("year").agg(F.expr("map_from_entries(collect_list(struct(month, trips))) AS found"))
     if years is not None:
         wanted = counts.sparkSession.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
         per_year = wanted.join(per_year, "year", "left")
-    first, last = F.lit(1), F.lit(12)
-    for y, (a, b) in sorted((month_range or {}).items()):
-        first = F.when(F.col("year") == F.lit(int(y)), F.lit(int(a))).otherwise(first)
-        last = F.when(F.col("year") == F.lit(int(y)), F.lit(int(b))).otherwise(last)
-    months = per_year.select("year", "found", F.explode(F.sequence(first, last)).alias("month"))
-    return months.select(
-        "year", "month", F.coalesce(F.element_at("found", F.col("month")), _zero()).alias("trips")
-    )
+    ranges = sorted((month_range or {}).items())
+    first = "CASE " + " ".join(f"WHEN year = {int(y)} THEN {int(a)}" for y, (a, _) in ranges) + " ELSE 1 END" if ranges else "1"
+    last = "CASE " + " ".join(f"WHEN year = {int(y)} THEN {int(b)}" for y, (_, b) in ranges) + " ELSE 12 END" if ranges else "12"
+    months = per_year.selectExpr("year", "found", f"explode(sequence({first}, {last})) AS month")
+    return months.selectExpr("year", "month", f"coalesce(element_at(found, month), {ZERO}) AS trips")
 
 
 def trips_by_month(
@@ -103,17 +93,16 @@ def trips_by_month(
     month_range: Mapping[int, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Scoped trips per year and month of the departure date, zero-filled over the range."""
-    scoped = scope_trips(trips, district, season)
-    counts = scoped.groupBy(_year(), F.month("trip_date").alias("month")).agg(_count())
+    counts = _by_year(scope_trips(trips, district, season), "month(trip_date)", "month", TRIPS)
     return month_counts_filled(counts, years, month_range)
 
 
 def _share(trips: DataFrame, code: str, domain: list[int]) -> DataFrame:
-    counts = trips_by_code(trips, code)
-    filled = fill_domain(counts, code, domain, None, {"trips": ("trips", _zero())})
-    total = F.sum("trips").over(Window.partitionBy("year"))
-    return filled.withColumn(
-        "pct", F.when(total > 0, F.lit(100.0) * F.col("trips") / total).cast("double")
+    filled = fill_domain(trips_by_code(trips, code), code, domain, None, {"trips": ("trips", ZERO)})
+    return filled.selectExpr(
+        "*",
+        "CAST(CASE WHEN sum(trips) OVER (PARTITION BY year) > 0 "
+        "THEN 100.0D * trips / sum(trips) OVER (PARTITION BY year) END AS DOUBLE) AS pct",
     )
 
 
@@ -129,25 +118,23 @@ def user_type_share(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) ->
 
 def year_coverage(trips: DataFrame) -> DataFrame:
     """Per year of all trips, the number of months with trips and whether all 12 have some."""
-    months = trips.select(_year(), F.month("trip_date").alias("month")).distinct()
-    per_year = months.groupBy("year").agg(F.count(F.lit(1)).cast("int").alias("months_present"))
-    return per_year.withColumn("is_complete", F.col("months_present") == F.lit(12))
+    months = trips.selectExpr("year(trip_date) AS year", "month(trip_date) AS month").distinct()
+    per_year = months.groupBy("year").agg(F.expr("CAST(count(1) AS INT) AS months_present"))
+    return per_year.selectExpr("*", "months_present = 12 AS is_complete")
 
 
 def trips_by_season(trips: DataFrame, district=DEFAULT_DISTRICT) -> DataFrame:
     """Scoped trips per year and season, all four seasons present."""
-    scoped = scope_trips(trips, district, None)
-    counts = scoped.groupBy(_year(), season_of(F.col("trip_date")).alias("season")).agg(_count())
-    return fill_domain(counts, "season", SEASONS, None, {"trips": ("trips", _zero())})
+    counts = _by_year(scope_trips(trips, district, None), season_expr("trip_date"), "season", TRIPS)
+    return fill_domain(counts, "season", SEASONS, None, {"trips": ("trips", ZERO)})
 
 
 def trips_by_weekday(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
     """Scoped trips per year and weekday (Monday 0) with the weekday name, zero-filled."""
-    scoped = scope_trips(trips, district, season)
-    counts = scoped.groupBy(_year(), weekday_of(F.col("trip_date")).alias("weekday")).agg(_count())
-    filled = fill_domain(counts, "weekday", WEEKDAYS, None, {"trips": ("trips", _zero())})
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return filled.select("year", "weekday", F.element_at(names, F.col("weekday") + 1).alias("weekday_name"), "trips")
+    counts = _by_year(scope_trips(trips, district, season), weekday_sql("trip_date"), "weekday", TRIPS)
+    filled = fill_domain(counts, "weekday", WEEKDAYS, None, {"trips": ("trips", ZERO)})
+    names = ", ".join(f"'{n}'" for n in WEEKDAY_NAMES)
+    return filled.selectExpr("year", "weekday", f"element_at(array({names}), weekday + 1) AS weekday_name", "trips")
 
 
 def trips_by_hour(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
@@ -155,9 +142,9 @@ def trips_by_hour(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> D
 
     Expects the ``hour`` column kept by :func:`dockflow.sources.parse.parse_trips`.
     """
-    scoped = scope_trips(trips, district, season).filter(F.col("hour").isNotNull())
-    counts = scoped.groupBy(_year(), F.col("hour")).agg(_count())
-    return fill_domain(counts, "hour", list(range(24)), None, {"trips": ("trips", _zero())})
+    scoped = scope_trips(trips, district, season).filter("hour IS NOT NULL")
+    counts = _by_year(scoped, "hour", "hour", TRIPS)
+    return fill_domain(counts, "hour", list(range(24)), None, {"trips": ("trips", ZERO)})
 
 
 def weekday_hour_profile(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
@@ -165,73 +152,67 @@ def weekday_hour_profile(trips: DataFrame, district=DEFAULT_DISTRICT, season=Non
     scoped = scope_trips(trips, district, season)
     # Years come from all scoped trips; trips without a readable hour give the cell -1,
     # which is outside the domain and only makes its year appear.
-    cell = F.when(F.col("hour").isNull(), F.lit(-1)).otherwise(weekday_of(F.col("trip_date")) * 24 + F.col("hour"))
-    agg = scoped.groupBy(_year(), cell.alias("cell")).agg(_count(), _mean_seconds())
+    cell = f"CASE WHEN hour IS NULL THEN -1 ELSE {weekday_sql('trip_date')} * 24 + hour END"
+    agg = _by_year(scoped, cell, "cell", TRIPS, MEAN_SECONDS)
     filled = fill_domain(
-        agg, "cell", list(range(168)), None,
-        {"trips": ("trips", _zero()), "mean_seconds": ("mean_seconds", None)},
+        agg, "cell", list(range(168)), None, {"trips": ("trips", ZERO), "mean_seconds": ("mean_seconds", None)}
     )
-    return filled.select(
-        "year",
-        (F.col("cell") / 24).cast("int").alias("weekday"),
-        (F.col("cell") % 24).cast("int").alias("hour"),
-        "trips",
-        "mean_seconds",
+    return filled.selectExpr(
+        "year", "CAST(cell DIV 24 AS INT) AS weekday", "CAST(cell % 24 AS INT) AS hour", "trips", "mean_seconds"
     )
 
 
 def monthly_year_over_year(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> DataFrame:
     """Each month's scoped trips next to the same month a year earlier, first to last year."""
-    scoped = scope_trips(trips, district, season)
-    counts = scoped.groupBy(_year(), F.month("trip_date").alias("month")).agg(_count())
+    counts = _by_year(scope_trips(trips, district, season), "month(trip_date)", "month", TRIPS)
     # One row holding a map of at most (years x 12) month counts: bounded by the calendar.
     summary = counts.agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("year") * 100 + F.col("month"), F.col("trips")))).alias("m"),
-        F.min("year").alias("y0"),
-        F.max("year").alias("y1"),
-    ).filter(F.col("y0").isNotNull())
-    grid = summary.select(
-        "m",
-        F.explode(F.sequence("y0", "y1")).alias("year"),
-    ).select("m", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    cur = F.coalesce(F.element_at("m", F.col("year") * 100 + F.col("month")), _zero())
-    prev = F.coalesce(F.element_at("m", (F.col("year") - 1) * 100 + F.col("month")), _zero())
-    out = grid.select("year", "month", cur.alias("trips"), prev.alias("prev_trips"))
-    return out.withColumn(
-        "change_pct",
-        F.when(F.col("prev_trips") != 0,
-               F.lit(100.0) * (F.col("trips") - F.col("prev_trips")) / F.col("prev_trips")).cast("double"),
+        F.expr("map_from_entries(collect_list(struct(year * 100 + month, trips))) AS m"),
+        F.expr("min(year) AS y0"),
+        F.expr("max(year) AS y1"),
+    ).filter("y0 IS NOT NULL")
+    grid = summary.selectExpr("m", "explode(sequence(y0, y1)) AS year").selectExpr(
+        "m", "year", "explode(sequence(1, 12)) AS month"
+    )
+    return grid.selectExpr(
+        "year",
+        "month",
+        f"coalesce(element_at(m, year * 100 + month), {ZERO}) AS trips",
+        f"coalesce(element_at(m, (year - 1) * 100 + month), {ZERO}) AS prev_trips",
+    ).selectExpr(
+        "*", "CAST(CASE WHEN prev_trips <> 0 THEN 100.0D * (trips - prev_trips) / prev_trips END AS DOUBLE) AS change_pct"
     )
 
 
 def district_share_by_month(trips: DataFrame, district=DEFAULT_DISTRICT) -> DataFrame:
     """Per year and month of all trips, the share starting in ``district``."""
-    ids = sorted({int(s) for s in district})
-    in_district = F.col("start_station").isin(ids) if ids else F.lit(False)
-    agg = trips.groupBy(_year(), F.month("trip_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.count(F.when(in_district, F.lit(1))).alias("district_trips"),
+    inside = district_condition(district)
+    agg = trips.selectExpr(
+        "year(trip_date) AS year", "month(trip_date) AS month", f"{inside} AS inside"
+    ).groupBy("year", "month").agg(
+        F.expr("count(1) AS total_trips"), F.expr("count(CASE WHEN inside THEN 1 END) AS district_trips")
     )
-    return agg.withColumn("pct", F.lit(100.0) * F.col("district_trips") / F.col("total_trips"))
+    return agg.selectExpr("*", "100.0D * district_trips / total_trips AS pct")
 
 
 def round_trip_share(trips: DataFrame) -> DataFrame:
     """Per year and user type, trips, round trips (origin = destination) and their share."""
-    agg = trips.groupBy(_year(), "user_type").agg(
-        _count(),
-        F.count(F.when(F.col("start_station") == F.col("end_station"), F.lit(1))).alias("round_trips"),
-    )
-    return agg.withColumn("pct", F.lit(100.0) * F.col("round_trips") / F.col("trips"))
+    agg = trips.selectExpr(
+        "year(trip_date) AS year", "user_type", "start_station = end_station AS round_trip"
+    ).groupBy("year", "user_type").agg(F.expr(TRIPS), F.expr("count(CASE WHEN round_trip THEN 1 END) AS round_trips"))
+    return agg.selectExpr("*", "100.0D * round_trips / trips AS pct")
 
 
 def user_day_trip_distribution(trips: DataFrame) -> DataFrame:
     """How many rider-days (code, date, user type) make 1, 2, 3, ... trips, per year."""
     days = (
-        trips.filter(F.col("user_day_code").isNotNull())
+        trips.filter("user_day_code IS NOT NULL")
         .groupBy("user_day_code", "trip_date", "user_type")
-        .agg(F.count(F.lit(1)).alias("trips_per_day"))
+        .agg(F.expr("count(1) AS trips_per_day"))
     )
-    return days.groupBy(_year(), "user_type", "trips_per_day").agg(F.count(F.lit(1)).alias("rider_days"))
+    return days.selectExpr("year(trip_date) AS year", "user_type", "trips_per_day").groupBy(
+        "year", "user_type", "trips_per_day"
+    ).agg(F.expr("count(1) AS rider_days"))
 
 
 # ---------------------------------------------------------------------------------------

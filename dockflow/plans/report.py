@@ -16,10 +16,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.calendar import season_of, weekday_of
+from dockflow.functions.calendar import weekday_sql
 from dockflow.functions.labels import age_label, user_type_label
 from dockflow.operators.common import fill_domain
-from dockflow.operators.filters import check_season
+from dockflow.operators.filters import check_season, scope_condition
 from dockflow.operators.usage import WEEKDAY_NAMES, month_counts_filled
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, USER_TYPES, WEEKDAYS
 from dockflow.session import materialize
@@ -46,24 +46,13 @@ SECTION_ORDER = [s[0] for s in TOP_SECTIONS] + [
 ]
 
 
-def _fact(kind: str, code: Column, station: Column | None) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        code.cast("int").alias("code"),
-        (station if station is not None else F.lit(None)).cast("bigint").alias("station"),
+def _fact(kind: str, code: str, station: str | None) -> str:
+    return (
+        f"named_struct('kind', '{kind}', 'code', CAST({code} AS INT), "
+        f"'station', CAST({station if station is not None else 'NULL'} AS BIGINT))"
     )
 
 
-def _scope_condition(district: Iterable[int] | None, season: str | None) -> Column:
-    cond = F.lit(True)
-    if district is not None:
-        ids = sorted({int(s) for s in district})
-        cond = cond & (F.col("start_station").isin(ids) if ids else F.lit(False))
-    if season is not None:
-        cond = cond & (season_of(F.col("trip_date")) == F.lit(season))
-    return cond
-
-
 def base_aggregate(
     trips: DataFrame,
     district: Iterable[int] | None = DEFAULT_DISTRICT,
@@ -76,46 +65,64 @@ def base_aggregate(
     (code set, with durations), ``month`` (code is the month) and, with ``with_coverage``,
     ``coverage`` - the months of *all* trips, ignoring the scope - for the completeness test.
     """
-    dims = {
-        "weekday": weekday_of(F.col("trip_date")),
-        "user_type": F.col("user_type"),
-        "age_range": F.col("age_range"),
-    }
-    scoped = [_fact(metric, dims[dim], F.col(col)) for metric, dim, col, _ in TOP_SECTIONS]
+    dims = {"weekday": weekday_sql("trip_date"), "user_type": "user_type", "age_range": "age_range"}
+    scoped = [_fact(metric, dims[dim], col) for metric, dim, col, _ in TOP_SECTIONS]
     scoped += [
-        _fact("age_range", F.col("age_range"), None),
-        _fact("user_type", F.col("user_type"), None),
-        _fact("month", F.month("trip_date"), None),
+        _fact("age_range", "age_range", None),
+        _fact("user_type", "user_type", None),
+        _fact("month", "month(trip_date)", None),
     ]
-    facts = F.when(_scope_condition(district, season), F.array(*scoped)).otherwise(
-        F.array().cast("array<struct<kind:string,code:int,station:bigint>>")
-    )
+    facts = f"CASE WHEN {scope_condition(district, season)} THEN array({', '.join(scoped)}) ELSE array() END"
     if with_coverage:
-        facts = F.concat(facts, F.array(_fact("coverage", F.month("trip_date"), None)))
-    exploded = trips.select(
-        F.year("trip_date").alias("year"),
-        F.col("travel_time_s"),
-        F.explode(facts).alias("f"),
-    )
+        facts = f"concat({facts}, array({_fact('coverage', 'month(trip_date)', None)}))"
+    exploded = trips.selectExpr("year(trip_date) AS year", "travel_time_s", f"explode({facts}) AS f")
     return exploded.groupBy("year", "f.kind", "f.code", "f.station").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("travel_time_s").alias("seconds"),
+        F.expr("count(1) AS trips"), F.expr("sum(travel_time_s) AS seconds")
     )
 
 
-def _empty(metric: str) -> dict[str, Column]:
-    return {"metric": F.lit(metric)}
+REPORT_SQL_COLUMNS = [
+    "CAST(year AS INT) AS year",
+    "metric",
+    "CAST(code AS INT) AS code",
+    "CAST(station AS BIGINT) AS station",
+    "CAST(trips AS BIGINT) AS trips",
+    "CAST(mean_minutes AS DOUBLE) AS mean_minutes",
+]
 
 
-def _shape(df: DataFrame, metric: str, code: str, station=None, trips=None, mean=None) -> DataFrame:
-    return df.select(
-        F.col("year").cast("int").alias("year"),
-        F.lit(metric).alias("metric"),
-        F.col(code).cast("int").alias("code"),
-        (station if station is not None else F.lit(None)).cast("bigint").alias("station"),
-        (trips if trips is not None else F.lit(None)).cast("bigint").alias("trips"),
-        (mean if mean is not None else F.lit(None)).cast("double").alias("mean_minutes"),
+def _top_rows(base: DataFrame, years: Iterable[int] | None) -> DataFrame:
+    """All six rankings in one pipeline: the code is keyed by section (100 * section + code)."""
+    keys = [100 * i + c for i, (_, _, _, domain) in enumerate(TOP_SECTIONS) for c in domain]
+    kinds = ", ".join(f"'{m}'" for m, _, _, _ in TOP_SECTIONS)
+    counts = base.filter(f"kind IN ({kinds})").selectExpr(
+        "year", f"(array_position(array({kinds}), kind) - 1) * 100 + code AS key", "station", "trips"
+    )
+    best = counts.groupBy("year", "key").agg(
+        F.expr("max(named_struct('t', trips, 's', -station)) AS b")
+    ).selectExpr("year", "key", "-b.s AS station", "b.t AS trips")
+    filled = fill_domain(best, "key", keys, years, {"station": ("station", None), "trips": ("trips", "CAST(0 AS BIGINT)")})
+    return filled.selectExpr(
+        "year", f"element_at(array({kinds}), CAST(key DIV 100 AS INT) + 1) AS metric", "key % 100 AS code",
+        "station", "trips", "NULL AS mean_minutes",
+    ).selectExpr(*REPORT_SQL_COLUMNS)
+
+
+def _count_and_mean_rows(base: DataFrame, years: Iterable[int] | None) -> DataFrame:
+    """Counts and mean minutes by age range and user type: two rows per observed code."""
+    rows = base.filter("kind IN ('age_range', 'user_type')")
+    if years is not None:
+        rows = rows.filter(f"year IN ({', '.join(str(int(y)) for y in years)})")
+    metric = "CASE kind WHEN 'age_range' THEN '{a}' ELSE '{b}' END"
+    pair = (
+        f"array(named_struct('metric', {metric.format(a='trips_by_age', b='trips_by_user_type')}, "
+        "'trips', trips, 'mean_minutes', CAST(NULL AS DOUBLE)), "
+        f"named_struct('metric', {metric.format(a='mean_duration_by_age', b='mean_duration_by_user_type')}, "
+        "'trips', CAST(NULL AS BIGINT), 'mean_minutes', CAST(seconds AS DOUBLE) / trips / 60.0D))"
     )
+    return rows.selectExpr("year", "code", f"inline({pair})").selectExpr(
+        "year", "metric", "code", "NULL AS station", "trips", "mean_minutes"
+    ).selectExpr(*REPORT_SQL_COLUMNS)
 
 
 def sections_from_base(
@@ -129,39 +136,14 @@ def sections_from_base(
     ``months_for_years``, when given, is a one-column (``year``) table of the years that get
     monthly rows; otherwise every year does.
     """
-    parts = []
-    for metric, _, _, domain in TOP_SECTIONS:
-        counts = base.filter(F.col("kind") == metric)
-        best = counts.groupBy("year", "code").agg(
-            F.max(F.struct(F.col("trips").alias("t"), (-F.col("station")).alias("s"))).alias("b")
-        ).select("year", "code", (-F.col("b.s")).alias("station"), F.col("b.t").alias("trips"))
-        filled = fill_domain(
-            best, "code", domain, years,
-            {"station": ("station", None), "trips": ("trips", F.lit(0).cast("bigint"))},
-        )
-        parts.append(_shape(filled, metric, "code", F.col("station"), F.col("trips")))
-    wanted = None
-    if years is not None:
-        wanted = [int(y) for y in years]
-    for kind, count_metric, mean_metric in (
-        ("age_range", "trips_by_age", "mean_duration_by_age"),
-        ("user_type", "trips_by_user_type", "mean_duration_by_user_type"),
-    ):
-        rows = base.filter(F.col("kind") == kind)
-        if wanted is not None:
-            rows = rows.filter(F.col("year").isin(wanted))
-        parts.append(_shape(rows, count_metric, "code", trips=F.col("trips")))
-        mean = F.col("seconds").cast("double") / F.col("trips") / F.lit(60.0)
-        parts.append(_shape(rows, mean_metric, "code", mean=mean))
-    month_rows = base.filter(F.col("kind") == "month").select("year", F.col("code").alias("month"), "trips")
+    month_rows = base.filter("kind = 'month'").selectExpr("year", "code AS month", "trips")
     months = month_counts_filled(month_rows, years, month_range)
     if months_for_years is not None:
         months = months.join(months_for_years, "year", "left_semi")
-    parts.append(_shape(months, "trips_by_month", "month", trips=F.col("trips")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    month_part = months.selectExpr(
+        "year", "'trips_by_month' AS metric", "month AS code", "NULL AS station", "trips", "NULL AS mean_minutes"
+    ).selectExpr(*REPORT_SQL_COLUMNS)
+    return _top_rows(base, years).unionByName(_count_and_mean_rows(base, years)).unionByName(month_part)
 
 
 def multi_year_report(
@@ -192,17 +174,16 @@ def annual_report(
     same pass as the scoped sections.
     """
     check_season(season)
-    one_year = trips.filter(F.year("trip_date") == F.lit(int(year)))
+    one_year = trips.filter(f"year(trip_date) = {int(year)}")
     base = materialize(base_aggregate(one_year, district, season, with_coverage=True))
     complete = (
-        base.filter(F.col("kind") == "coverage")
+        base.filter("kind = 'coverage'")
         .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("months_present"))
-        .filter(F.col("months_present") == F.lit(12))
+        .agg(F.expr("count(1) AS months_present"))
+        .filter("months_present = 12")
         .select("year")
     )
-    sections = sections_from_base(base.filter(F.col("kind") != "coverage"), [int(year)], None, complete)
-    return sections
+    return sections_from_base(base.filter("kind <> 'coverage'"), [int(year)], None, complete)
 
 
 def write_report(report: DataFrame, path: str) -> None:

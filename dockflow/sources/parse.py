@@ -7,44 +7,52 @@ and odd durations stay valid: they are facts of the feed, counted by the reports
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.calendar import date_from_text, hour_from_text
+from dockflow.functions.calendar import date_sql, hour_sql
 from dockflow.schema import TRIP_COLUMNS
 
 # Validation checks in the order they are reported; the first failing one is the reason.
 REASONS = ["date", "age_range", "user_type", "start_station", "end_station", "travel_time"]
 
-
-def typed_columns() -> dict[str, Column]:
-    """Typed trip columns computed from a raw record (raw schema, see ``RAW_SCHEMA``)."""
-    return {
-        "age_range": F.col("ageRange").cast("int"),
-        "user_day_code": F.col("user_day_code"),
-        "start_station": F.col("idunplug_station").cast("bigint"),
-        "end_station": F.col("idplug_station").cast("bigint"),
-        "trip_date": date_from_text(F.col("unplug_hourTime")),
-        "travel_time_s": F.col("travel_time").cast("bigint"),
-        "user_type": F.col("user_type").cast("int"),
-    }
-
-
-def invalid_reason() -> Column:
-    """The first failing check of a typed record, or NULL for a valid one."""
-    checks = {
-        "date": F.col("trip_date"),
-        "age_range": F.col("age_range"),
-        "user_type": F.col("user_type"),
-        "start_station": F.col("start_station"),
-        "end_station": F.col("end_station"),
-        "travel_time": F.col("travel_time_s"),
-    }
-    out = None
-    for reason in REASONS:
-        cond = checks[reason].isNull()
-        out = F.when(cond, F.lit(reason)) if out is None else out.when(cond, F.lit(reason))
-    return out
+# SQL of each typed trip column over a raw record (raw schema, see ``RAW_SCHEMA``).
+TYPED_SQL = {
+    "age_range": "CAST(ageRange AS INT)",
+    "user_day_code": "user_day_code",
+    "start_station": "CAST(idunplug_station AS BIGINT)",
+    "end_station": "CAST(idplug_station AS BIGINT)",
+    "trip_date": date_sql("unplug_hourTime"),
+    "travel_time_s": "CAST(travel_time AS BIGINT)",
+    "user_type": "CAST(user_type AS INT)",
+}
+
+# Lineage kept next to the trip columns: record id, file, hour as written, raw postal code.
+LINEAGE_SQL = {
+    "record_id": "_id",
+    "source_file": "source_file",
+    "hour": hour_sql("unplug_hourTime"),
+    "zip_code": "zip_code",
+    "departure_text": "unplug_hourTime",
+}
+
+# Typed column tested by each check.
+_CHECKED = {
+    "date": "trip_date",
+    "age_range": "age_range",
+    "user_type": "user_type",
+    "start_station": "start_station",
+    "end_station": "end_station",
+    "travel_time": "travel_time_s",
+}
+
+REASON_SQL = "CASE " + " ".join(f"WHEN {_CHECKED[r]} IS NULL THEN '{r}'" for r in REASONS) + " END"
+VALID_SQL = " AND ".join(f"{c} IS NOT NULL" for c in _CHECKED.values())
+
+
+def _typed(raw: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    cols = {**TYPED_SQL, **(extra if extra is not None else LINEAGE_SQL)}
+    return raw.selectExpr(*[f"{sql} AS {name}" for name, sql in cols.items()])
 
 
 def validate(raw: DataFrame) -> DataFrame:
@@ -54,23 +62,7 @@ def validate(raw: DataFrame) -> DataFrame:
     ``hour`` as written, the raw ``zip_code`` and ``departure_text``; unused columns are
     pruned by the optimizer, so a query reading two columns scans only those it needs.
     """
-    typed = raw.select(
-        *[c.alias(n) for n, c in typed_columns().items()],
-        F.col("_id").alias("record_id"),
-        F.col("source_file"),
-        hour_from_text(F.col("unplug_hourTime")).alias("hour"),
-        F.col("zip_code"),
-        F.col("unplug_hourTime").alias("departure_text"),
-    )
-    return typed.withColumn("reason", invalid_reason())
-
-
-def _valid_condition() -> Column:
-    cond = None
-    for c in ["trip_date", "age_range", "user_type", "start_station", "end_station", "travel_time_s"]:
-        term = F.col(c).isNotNull()
-        cond = term if cond is None else cond & term
-    return cond
+    return _typed(raw).selectExpr("*", f"{REASON_SQL} AS reason")
 
 
 def parse_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -79,25 +71,16 @@ def parse_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:
     ``on_error="drop"`` leaves invalid records out (they belong to the quarantine);
     ``on_error="fail"`` stops the job on the first invalid record.
     """
-    typed = validate(raw).drop("reason")
+    typed = _typed(raw)
     if on_error == "drop":
-        return typed.filter(_valid_condition())
+        return typed.filter(VALID_SQL)
     if on_error == "fail":
         # raise_error sits in the filter itself, because a projected but unused column
         # holding it would be pruned away.
         return typed.filter(
-            F.when(
-                _valid_condition(), F.lit(True)
-            ).otherwise(
-                F.raise_error(
-                    F.concat(
-                        F.lit("invalid trip record "),
-                        F.coalesce(F.col("record_id"), F.lit("<no id>")),
-                        F.lit(" in "),
-                        F.coalesce(F.col("source_file"), F.lit("<unknown file>")),
-                    )
-                ).cast("boolean")
-            )
+            f"CASE WHEN {VALID_SQL} THEN TRUE ELSE CAST(raise_error(concat('invalid trip record ', "
+            "coalesce(record_id, '<no id>'), ' in ', coalesce(source_file, '<unknown file>'), ': ', "
+            f"{REASON_SQL})) AS BOOLEAN) END"
         )
     raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
 
@@ -109,10 +92,11 @@ def trips(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every invalid record with its file and the first failing check."""
+    extra = {"record_id": "_id", "source_file": "source_file"}
     return (
-        validate(raw)
+        _typed(raw, extra)
+        .selectExpr("source_file", "record_id", f"{REASON_SQL} AS reason")
         .filter(F.col("reason").isNotNull())
-        .select("source_file", "record_id", "reason")
     )
 
 
