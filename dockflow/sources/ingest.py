@@ -1,9 +1,9 @@
 """Writing the parsed trip table and its quarantine, in bulk or one monthly file at a time.
 
-The parsed table is Parquet partitioned by ``year`` and ``month`` of the trip date, with the
-source file as a third level. Writes use dynamic partition overwrite, so a rerun replaces the
-partitions it produces instead of adding rows again, and a single file's rows can be replaced
-on their own when that file is delivered again.
+The parsed table is Parquet partitioned by ``year`` and ``month`` of the trip date. Writes use
+dynamic partition overwrite, so a rerun replaces the partitions it produces instead of adding
+rows again. The monthly loader adds the source file as a third partition level, so that a
+single file's rows can be replaced on their own when that file is delivered again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from dockflow.schema import STORED_COLUMNS
 from dockflow.sources.parse import parse_trips, quarantine
 
-PARTITION_COLUMNS = ["year", "month", "source_file"]
+PARTITION_COLUMNS = ["year", "month"]
+FILE_PARTITION_COLUMNS = ["year", "month", "source_file"]
 
 
 def stored_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -85,7 +86,7 @@ class MonthlyLoader:
     def load(self, raw: DataFrame, file_name: str) -> None:
         """Load one file's records of ``raw`` (the raw table, filtered here by file name)."""
         rows = raw.filter(F.col("source_file") == F.lit(file_name))
-        _overwrite_partitions(stored_trips(rows), self.table_path, PARTITION_COLUMNS)
+        _overwrite_partitions(stored_trips(rows), self.table_path, FILE_PARTITION_COLUMNS)
         _overwrite_partitions(quarantine(rows), self.quarantine_path, ["source_file"])
         entry = self.spark.createDataFrame([(file_name,)], "file_name string").withColumn(
             "loaded_at", F.current_timestamp()
