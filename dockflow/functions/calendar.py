@@ -71,14 +71,25 @@ def weekday_name_of(date: str = "trip_date") -> Column:
     return F.expr(weekday_name_sql(date))
 
 
-def with_calendar(trips: DataFrame, date_col: str = "trip_date") -> DataFrame:
-    """Add weekday (Monday 0), day, month and year of the departure date."""
+def with_calendar(trips: DataFrame, date_col: str = "trip_date", year_override: int | None = None) -> DataFrame:
+    """Add weekday (Monday 0), day, month and year of the departure date.
+
+    ``year_override`` dates every trip in the given year instead of its own (month and day
+    kept), as a batch run told "these are the 2018 files" would; a Feb 29 that does not exist
+    in that year gives NULL parts. By default each record's own year is used.
+    """
+    date = date_col
+    if year_override is not None:
+        date = (
+            f"try_to_date(format_string('%04d-%02d-%02d', {int(year_override)}, month({date_col}), "
+            f"dayofmonth({date_col})), 'yyyy-MM-dd')"
+        )
     return trips.selectExpr(
         "*",
-        f"{weekday_sql(date_col)} AS weekday",
-        f"dayofmonth({date_col}) AS day",
-        f"month({date_col}) AS month",
-        f"year({date_col}) AS year",
+        f"{weekday_sql(date)} AS weekday",
+        f"dayofmonth({date}) AS day",
+        f"month({date}) AS month",
+        f"year({date}) AS year",
     )
 
 

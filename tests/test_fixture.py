@@ -127,3 +127,20 @@ def test_unknown_season_rejected(trips):
 def test_year_with_no_trips_is_zero_filled(trips):
     got = stations.top_departure_by_weekday(trips, years=[2017]).collect()
     assert len(got) == 7 and all(r.station is None and r.trips == 0 for r in got)
+
+
+def test_year_comes_from_the_record_unless_overridden(spark):
+    from dockflow.functions.calendar import with_calendar
+
+    # A made-up trip misfiled in another year's batch: 2019-01-07 is a Monday, 2018-01-07 a Sunday.
+    raw = raw_rows(spark, [{"_id": "m", "user_day_code": "u", "source_file": "201801_trips.json", "ageRange": 1,
+                            "user_type": 1, "idunplug_station": 64, "idplug_station": 65, "travel_time": 60,
+                            "unplug_hourTime": "2019-01-07T08:00:00.000+0100"},
+                           {"_id": "l", "user_day_code": "u", "source_file": "201602_trips.json", "ageRange": 1,
+                            "user_type": 1, "idunplug_station": 64, "idplug_station": 65, "travel_time": 60,
+                            "unplug_hourTime": "2016-02-29T08:00:00.000+0100"}])
+    trips = parse_trips(raw)
+    own = {r.trip_date.isoformat(): (r.year, r.weekday) for r in with_calendar(trips).collect()}
+    assert own == {"2019-01-07": (2019, 0), "2016-02-29": (2016, 0)}
+    forced = {r.trip_date.isoformat(): (r.year, r.weekday) for r in with_calendar(trips, year_override=2018).collect()}
+    assert forced == {"2019-01-07": (2018, 6), "2016-02-29": (None, None)}
