@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import approx, filters, graph, network, quality, stations, usage
+from dockflow.operators import approx, filters, graph, models, network, quality, stations, usage
 from dockflow.plans import report
 from dockflow.schema import DEFAULT_DISTRICT, TRIP_COLUMNS
 from dockflow.session import new_work_dir
@@ -361,3 +361,29 @@ def approx_station_rank_by_departures(spark: SparkSession, data_dir: str) -> Dat
 
 def sample_trips_by_month(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     return approx.sample_trips_by_month(_trips(spark, data_dir), fraction)
+
+
+# Models ------------------------------------------------------------------------------------------
+
+def station_zones_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    return models.station_zones_kmeans(tables.stations(spark, data_dir), k)
+
+
+def station_usage_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return models.station_usage_profile_clusters(_trips(spark, data_dir), k)
+
+
+def rider_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rider_day_anomalies(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def forecast_station_demand(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
+    return models.forecast_station_demand(_trips(spark, data_dir), horizon_days)
+
+
+def predict_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_user_type(_trips(spark, data_dir))
+
+
+def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_travel_time(_trips(spark, data_dir))
