@@ -46,6 +46,20 @@ def season_sql(date: str) -> str:
     )
 
 
+# Month-day bounds (MMdd, inclusive) of each season; Winter wraps around the new year.
+SEASON_BOUNDS = {"Spring": (320, 620), "Summer": (621, 921), "Fall": (922, 1220), "Winter": (1221, 319)}
+
+
+def season_condition_sql(season: str, date: str) -> str:
+    """SQL condition: ``date`` falls in ``season``. The date is referenced once, so pushing
+    the condition below the projection that defines it does not repeat that definition."""
+    md = f"CAST(date_format({date}, 'MMdd') AS INT)"
+    lo, hi = SEASON_BOUNDS[season]
+    if lo <= hi:
+        return f"{md} BETWEEN {lo} AND {hi}"
+    return f"NOT ({md} BETWEEN {hi + 1} AND {lo - 1})"
+
+
 def weekday_name_sql(date: str) -> str:
     """Full English day name with an initial capital (Monday .. Sunday)."""
     return f"date_format({date}, 'EEEE')"

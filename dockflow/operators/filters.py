@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from dockflow.functions.calendar import season_sql as _season_expr
+from dockflow.functions.calendar import season_condition_sql
 from dockflow.functions.calendar import weekday_sql
 from dockflow.schema import DEFAULT_DISTRICT, SEASONS
 
@@ -29,7 +29,7 @@ def filter_district(trips: DataFrame, stations: Iterable[int] = DEFAULT_DISTRICT
 def filter_season(trips: DataFrame, season: str = "Spring") -> DataFrame:
     """Trips whose departure date falls in ``season`` (Spring, Summer, Fall or Winter)."""
     check_season(season)
-    return trips.filter(f"{_season_expr('trip_date')} = '{season}'")
+    return trips.filter(season_condition_sql(season, "trip_date"))
 
 
 def scope_condition(district: Iterable[int] | None = DEFAULT_DISTRICT, season: str | None = None) -> str:
@@ -39,7 +39,7 @@ def scope_condition(district: Iterable[int] | None = DEFAULT_DISTRICT, season: s
     if district is not None:
         terms.append(district_condition(district))
     if season is not None:
-        terms.append(f"{_season_expr('trip_date')} = '{season}'")
+        terms.append(season_condition_sql(season, "trip_date"))
     return " AND ".join(terms)
 
 
