@@ -15,6 +15,14 @@ def sql_literal(value) -> str:
     return str(int(value))
 
 
+def years_table(spark, years: Iterable[int]) -> DataFrame:
+    """A one-column (``year int``) table of the given years, generated in the plan."""
+    values = ", ".join(str(int(y)) for y in sorted(set(years)))
+    return spark.range(1).selectExpr(f"explode(array({values})) AS year" if values else "CAST(NULL AS INT) AS year").filter(
+        "year IS NOT NULL"
+    )
+
+
 def fill_domain(
     best: DataFrame,
     name: str,
@@ -38,8 +46,7 @@ def fill_domain(
         .alias("found")
     )
     if years is not None:
-        wanted = best.sparkSession.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
-        per_year = wanted.join(per_year, "year", "left")
+        per_year = years_table(best.sparkSession, years).join(per_year, "year", "left")
     grid = per_year.selectExpr("year", f"explode(array({codes})) AS {name}", "found")
     outs = []
     for out, (_, fill) in values.items():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import season_sql as season_expr
 from dockflow.functions.calendar import weekday_sql
-from dockflow.operators.common import fill_domain
+from dockflow.operators.common import fill_domain, years_table
 from dockflow.operators.filters import district_condition, district_sql, scope_trips, season_sql
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, SEASONS, SHARE_USER_TYPES, WEEKDAYS
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL
@@ -76,8 +76,7 @@ def month_counts_filled(
     """
     per_year = counts.groupBy("year").agg(F.expr("map_from_entries(collect_list(struct(month, trips))) AS found"))
     if years is not None:
-        wanted = counts.sparkSession.createDataFrame([(int(y),) for y in sorted(set(years))], "year int")
-        per_year = wanted.join(per_year, "year", "left")
+        per_year = years_table(counts.sparkSession, years).join(per_year, "year", "left")
     ranges = sorted((month_range or {}).items())
     first = "CASE " + " ".join(f"WHEN year = {int(y)} THEN {int(a)}" for y, (a, _) in ranges) + " ELSE 1 END" if ranges else "1"
     last = "CASE " + " ".join(f"WHEN year = {int(y)} THEN {int(b)}" for y, (_, b) in ranges) + " ELSE 12 END" if ranges else "12"
