@@ -30,6 +30,9 @@ from dockflow.sources.parse import parse_trips, quarantine
 # Keep the names of seen files for ten years, so that a re-delivered file is ignored.
 SEEN_FILE_AGE = "3650d"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw trip records of files landing in ``landing_dir`` (raw table layout)."""
@@ -77,6 +80,12 @@ def start_dedup(raw_stream: DataFrame, table_path: str, checkpoint_dir: str) ->
     The ids seen so far live in the query's state store (its checkpoint), so re-deliveries
     are dropped across restarts; a RocksDB state store keeps that state on disk.
     """
+    spark = raw_stream.sparkSession
+    # Every id ever seen is state: keep it on local disk (RocksDB) rather than in executor
+    # memory, unless the session already chose a state store. The choice is recorded in the
+    # checkpoint on the first run.
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     valid = parse_trips(raw_stream).select("record_id", *TRIP_COLUMNS)
     return (
         valid.dropDuplicates(["record_id"])
