@@ -90,3 +90,26 @@ def sample_trips_by_month(trips: DataFrame, fraction: float = 0.01, seed: int =
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be between 0 and 1")
     return trips.filter(F.rand(seed) < F.lit(fraction)).select(*TRIP_COLUMNS)
+
+
+def _exact_sql() -> tuple[str, str]:
+    from dockflow.sources.parse import CALENDAR_TRIPS_SQL
+
+    heavy = f"""
+WITH r AS (SELECT start_station, end_station, count(*) AS trips FROM ({CALENDAR_TRIPS_SQL}) c
+           GROUP BY start_station, end_station)
+SELECT * FROM r WHERE trips >= 0.001 * (SELECT sum(trips) FROM r)
+"""
+    ranks = f"""
+WITH m AS (SELECT year, month, start_station AS station, count(*) AS departures FROM ({CALENDAR_TRIPS_SQL}) c
+           GROUP BY year, month, start_station),
+y AS (SELECT year, station, CAST(sum(departures) AS BIGINT) AS departures, CAST(count(*) AS INTEGER) AS months
+      FROM m GROUP BY year, station)
+SELECT year, station, departures, months,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY departures DESC) AS INTEGER) AS rank FROM y
+"""
+    return heavy, ranks
+
+
+# DuckDB statements of the two estimates that are exact by construction.
+HEAVY_HITTER_ROUTES_SQL, APPROX_STATION_RANK_BY_DEPARTURES_SQL = _exact_sql()

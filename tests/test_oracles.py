@@ -7,7 +7,7 @@ import pytest
 
 from dockflow import jobs
 from dockflow.functions import columns_sql
-from dockflow.operators import filters, network, quality, stations, usage
+from dockflow.operators import approx, filters, graph, network, quality, stations, usage
 from dockflow.plans import report
 from dockflow.sources import files, parse
 
@@ -73,6 +73,11 @@ PAIRS = {
     "duration_outliers": (jobs.duration_outliers, quality.DURATION_OUTLIERS_SQL),
     "trips_by_zip_code": (jobs.trips_by_zip_code, quality.TRIPS_BY_ZIP_CODE_SQL),
     "station_name_conflicts": (jobs.station_name_conflicts, quality.STATION_NAME_CONFLICTS_SQL),
+    "station_components": (jobs.station_components, graph.STATION_COMPONENTS_SQL),
+    "user_day_chains": (jobs.user_day_chains, graph.USER_DAY_CHAINS_SQL),
+    "heavy_hitter_routes": (jobs.heavy_hitter_routes, approx.HEAVY_HITTER_ROUTES_SQL),
+    "approx_station_rank_by_departures": (jobs.approx_station_rank_by_departures,
+                                          approx.APPROX_STATION_RANK_BY_DEPARTURES_SQL),
 }
 
 TABLES = ["trip_records", "bike_stations", "trip_files"]
