@@ -116,3 +116,26 @@ def test_sample_sizes_are_within_bounds(sample_trips):
     total = sample_trips.groupBy(F.year("trip_date"), F.month("trip_date")).count()
     for r in got.join(total.withColumnRenamed("count", "n"), ["year(trip_date)", "month(trip_date)"]).collect():
         assert abs(r["count"] - r.n * f) <= 4 * math.sqrt(r.n * f * (1 - f)) + 1
+
+
+def test_user_day_chains_with_a_hot_group_match_a_sequential_walk(spark):
+    # Made-up rider-day with many identical one-way trips (a hot group), round trips and
+    # continuations; chains are generated in chunks of 4 to exercise the split path.
+    legs = [("u", 7, 1, 2)] * 11 + [("u", 7, 2, 2)] * 3 + [("u", 8, 2, 5)] * 2 + [("u", 9, 7, 1)] + [("w", 9, 3, 4)] * 6
+    raw = raw_rows(spark, [{"_id": str(i), "user_day_code": c, "source_file": "f.json", "ageRange": 1, "user_type": 1,
+                            "idunplug_station": a, "idplug_station": b, "travel_time": 60,
+                            "unplug_hourTime": f"2018-01-01T{h:02d}:00:00.000+0100"}
+                           for i, (c, h, a, b) in enumerate(legs)])
+    got = sorted((r.user_day_code, r.chain_no, r.legs, r.first_station, r.last_station)
+                 for r in graph.user_day_chains(parse_trips(raw), chunk=4).collect())
+    expected = []
+    for code in ("u", "w"):
+        rows = sorted((h, a, b) for c, h, a, b in legs if c == code)
+        chains = []
+        for h, a, b in rows:
+            if chains and chains[-1][2] == a:
+                chains[-1] = [chains[-1][0] + 1, chains[-1][1], b]
+            else:
+                chains.append([1, a, b])
+        expected += [(code, i + 1, n, f, last) for i, (n, f, last) in enumerate(chains)]
+    assert got == sorted(expected)
