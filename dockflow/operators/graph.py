@@ -235,7 +235,7 @@ def user_day_chains(trips: DataFrame, chunk: int = CHAIN_CHUNK) -> DataFrame:
     )
 
 
-USER_DAY_CHAINS_SQL = """
+_USER_DAY_CHAINS_TEMPLATE = """
 WITH t AS (SELECT * FROM ({valid}) v WHERE user_day_code IS NOT NULL),
 m AS (SELECT *, row_number() OVER w AS seq, lag(end_station) OVER w AS prev_end FROM t
       WINDOW w AS (PARTITION BY user_day_code, trip_date
@@ -270,7 +270,7 @@ STATION_COMPONENTS_SQL = _components_sql()
 def _chains_sql() -> str:
     from dockflow.sources.parse import VALID_TRIPS_SQL
 
-    return USER_DAY_CHAINS_SQL.format(valid=VALID_TRIPS_SQL)
+    return _USER_DAY_CHAINS_TEMPLATE.format(valid=VALID_TRIPS_SQL)
 
 
 USER_DAY_CHAINS_SQL = _chains_sql()
