@@ -167,8 +167,9 @@ def start_monthly_counts_with_watermark(
     """Emit each month's final trip count once the watermark closes it.
 
     Event time is the first day of the trip's month as written. The watermark trails the
-    latest month seen by ``lateness``; a month is emitted (append mode, once) when the
-    watermark passes it, and records of a month that is already closed are dropped.
+    latest month seen by ``lateness``; a month is emitted (append mode, once) at the end of
+    the micro-batch in which the watermark passes it, and its records arriving in any later
+    micro-batch are dropped.
 
     A record dated after the month of the file delivering it cannot be a real delivery (the
     trip had not happened yet); such misfiled records are left out here, since a single one
