@@ -155,12 +155,46 @@ def start_running_report_counts(raw_stream: DataFrame, partials_path: str, check
     return _start_partials(raw_stream, partials_path, checkpoint_dir, lambda b: report_counts(b, district, season))
 
 
-def read_running_totals(spark: SparkSession, partials_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current totals: the per-batch partials summed per key."""
+def read_running_totals(
+    spark: SparkSession,
+    partials_path: str,
+    keys: list[str],
+    values: list[str],
+    snapshot_path: str | None = None,
+) -> DataFrame:
+    """Current totals: the per-batch partials summed per key.
+
+    With ``snapshot_path`` (written by :func:`snapshot_running_totals`), the snapshot's
+    totals are combined with only the partials of later micro-batches, so reading does not
+    grow with the stream's history.
+    """
     partials = spark.read.parquet(partials_path)
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        covered = snapshot.agg(F.max("through_batch")).scalar()
+        partials = partials.filter(F.col("batch_id") > covered).select(*keys, *values).unionByName(
+            snapshot.select(*keys, *values)
+        )
     return partials.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
 
 
+def snapshot_running_totals(
+    spark: SparkSession,
+    partials_path: str,
+    keys: list[str],
+    values: list[str],
+    snapshot_path: str,
+    previous_snapshot: str | None = None,
+) -> None:
+    """Write the current totals to a new ``snapshot_path``, tagged with the last micro-batch
+    they include. Nothing is deleted: old partials stay for audit, and readers given the
+    snapshot skip the batches it covers."""
+    partials = spark.read.parquet(partials_path)
+    through = partials.agg(F.max("batch_id")).scalar()
+    totals = read_running_totals(spark, partials_path, keys, values, previous_snapshot)
+    totals.withColumn("through_batch", through).write.mode("errorifexists").parquet(snapshot_path)
+
+
 def start_monthly_counts_with_watermark(
     raw_stream: DataFrame, sink_path: str, checkpoint_dir: str, lateness: str = "31 days"
 ) -> StreamingQuery:
