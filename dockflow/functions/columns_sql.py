@@ -1,6 +1,6 @@
 """DuckDB statements of the column-adding transforms, over the raw table ``trip_records``."""
 
-from dockflow.operators.filters import _trips_sql, season_sql
+from dockflow.operators.filters import _trips_sql, duckdb_season
 
 WITH_CALENDAR_SQL = f"""
 SELECT *, CAST(isodow(trip_date) - 1 AS INTEGER) AS weekday, CAST(day(trip_date) AS INTEGER) AS day,
@@ -8,7 +8,7 @@ SELECT *, CAST(isodow(trip_date) - 1 AS INTEGER) AS weekday, CAST(day(trip_date)
 FROM ({_trips_sql()}) t
 """
 WITH_WEEKDAY_NAME_SQL = f"SELECT *, dayname(trip_date) AS weekday_name FROM ({_trips_sql()}) t"
-WITH_SEASON_SQL = f"SELECT *, {season_sql()} AS season FROM ({_trips_sql()}) t"
+WITH_SEASON_SQL = f"SELECT *, {duckdb_season()} AS season FROM ({_trips_sql()}) t"
 WITH_USER_TYPE_LABEL_SQL = f"""
 SELECT *, CASE user_type WHEN 0 THEN 'undetermined' WHEN 1 THEN 'annual pass' WHEN 2 THEN 'occasional'
        WHEN 3 THEN 'company worker' END AS user_type_label

@@ -94,13 +94,13 @@ def arrivals_on_weekday(trips: DataFrame, weekday: int) -> DataFrame:
     return _slice(trips, f"{weekday_sql('trip_date')} = {int(weekday)}", "end_station", "start_station")
 
 
-def district_sql(stations: Iterable[int] = DEFAULT_DISTRICT) -> str:
+def duckdb_district(stations: Iterable[int] = DEFAULT_DISTRICT) -> str:
     """SQL list literal of a district, for the DuckDB statements."""
     ids = sorted({int(s) for s in stations})
     return "(" + ", ".join(str(i) for i in ids) + ")" if ids else "(NULL)"
 
 
-def season_sql(date: str = "trip_date") -> str:
+def duckdb_season(date: str = "trip_date") -> str:
     """DuckDB expression of the season of a date column."""
     md = f"(month({date}) * 100 + day({date}))"
     return (
@@ -124,8 +124,8 @@ def _slice_sql(condition: str, station: str, other: str) -> str:
     )
 
 
-FILTER_DISTRICT_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE start_station IN {district_sql()}"
-FILTER_SEASON_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE {season_sql()} = 'Spring'"
+FILTER_DISTRICT_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE start_station IN {duckdb_district()}"
+FILTER_SEASON_SQL = f"SELECT * FROM ({_trips_sql()}) t WHERE {duckdb_season()} = 'Spring'"
 SCOPE_TRIPS_SQL = FILTER_DISTRICT_SQL
 DEPARTURES_FOR_AGE_SQL = _slice_sql("age_range = 4", "start_station", "end_station")
 ARRIVALS_FOR_AGE_SQL = _slice_sql("age_range = 4", "end_station", "start_station")

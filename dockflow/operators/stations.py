@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from dockflow.functions.calendar import season_sql as season_expr
 from dockflow.functions.calendar import weekday_sql
 from dockflow.operators.common import fill_domain
-from dockflow.operators.filters import district_sql, scope_trips, season_sql
+from dockflow.operators.filters import duckdb_district, duckdb_season, scope_trips
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, SEASONS, USER_TYPES, WEEKDAYS
 
 
@@ -159,9 +159,9 @@ def busiest_hour_by_station(trips: DataFrame) -> DataFrame:
 def _scope_where(district=DEFAULT_DISTRICT, season=None) -> str:
     terms = ["TRUE"]
     if district is not None:
-        terms.append(f"start_station IN {district_sql(district)}")
+        terms.append(f"start_station IN {duckdb_district(district)}")
     if season is not None:
-        terms.append(f"{season_sql()} = '{season}'")
+        terms.append(f"{duckdb_season()} = '{season}'")
     return " AND ".join(terms)
 
 
@@ -169,7 +169,7 @@ def busiest_station_sql(dimension: str, station_col: str, domain: Sequence, wher
     """DuckDB statement of :func:`busiest_station` over the scoped calendar trips."""
     from dockflow.sources.parse import CALENDAR_TRIPS_SQL
 
-    code = season_sql() if dimension == "season" else dimension
+    code = duckdb_season() if dimension == "season" else dimension
     values = ", ".join(f"('{c}')" if isinstance(c, str) else f"({c})" for c in domain)
     cast = "" if dimension == "season" else "CAST(g.code AS INTEGER)"
     return f"""

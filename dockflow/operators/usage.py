@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.calendar import season_sql as season_expr
 from dockflow.functions.calendar import weekday_sql
 from dockflow.operators.common import fill_domain, years_table
-from dockflow.operators.filters import district_condition, district_sql, scope_trips, season_sql
+from dockflow.operators.filters import district_condition, duckdb_district, duckdb_season, scope_trips
 from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, SEASONS, SHARE_USER_TYPES, WEEKDAYS
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL
 
@@ -220,9 +220,9 @@ def user_day_trip_distribution(trips: DataFrame) -> DataFrame:
 def _scoped(district=DEFAULT_DISTRICT, season=None) -> str:
     where = ["TRUE"]
     if district is not None:
-        where.append(f"start_station IN {district_sql(district)}")
+        where.append(f"start_station IN {duckdb_district(district)}")
     if season is not None:
-        where.append(f"{season_sql()} = '{season}'")
+        where.append(f"{duckdb_season()} = '{season}'")
     return f"(SELECT * FROM ({CALENDAR_TRIPS_SQL}) c WHERE {' AND '.join(where)})"
 
 
@@ -267,7 +267,7 @@ SELECT year, CAST(count(DISTINCT month) AS INTEGER) AS months_present, count(DIS
 FROM ({CALENDAR_TRIPS_SQL}) c GROUP BY year
 """
 TRIPS_BY_SEASON_SQL = f"""
-WITH s AS (SELECT *, {season_sql()} AS season FROM {_scoped()} x),
+WITH s AS (SELECT *, {duckdb_season()} AS season FROM {_scoped()} x),
 grid AS (SELECT y.year, d.season FROM (SELECT DISTINCT year FROM s) y,
          (VALUES ('Spring'), ('Summer'), ('Fall'), ('Winter')) d(season))
 SELECT g.year, g.season, count(s.year) AS trips FROM grid g
@@ -308,8 +308,8 @@ LEFT JOIN c b ON b.year = g.year - 1 AND b.month = g.month
 """
 DISTRICT_SHARE_BY_MONTH_SQL = f"""
 SELECT year, month, count(*) AS total_trips,
-       count(*) FILTER (WHERE start_station IN {district_sql()}) AS district_trips,
-       100.0 * count(*) FILTER (WHERE start_station IN {district_sql()}) / count(*) AS pct
+       count(*) FILTER (WHERE start_station IN {duckdb_district()}) AS district_trips,
+       100.0 * count(*) FILTER (WHERE start_station IN {duckdb_district()}) / count(*) AS pct
 FROM ({CALENDAR_TRIPS_SQL}) c GROUP BY year, month
 """
 ROUND_TRIP_SHARE_SQL = f"""

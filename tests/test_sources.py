@@ -143,3 +143,12 @@ def test_monthly_loader_never_duplicates(spark, data_root, scratch_dir):
     expected = ingest.stored_trips(raw.filter(F.col("source_file").isin(names)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert loader.pending(names) == []
+
+
+def test_union_keeps_duplicates_and_empty_is_typed(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/trip_records.parquet")
+    jan = files.scan_trip_files(raw, ["201801_trips.json"])
+    both = files.union_trips([jan, jan])
+    assert both.count() == 2 * jan.count()
+    empty = files.union_trips([], spark)
+    assert empty.count() == 0 and empty.columns == RAW_COLUMNS
