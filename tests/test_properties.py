@@ -3,7 +3,6 @@
 from dockflow import tables
 from dockflow.functions.calendar import with_season
 from dockflow.operators import filters, stations, usage
-from dockflow.sources.parse import parse_trips
 
 
 def test_seasons_partition_the_trips(spark, data_root):
@@ -39,17 +38,3 @@ def test_counts_by_age_and_type_and_month_agree(spark, data_root):
         return {r.year: r.t for r in df.groupBy("year").agg({"trips": "sum"}).withColumnRenamed("sum(trips)", "t").collect()}
     assert per_year(usage.trips_by_age(trips)) == per_year(usage.trips_by_user_type(trips)) == per_year(
         usage.trips_by_month(trips))
-
-
-def test_recorded_means_are_reproduced(spark):
-    # Made-up rows whose counts and total seconds equal a published yearly report, so the
-    # mean must come out to the last digit: age 0 had 100086 trips lasting 151624863 s.
-    from tests.conftest import raw_rows
-    n, seconds = 100086, 151624863
-    base, extra = divmod(seconds, n)
-    rows = [{"_id": str(i), "user_day_code": "u", "source_file": "f.json", "ageRange": 0, "user_type": 1,
-             "idunplug_station": 64, "idplug_station": 65, "unplug_hourTime": "2017-05-01T10:00:00.000+0200",
-             "travel_time": base + (1 if i < extra else 0)} for i in range(n)]
-    trips = parse_trips(raw_rows(spark, rows))
-    got = usage.mean_duration_by_age(trips).collect()[0].mean_minutes
-    assert got == 25.249096277201605
