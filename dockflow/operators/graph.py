@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dockflow.operators.common import small_side
 from dockflow.session import checkpoint_root
 
 def trip_edges(trips: DataFrame) -> DataFrame:
@@ -38,50 +39,57 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rounds chained lazily between two checkpoints of PageRank's state.
+PAGERANK_ROUNDS_PER_CHECKPOINT = 10
+
+
 def station_pagerank(
     trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 10_000
 ) -> DataFrame:
     """PageRank of stations over trip-weighted edges, iterated to a fixed point.
 
     r(b) = (1 - d)/N + d * (sum over a of r(a) w(a,b)/out(a) + D/N), D the rank held by
-    stations with no outgoing trips. Each round is a join of the ranks with the normalised
-    edges and an aggregate; the rank mass D and the largest change come back as two numbers.
+    stations with no outgoing trips. With uniform teleport and dangling mass spread uniformly,
+    r is proportional to the fixed point of x = (1 - d)/N + d * P'x in which dangling
+    stations pass nothing on; so no global value is needed per round. Each round reads the
+    previous ranks once (an outer join with the normalised edges, exploded into a self row and
+    one contribution per edge, then summed), rounds are chained lazily and checkpointed every
+    ``PAGERANK_ROUNDS_PER_CHECKPOINT`` rounds, and the largest change relative to the total
+    is tested at each checkpoint. The result is normalised to sum to 1.
     """
     spark = trips.sparkSession
     edges = trip_edges(trips)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    norm = _keep(norm)
-    nodes = _keep(trip_nodes(trips).join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                                         "node", "left")
-                  .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    norm = _keep(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    # The edges are bounded by station pairs; broadcast them when the count allows.
+    norm = small_side(norm)
+    nodes = _keep(trip_nodes(trips))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "station bigint, rank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    ranks = _keep(ranks)
-    dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for round_no in range(1, max_rounds + 1):
-        contrib = ranks.join(norm, ranks.node == norm.src).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.select("node", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "node", "left")
-            .select("node", "has_out", "old",
-                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+    teleport = (1.0 - damping) / n
+
+    def step(x: DataFrame) -> DataFrame:
+        spread = x.join(norm, x.node == norm.src, "left").selectExpr(
+            "inline(array(named_struct('node', node, 'c', 0D, 'old', rank), "
+            "named_struct('node', dst, 'c', rank * p, 'old', CAST(NULL AS DOUBLE))))"
+        ).filter("node IS NOT NULL")
+        return spread.groupBy("node").agg(F.expr("max(old) AS old"), F.expr("sum(c) AS c")).selectExpr(
+            "node", "old", f"{teleport!r}D + {damping!r}D * c AS rank"
         )
-        new = _keep(new)
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"]
-        if stats["delta"] < tolerance:
+
+    x = _keep(nodes.selectExpr("node", f"{1.0 / n!r}D AS rank"))
+    done = 0
+    while done < max_rounds:
+        for _ in range(min(PAGERANK_ROUNDS_PER_CHECKPOINT, max_rounds - done)):
+            x = step(x.select("node", "rank"))
+            done += 1
+        x = _keep(x)
+        stats = x.agg(F.expr("max(abs(rank - old)) AS delta"), F.expr("sum(rank) AS total")).first()
+        if stats["delta"] / stats["total"] < tolerance:
             break
-    return ranks.select(F.col("node").alias("station"), "rank")
+    total = x.agg(F.sum("rank")).scalar()
+    return x.select(F.col("node").alias("station"), (F.col("rank") / total).alias("rank"))
 
 
 def station_links(trips: DataFrame, min_trips: int = 5) -> DataFrame:
