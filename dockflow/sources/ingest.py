@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.schema import STORED_COLUMNS
+from dockflow.sources.files import read_trip_json
 from dockflow.sources.parse import parse_trips, quarantine
 
 PARTITION_COLUMNS = ["year", "month"]
@@ -53,6 +54,17 @@ def ingest_trip_files(
         _overwrite_partitions(quarantine(raw), quarantine_path, ["source_file"])
 
 
+def ingest_json(
+    spark: SparkSession,
+    paths: str | Iterable[str],
+    table_path: str,
+    quarantine_path: str,
+    on_error: str = "drop",
+) -> None:
+    """Read raw ``*.json`` trip files (files or folders, any Hadoop URI) and ingest them."""
+    ingest_trip_files(read_trip_json(spark, paths), table_path, quarantine_path, on_error)
+
+
 def read_stored_trips(spark: SparkSession, table_path: str) -> DataFrame:
     """The parsed trip table in its stored column order."""
     return spark.read.parquet(table_path).select(*STORED_COLUMNS)
@@ -93,6 +105,11 @@ class MonthlyLoader:
         )
         entry.write.mode("append").parquet(self.ledger_path)
 
+    def load_json(self, path: str) -> None:
+        """Load one newly arrived raw JSON file, by its path."""
+        raw = read_trip_json(self.spark, path)
+        self.load(raw, path.rstrip("/").rsplit("/", 1)[-1])
+
     def pending(self, file_names: Iterable[str]) -> list[str]:
         """Files of ``file_names`` not loaded yet, in name order."""
         done = set(self.loaded_files())

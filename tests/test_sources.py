@@ -152,3 +152,21 @@ def test_union_keeps_duplicates_and_empty_is_typed(spark, data_root):
     assert both.count() == 2 * jan.count()
     empty = files.union_trips([], spark)
     assert empty.count() == 0 and empty.columns == RAW_COLUMNS
+
+
+def test_json_files_ingest_and_load_one_by_one(spark, scratch_dir):
+    lines = {
+        "201801_trips.json": [json.dumps(_record(_id=f"a{i}")) for i in range(3)] + ['{"_id": "bad"'],
+        "201802_trips.json": [json.dumps(_record(_id="b", unplug_hourTime="2018-02-01T09:00:00.000+0100"))],
+    }
+    for name, rows in lines.items():
+        _write_lines(f"{scratch_dir}/in", name, rows)
+    ingest.ingest_json(spark, f"{scratch_dir}/in", f"{scratch_dir}/t", f"{scratch_dir}/q")
+    assert ingest.read_stored_trips(spark, f"{scratch_dir}/t").count() == 4
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == 1
+    loader = ingest.MonthlyLoader(spark, f"{scratch_dir}/m", f"{scratch_dir}/mq", f"{scratch_dir}/ledger")
+    for name in sorted(lines):
+        loader.load_json(f"{scratch_dir}/in/{name}")
+    loader.load_json(f"{scratch_dir}/in/201801_trips.json")  # delivered again
+    stored = ingest.read_stored_trips(spark, f"{scratch_dir}/m")
+    assert stored.count() == 4 and loader.loaded_files() == sorted(lines)
