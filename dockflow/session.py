@@ -2,7 +2,8 @@
 
 Jobs that must write (parsed tables, quarantines, stream checkpoints, report text) place
 their output under the shared folder the session names in ``spark.checkpoint.dir``. Only
-when the session names none (a local run) is a fresh local folder created and registered.
+when the session names none and runs in local mode is a fresh local folder created and
+registered; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering a fresh local one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    """Return the session's checkpoint folder, registering it with the context if needed."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage: jobs keep their "
+                "tables and checkpoints there, and a machine-local folder is not shared"
+            )
         root = tempfile.mkdtemp(prefix="dockflow-")
-        spark.sparkContext.setCheckpointDir(root)
+    if current is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
