@@ -48,33 +48,40 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return type_raw(rows)
 
 
+def _trigger(writer, available_now: bool):
+    """Run continuously, or (``available_now``) process what has landed and stop."""
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 def start_trip_ingest(
-    raw_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str
+    raw_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str,
+    available_now: bool = False,
 ) -> list[StreamingQuery]:
     """Append valid trips (partitioned by year and month) and quarantined records, once each."""
     parsed = parse_trips(raw_stream).withColumns(
         {"year": F.year("trip_date"), "month": F.month("trip_date")}
     ).select(*STORED_COLUMNS)
-    trips_q = (
+    trips_q = _trigger(
         parsed.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", f"{checkpoint_dir}/trips")
         .partitionBy("year", "month")
-        .outputMode("append")
-        .start()
-    )
-    bad_q = (
+        .outputMode("append"),
+        available_now,
+    ).start()
+    bad_q = _trigger(
         quarantine(raw_stream)
         .writeStream.format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append")
-        .start()
-    )
+        .outputMode("append"),
+        available_now,
+    ).start()
     return [trips_q, bad_q]
 
 
-def start_dedup(raw_stream: DataFrame, table_path: str, checkpoint_dir: str) -> StreamingQuery:
+def start_dedup(raw_stream: DataFrame, table_path: str, checkpoint_dir: str,
+                available_now: bool = False) -> StreamingQuery:
     """Append each valid record id once, whatever the order copies arrive in.
 
     The ids seen so far live in the query's state store (its checkpoint), so re-deliveries
@@ -87,14 +94,14 @@ def start_dedup(raw_stream: DataFrame, table_path: str, checkpoint_dir: str) ->
     if spark.conf.get(STATE_STORE_CONF, None) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     valid = parse_trips(raw_stream).select("record_id", *TRIP_COLUMNS)
-    return (
+    return _trigger(
         valid.dropDuplicates(["record_id"])
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .start()
-    )
+        .outputMode("append"),
+        available_now,
+    ).start()
 
 
 def _start_partials(
@@ -102,6 +109,7 @@ def _start_partials(
     partials_path: str,
     checkpoint_dir: str,
     summarise: Callable[[DataFrame], DataFrame],
+    available_now: bool = False,
 ) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -113,11 +121,10 @@ def _start_partials(
             .parquet(partials_path)
         )
 
-    return (
-        raw_stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return _trigger(
+        raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir),
+        available_now,
+    ).start()
 
 
 def hourly_departures(raw: DataFrame) -> DataFrame:
@@ -144,15 +151,18 @@ def report_counts(raw: DataFrame, district=DEFAULT_DISTRICT, season=None) -> Dat
     )
 
 
-def start_hourly_departures(raw_stream: DataFrame, partials_path: str, checkpoint_dir: str) -> StreamingQuery:
+def start_hourly_departures(raw_stream: DataFrame, partials_path: str, checkpoint_dir: str,
+                            available_now: bool = False) -> StreamingQuery:
     """Keep per-batch departure counts per station and hour; late records count in their hour."""
-    return _start_partials(raw_stream, partials_path, checkpoint_dir, hourly_departures)
+    return _start_partials(raw_stream, partials_path, checkpoint_dir, hourly_departures, available_now)
 
 
 def start_running_report_counts(raw_stream: DataFrame, partials_path: str, checkpoint_dir: str,
-                                district=DEFAULT_DISTRICT, season=None) -> StreamingQuery:
+                                district=DEFAULT_DISTRICT, season=None, available_now: bool = False) -> StreamingQuery:
     """Keep per-batch yearly counts and seconds by age range and user type."""
-    return _start_partials(raw_stream, partials_path, checkpoint_dir, lambda b: report_counts(b, district, season))
+    return _start_partials(
+        raw_stream, partials_path, checkpoint_dir, lambda b: report_counts(b, district, season), available_now
+    )
 
 
 def read_running_totals(
@@ -196,7 +206,8 @@ def snapshot_running_totals(
 
 
 def start_monthly_counts_with_watermark(
-    raw_stream: DataFrame, sink_path: str, checkpoint_dir: str, lateness: str = "31 days"
+    raw_stream: DataFrame, sink_path: str, checkpoint_dir: str, lateness: str = "31 days",
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Emit each month's final trip count once the watermark closes it.
 
@@ -223,13 +234,13 @@ def start_monthly_counts_with_watermark(
             F.year("month_start").alias("year"), F.month("month_start").alias("month"), "trips"
         )
     )
-    return (
+    return _trigger(
         counts.writeStream.format("parquet")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .start()
-    )
+        .outputMode("append"),
+        available_now,
+    ).start()
 
 
 __all__ = [
