@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.calendar import season_sql, weekday_sql
 from dockflow.operators.common import small_side
 from dockflow.schema import SEASONS
+from dockflow.session import materialize
 
 # Profile cells of a station: weekday (Monday 0) x hour, 168 in all.
 PROFILE_CELLS = 7 * 24
@@ -108,6 +109,8 @@ def rider_day_anomalies(trips: DataFrame, stations: DataFrame, threshold: float
         F.expr("count(CASE WHEN short_far THEN 1 END) AS short_far_trips"),
         F.expr("sum(travel_time_s) AS total_seconds"),
     )
+    # Medians and deviations read the rider-day table three times: compute it once.
+    days = materialize(days)
     feats = ["trips", "short_far_trips", "total_seconds"]
     med = days.agg(*[F.percentile_approx(f, 0.5, 10_000).alias(f) for f in feats])
     with_med = days
