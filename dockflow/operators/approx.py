@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dockflow.schema import TRIP_COLUMNS
+from dockflow.session import materialize
 
 
 def approx_distinct_riders_by_station_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,10 +55,10 @@ def heavy_hitter_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     """Routes (round trips included) carrying at least ``share`` of all trips.
 
     Route counts are exact: a partial aggregate per route is bounded by the number of station
-    pairs. The total is a scalar subquery of the same counts, so no value passes through the
-    driver and no join is needed.
+    pairs, and is computed once; the total is a scalar subquery over those counts, so no value
+    passes through the driver and no join is needed.
     """
-    routes = trips.groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("trips"))
+    routes = materialize(trips.groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("trips")))
     total = routes.agg(F.sum("trips")).scalar()
     return routes.filter(F.col("trips") >= F.lit(share) * total)
 

@@ -137,14 +137,17 @@ def forecast_station_demand(trips: DataFrame, horizon_days: int = 14, weeks: int
     to that of the recent weeks' season (both over the whole history).
     Output ``station, forecast_date, weekday, departures``.
     """
-    daily = trips.groupBy(F.col("start_station").alias("station"), "trip_date").agg(F.expr("count(1) AS departures"))
-    last = trips.agg(F.max("trip_date")).scalar()
+    # Daily departures per station (bounded by stations x days) feed every part below.
+    daily = materialize(
+        trips.groupBy(F.col("start_station").alias("station"), "trip_date").agg(F.expr("count(1) AS departures"))
+    )
+    last = daily.agg(F.max("trip_date")).scalar()
     recent = daily.filter(F.col("trip_date") > F.date_sub(last, 7 * weeks)).selectExpr(
         "station", f"{weekday_sql('trip_date')} AS weekday", "departures"
     ).groupBy("station", "weekday").agg(F.expr(f"sum(departures) / {int(weeks)} AS base"))
-    season_volume = trips.selectExpr(f"{season_sql('trip_date')} AS season", "trip_date").groupBy("season").agg(
-        F.expr("count(1) / count(DISTINCT trip_date) AS per_day")
-    )
+    season_volume = daily.selectExpr(f"{season_sql('trip_date')} AS season", "trip_date", "departures").groupBy(
+        "season"
+    ).agg(F.expr("sum(departures) / count(DISTINCT trip_date) AS per_day"))
     volume = season_volume.agg(F.map_from_entries(F.collect_list(F.struct("season", "per_day")))).scalar()
     dates = trips.sparkSession.range(1, horizon_days + 1).select(F.date_add(last, F.col("id").cast("int")).alias("forecast_date"))
     target = dates.selectExpr("forecast_date", f"{weekday_sql('forecast_date')} AS weekday",

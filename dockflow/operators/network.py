@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dockflow.operators.common import small_side
+from dockflow.session import materialize
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL, VALID_TRIPS_SQL
 
 
@@ -113,11 +114,12 @@ def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
     The months with trips are a calendar-bounded list (at most 12 per year); it is computed
     as a scalar subquery and generated onto each catalogue row, with no join between the two.
     """
-    ym = F.struct(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"))
-    counts = trips.groupBy(
+    # Departures per station and month: bounded by stations x months, computed once and read
+    # both for the month list and for the counts.
+    counts = materialize(trips.groupBy(
         F.col("start_station").alias("station"), F.year("trip_date").alias("year"), F.month("trip_date").alias("month")
-    ).agg(F.count(F.lit(1)).alias("departures"))
-    months = trips.agg(F.array_sort(F.collect_set(ym))).scalar()
+    ).agg(F.count(F.lit(1)).alias("departures")))
+    months = counts.agg(F.array_sort(F.collect_set(F.struct("year", "month")))).scalar()
     grid = stations.select(F.col("id").alias("station"), "total_bases", F.explode(months).alias("ym")).select(
         "station", "total_bases", "ym.year", "ym.month"
     )
@@ -134,19 +136,24 @@ def station_year_growth(trips: DataFrame, year_before: int = 2018, year_after: i
     """Departures per station in the months both years have trips, and their change."""
     if not year_before < year_after:
         raise ValueError("year_before must be earlier than year_after")
-    two = trips.filter(F.year("trip_date").isin(year_before, year_after)).select(
-        F.year("trip_date").alias("year"), F.month("trip_date").alias("month"), F.col("start_station").alias("station")
+    # Departures per station, year and month of the two years: bounded by stations x 24,
+    # computed once and read both for the shared months and for the per-station sums.
+    monthly = materialize(
+        trips.filter(F.year("trip_date").isin(year_before, year_after))
+        .groupBy(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"),
+                 F.col("start_station").alias("station"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     # Calendar months with trips in both years: a scalar subquery of at most 12 values.
     shared = (
-        two.groupBy("month").agg(F.count_distinct("year").alias("n")).filter("n = 2")
+        monthly.groupBy("month").agg(F.count_distinct("year").alias("years")).filter("years = 2")
         .agg(F.coalesce(F.collect_list("month"), F.array().cast("array<int>")))
         .scalar()
     )
-    compared = two.filter(F.array_contains(shared, F.col("month")))
+    compared = monthly.filter(F.array_contains(shared, F.col("month")))
     per = compared.groupBy("station").agg(
-        F.count(F.when(F.col("year") == year_before, F.lit(1))).alias("trips_before"),
-        F.count(F.when(F.col("year") == year_after, F.lit(1))).alias("trips_after"),
+        F.sum(F.when(F.col("year") == year_before, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("trips_before"),
+        F.sum(F.when(F.col("year") == year_after, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("trips_after"),
     )
     return per.select(
         "station",
