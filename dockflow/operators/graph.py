@@ -22,10 +22,9 @@ def trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_nodes(trips: DataFrame) -> DataFrame:
-    """Every station id appearing at either end of a trip."""
-    ends = F.array(F.col("start_station"), F.col("end_station"))
-    return trips.select(F.explode(ends).alias("node")).distinct()
+def edge_nodes(edges: DataFrame) -> DataFrame:
+    """Every station id at either end of an edge (that is, of some trip)."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -58,12 +57,12 @@ def station_pagerank(
     is tested at each checkpoint. The result is normalised to sum to 1.
     """
     spark = trips.sparkSession
-    edges = trip_edges(trips)
+    edges = _keep(trip_edges(trips))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = _keep(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     # The edges are bounded by station pairs; broadcast them when the count allows.
     norm = small_side(norm)
-    nodes = _keep(trip_nodes(trips))
+    nodes = _keep(edge_nodes(edges))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "station bigint, rank double")
@@ -92,15 +91,13 @@ def station_pagerank(
     return x.select(F.col("node").alias("station"), (F.col("rank") / total).alias("rank"))
 
 
-def station_links(trips: DataFrame, min_trips: int = 5) -> DataFrame:
+def station_links(edges: DataFrame, min_trips: int = 5) -> DataFrame:
     """Undirected links between two different stations with at least ``min_trips`` trips
-    between them, both directions summed."""
-    a = F.least("start_station", "end_station")
-    b = F.greatest("start_station", "end_station")
+    between them, both directions summed (from :func:`trip_edges`)."""
     pairs = (
-        trips.filter(F.col("start_station") != F.col("end_station"))
-        .groupBy(a.alias("a"), b.alias("b"))
-        .agg(F.count(F.lit(1)).alias("w"))
+        edges.filter("src <> dst")
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(F.sum("w").alias("w"))
     )
     return pairs.filter(F.col("w") >= min_trips)
 
@@ -111,10 +108,11 @@ def station_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     Minimum-label propagation: every round each station takes the smallest label among
     itself and its linked neighbours, until no label changes (at most the diameter).
     """
-    links = station_links(trips, min_trips)
+    edges = _keep(trip_edges(trips))
+    links = station_links(edges, min_trips)
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = _keep(both)
-    labels = _keep(trip_nodes(trips).select("node", F.col("node").alias("label")))
+    labels = _keep(edge_nodes(edges).select("node", F.col("node").alias("label")))
     round_no = 1
     while True:
         round_no += 1
@@ -144,10 +142,11 @@ def station_communities(trips: DataFrame, min_trips: int = 5, rounds: int = 10)
     until no label changes. Stations without links stay alone.
     Output ``station, community, size``.
     """
-    links = station_links(trips, min_trips)
+    edges = _keep(trip_edges(trips))
+    links = station_links(edges, min_trips)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     both = _keep(both)
-    labels = _keep(trip_nodes(trips).select("node", F.col("node").alias("label")))
+    labels = _keep(edge_nodes(edges).select("node", F.col("node").alias("label")))
     for round_no in range(2, rounds + 2):
         weights = labels.join(both, labels.node == both.a).groupBy(F.col("b").alias("node"), "label").agg(
             F.sum("w").alias("weight")
