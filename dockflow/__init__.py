@@ -7,4 +7,4 @@ Every operator is a ``DataFrame -> DataFrame`` function built from Spark SQL exp
 Catalyst prunes columns, pushes filters into the scan and plans partial aggregation.
 """
 
-__all__ = ["schema"]
+__all__ = ["functions", "jobs", "operators", "plans", "schema", "session", "sources", "streaming", "tables"]
