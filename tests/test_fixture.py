@@ -144,3 +144,14 @@ def test_year_comes_from_the_record_unless_overridden(spark):
     assert own == {"2019-01-07": (2019, 0), "2016-02-29": (2016, 0)}
     forced = {r.trip_date.isoformat(): (r.year, r.weekday) for r in with_calendar(trips, year_override=2018).collect()}
     assert forced == {"2019-01-07": (2018, 6), "2016-02-29": (None, None)}
+
+
+def test_ties_go_to_the_lowest_station_id(spark):
+    # Made-up Monday trips: stations 80 and 70 tie with two departures each, 90 has one.
+    rows = [(80, 10), (70, 11), (80, 12), (90, 13), (70, 14)]
+    raw = raw_rows(spark, [{"_id": f"t{i}", "user_day_code": "u", "source_file": "f.json", "ageRange": 1,
+                            "user_type": 1, "idunplug_station": start, "idplug_station": end, "travel_time": 60,
+                            "unplug_hourTime": "2018-01-01T08:00:00.000+0100"}
+                           for i, (start, end) in enumerate(reversed(rows))])
+    monday = [r for r in stations.top_departure_by_weekday(parse_trips(raw)).collect() if r.weekday == 0]
+    assert [(r.station, r.trips) for r in monday] == [(70, 2)]
