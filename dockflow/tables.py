@@ -25,6 +25,16 @@ def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_trips(raw_trips(spark, data_dir))
 
 
+def stored_trips(spark: SparkSession, table_path: str) -> DataFrame:
+    """The parsed trip table written by ingestion (partitioned by year and month).
+
+    For repeated analysis this avoids re-parsing raw text: ``trip_date`` is a typed date and
+    a filter on ``year``/``month`` prunes partitions. Operators that need the departure hour,
+    record id or postal code read the raw records through :func:`parsed_trips` instead.
+    """
+    return spark.read.parquet(table_path)
+
+
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_stations")
 

@@ -79,3 +79,19 @@ def test_report_lines_and_text_output(trips, scratch_dir):
     path = f"{scratch_dir}/text"
     report.write_report_text(report.report_lines(report.multi_year_report(trips)), path)
     assert sorted(d for d in os.listdir(path) if d.startswith("year=")) == ["year=2017", "year=2018", "year=2019"]
+
+
+def test_operators_run_on_the_stored_table(spark, data_root, scratch_dir):
+    from dockflow.sources import ingest
+
+    raw = tables.raw_trips(spark, f"{data_root}/odd")
+    ingest.ingest_trip_files(raw, f"{scratch_dir}/t", f"{scratch_dir}/q")
+    stored = tables.stored_trips(spark, f"{scratch_dir}/t")
+    parsed = tables.parsed_trips(spark, f"{data_root}/odd")
+    for op in (stations.top_arrival_by_age, usage.trips_by_month, usage.age_share):
+        assert sorted(map(tuple, op(stored).collect())) == sorted(map(tuple, op(parsed).collect()))
+    one_year = stored.filter("year = 2018")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert sorted(map(tuple, report.multi_year_report(one_year).collect())) == sorted(
+        map(tuple, report.multi_year_report(parsed, years=[2018]).collect()))
