@@ -13,15 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import weekday_sql
-from dockflow.functions.labels import age_label, user_type_label
 from dockflow.operators.common import fill_domain
 from dockflow.operators.filters import check_season, scope_condition
 from dockflow.operators.usage import WEEKDAY_NAMES, month_counts_filled
-from dockflow.schema import AGE_RANGES, DEFAULT_DISTRICT, USER_TYPES, WEEKDAYS
+from dockflow.schema import AGE_LABELS, AGE_RANGES, DEFAULT_DISTRICT, USER_TYPE_LABELS, USER_TYPES, WEEKDAYS
 from dockflow.session import materialize
 
 REPORT_COLUMNS = ["year", "metric", "code", "station", "trips", "mean_minutes"]
@@ -197,27 +196,33 @@ def write_report(report: DataFrame, path: str) -> None:
     )
 
 
-def _code_text(metric: str) -> Column:
-    code = F.col("code")
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+def _label_sql(labels: dict[int, str]) -> str:
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())
+    return f"coalesce(CASE code {cases} END, 'unknown')"
+
+
+def _code_text_sql(metric: str) -> str:
+    names = ", ".join(f"'{n}'" for n in WEEKDAY_NAMES)
     if "weekday" in metric:
-        return F.format_string("%s (weekday %d)", F.element_at(names, code + 1), code)
+        return f"format_string('%s (weekday %d)', element_at(array({names}), code + 1), code)"
     if "user_type" in metric:
-        return F.format_string("user type %d (%s)", code, F.coalesce(user_type_label(code), F.lit("unknown")))
+        return f"format_string('user type %d (%s)', code, {_label_sql(USER_TYPE_LABELS)})"
     if "age" in metric:
-        return F.format_string("age range %d (%s)", code, F.coalesce(age_label(code), F.lit("unknown")))
-    return F.format_string("month %d", code)
+        return f"format_string('age range %d (%s)', code, {_label_sql(AGE_LABELS)})"
+    return "format_string('month %d', code)"
 
 
-def _sentence(metric: str) -> Column:
-    station = F.coalesce(F.col("station").cast("string"), F.lit("none"))
-    what = _code_text(metric)
+def _sentence_sql(metric: str) -> str:
+    what = _code_text_sql(metric)
     if metric.startswith("top_"):
         role = "origin" if "departure" in metric else "destination"
-        return F.format_string(f"For %s the busiest {role} station is %s with %d trips.", what, station, F.col("trips"))
+        return (
+            f"format_string('For %s the busiest {role} station is %s with %d trips.', {what}, "
+            "coalesce(CAST(station AS STRING), 'none'), trips)"
+        )
     if metric.startswith("mean_"):
-        return F.format_string("For %s the mean trip lasts %.2f minutes.", what, F.col("mean_minutes"))
-    return F.format_string("For %s there are %d trips.", what, F.col("trips"))
+        return f"format_string('For %s the mean trip lasts %.2f minutes.', {what}, mean_minutes)"
+    return f"format_string('For %s there are %d trips.', {what}, trips)"
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -226,18 +231,12 @@ def report_lines(report: DataFrame) -> DataFrame:
     ``line_no`` counts a year's section from 1 in ascending code order. The sentence names
     the code (number and label), the station or ``none``, and the trips or mean minutes.
     """
-    line = None
-    for metric in SECTION_ORDER:
-        cond = F.col("metric") == F.lit(metric)
-        line = F.when(cond, _sentence(metric)) if line is None else line.when(cond, _sentence(metric))
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("year", "metric").orderBy("code")
-    return report.select(
+    line = "CASE metric " + " ".join(f"WHEN '{m}' THEN {_sentence_sql(m)}" for m in SECTION_ORDER) + " END"
+    return report.selectExpr(
         "year",
-        F.col("metric").alias("section"),
-        F.row_number().over(w).cast("int").alias("line_no"),
-        line.alias("line"),
+        "metric AS section",
+        "CAST(row_number() OVER (PARTITION BY year, metric ORDER BY code) AS INT) AS line_no",
+        f"{line} AS line",
     )
 
 
