@@ -250,14 +250,11 @@ def multi_year_report(spark: SparkSession, data_dir: str, district=DEFAULT_DISTR
 
 def write_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the default multi-year report as text, one folder per year, and return the lines."""
-    rep = report.multi_year_report(_trips(spark, data_dir))
-    lines = report.report_lines(rep)
-    path = f"{new_work_dir(spark, 'report-text')}/text"
-    stored = f"{path}-lines"
-    lines.write.mode("overwrite").parquet(stored)
-    kept = spark.read.parquet(stored)
-    report.write_report_text(kept, path)
-    return kept
+    # The report reads a checkpointed base aggregate, so deriving the lines again for the
+    # returned table costs no second scan of the trips.
+    lines = report.report_lines(report.multi_year_report(_trips(spark, data_dir)))
+    report.write_report_text(lines, f"{new_work_dir(spark, 'report-text')}/text")
+    return lines
 
 
 # Network and catalogue ----------------------------------------------------------------------
