@@ -58,7 +58,7 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
 
 def _catalogue(stations: DataFrame) -> DataFrame:
     return stations.select(
-        F.col("id"), F.trim(F.col("name")).alias("name"), F.col("district")
+        F.col("id"), F.regexp_replace("name", r"^\s+|\s+$", "").alias("name"), F.col("district")
     ).dropDuplicates(["id"])
 
 
@@ -189,7 +189,8 @@ FROM e GROUP BY trip_date, station
 """
 TRIPS_WITH_STATION_NAMES_SQL = f"""
 SELECT t.age_range, t.user_day_code, t.start_station, t.end_station, t.trip_date, t.travel_time_s, t.user_type,
-       trim(s.name) AS start_name, s.district AS start_district, trim(e.name) AS end_name, e.district AS end_district
+       regexp_replace(s.name, '^\\s+|\\s+$', '', 'g') AS start_name, s.district AS start_district,
+       regexp_replace(e.name, '^\\s+|\\s+$', '', 'g') AS end_name, e.district AS end_district
 FROM ({VALID_TRIPS_SQL}) t
 LEFT JOIN bike_stations s ON s.id = t.start_station
 LEFT JOIN bike_stations e ON e.id = t.end_station

@@ -122,8 +122,8 @@ def nfc(names: pd.Series) -> pd.Series:
 
 
 def normalized_name(name) -> F.Column:
-    """NFC, trimmed, inner white space collapsed to one space, lower case."""
-    return F.lower(F.regexp_replace(F.trim(nfc(name)), r"\s+", " "))
+    """NFC, white-space runs collapsed to one space, trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(nfc(name), r"\s+", " ")))
 
 
 def station_name_conflicts(stations: DataFrame) -> DataFrame:
@@ -200,6 +200,6 @@ FROM ({CALENDAR_TRIPS_SQL}) c GROUP BY ALL
 """
 STATION_NAME_CONFLICTS_SQL = """
 SELECT id, norm_name, count(*) OVER (PARTITION BY norm_name) AS stations FROM (
-  SELECT id, lower(regexp_replace(trim(nfc_normalize(name)), '\\s+', ' ', 'g')) AS norm_name FROM bike_stations
+  SELECT id, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS norm_name FROM bike_stations
 ) n QUALIFY count(*) OVER (PARTITION BY norm_name) > 1
 """
