@@ -141,8 +141,9 @@ def trips_by_hour(trips: DataFrame, district=DEFAULT_DISTRICT, season=None) -> D
 
     Expects the ``hour`` column kept by :func:`dockflow.sources.parse.parse_trips`.
     """
-    scoped = scope_trips(trips, district, season).filter("hour IS NOT NULL")
-    counts = _by_year(scoped, "hour", "hour", TRIPS)
+    # Trips without a readable hour count under -1, outside the domain: they only make their
+    # year appear.
+    counts = _by_year(scope_trips(trips, district, season), "coalesce(hour, -1)", "hour", TRIPS)
     return fill_domain(counts, "hour", list(range(24)), None, {"trips": ("trips", ZERO)})
 
 

@@ -155,3 +155,12 @@ def test_ties_go_to_the_lowest_station_id(spark):
                            for i, (start, end) in enumerate(reversed(rows))])
     monday = [r for r in stations.top_departure_by_weekday(parse_trips(raw)).collect() if r.weekday == 0]
     assert [(r.station, r.trips) for r in monday] == [(70, 2)]
+
+
+def test_hour_profile_keeps_years_without_readable_hours(spark):
+    # A made-up year whose only trip has a departure text without an hour.
+    raw = raw_rows(spark, [{"_id": "x", "user_day_code": "u", "source_file": "f.json", "ageRange": 1, "user_type": 1,
+                            "idunplug_station": 64, "idplug_station": 65, "travel_time": 60,
+                            "unplug_hourTime": "2016-05-02"}])
+    rows = usage.trips_by_hour(parse_trips(raw)).collect()
+    assert len(rows) == 24 and {r.year for r in rows} == {2016} and all(r.trips == 0 for r in rows)
