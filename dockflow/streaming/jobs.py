@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockflow.operators.filters import scope_trips
 from dockflow.schema import DEFAULT_DISTRICT, JSON_READ_SCHEMA, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.sources.files import JSON_SUFFIX, type_raw
-from dockflow.sources.parse import parse_trips, quarantine
+from dockflow.sources.parse import VALID_TRIPS_SQL, parse_trips, quarantine
 
 # Keep the names of seen files for ten years, so that a re-delivered file is ignored.
 SEEN_FILE_AGE = "3650d"
@@ -243,6 +243,22 @@ def start_monthly_counts_with_watermark(
     ).start()
 
 
+# DuckDB statements of the per-batch summaries over trip_records; summed over every
+# micro-batch they are also the final streamed totals.
+HOURLY_DEPARTURES_SQL = f"""
+SELECT make_timestamp(year(trip_date), month(trip_date), day(trip_date), hour, 0, 0) AS window_start,
+       start_station AS station, count(*) AS trips
+FROM ({VALID_TRIPS_SQL}) v WHERE hour IS NOT NULL GROUP BY ALL
+"""
+REPORT_COUNTS_SQL = f"""
+WITH s AS (SELECT * FROM ({VALID_TRIPS_SQL}) v WHERE start_station BETWEEN 64 AND 91)
+SELECT CAST(year(trip_date) AS INTEGER) AS year, 'age_range' AS dimension, age_range AS code, count(*) AS trips,
+       CAST(sum(travel_time_s) AS BIGINT) AS total_seconds FROM s GROUP BY ALL
+UNION ALL
+SELECT CAST(year(trip_date) AS INTEGER), 'user_type', user_type, count(*), CAST(sum(travel_time_s) AS BIGINT)
+FROM s GROUP BY ALL
+"""
+
 __all__ = [
     "hourly_departures",
     "read_running_totals",
