@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow.schema import STORED_COLUMNS
 from dockflow.sources.files import read_trip_json
-from dockflow.sources.parse import parse_trips, quarantine
+from dockflow.sources.parse import parse_trips, quarantine, validate
 
 PARTITION_COLUMNS = ["year", "month"]
 FILE_PARTITION_COLUMNS = ["year", "month", "source_file"]
@@ -97,9 +97,17 @@ class MonthlyLoader:
 
     def load(self, raw: DataFrame, file_name: str) -> None:
         """Load one file's records of ``raw`` (the raw table, filtered here by file name)."""
-        rows = raw.filter(F.col("source_file") == F.lit(file_name))
-        _overwrite_partitions(stored_trips(rows), self.table_path, FILE_PARTITION_COLUMNS)
-        _overwrite_partitions(quarantine(rows), self.quarantine_path, ["source_file"])
+        # One file's rows are validated once and kept for its two writes.
+        checked = validate(raw.filter(F.col("source_file") == F.lit(file_name))).persist()
+        try:
+            valid = checked.filter("reason IS NULL").withColumns(
+                {"year": F.year("trip_date"), "month": F.month("trip_date")}
+            ).select(*STORED_COLUMNS)
+            _overwrite_partitions(valid, self.table_path, FILE_PARTITION_COLUMNS)
+            invalid = checked.filter("reason IS NOT NULL").select("source_file", "record_id", "reason")
+            _overwrite_partitions(invalid, self.quarantine_path, ["source_file"])
+        finally:
+            checked.unpersist()
         entry = self.spark.createDataFrame([(file_name,)], "file_name string").withColumn(
             "loaded_at", F.current_timestamp()
         )
