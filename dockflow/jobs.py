@@ -287,6 +287,14 @@ def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.station_utilization(_trips(spark, data_dir), tables.stations(spark, data_dir))
 
 
+def trips_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.trips_by_district(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def station_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.station_idle_days(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
 def station_year_growth(spark: SparkSession, data_dir: str, year_before: int = 2018, year_after: int = 2019) -> DataFrame:
     return network.station_year_growth(_trips(spark, data_dir), year_before, year_after)
 

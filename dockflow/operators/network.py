@@ -165,6 +165,54 @@ def station_year_growth(trips: DataFrame, year_before: int = 2018, year_after: i
     )
 
 
+def trips_by_district(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips, mean duration and round-trip share per year and origin district.
+
+    Trips are first counted per (year, origin station), so the catalogue join sees one row
+    per station and year; stations missing from the catalogue fall under 'unknown'.
+    """
+    per_station = trips.selectExpr(
+        "year(trip_date) AS year", "start_station", "travel_time_s", "start_station = end_station AS round_trip"
+    ).groupBy("year", "start_station").agg(
+        F.expr("count(1) AS trips"), F.expr("sum(travel_time_s) AS seconds"),
+        F.expr("count(CASE WHEN round_trip THEN 1 END) AS round_trips"),
+    )
+    cat = small_side(_catalogue(stations).select(F.col("id").alias("start_station"), "district"))
+    named = per_station.join(cat, "start_station", "left")
+    agg = named.groupBy("year", F.coalesce("district", F.lit("unknown")).alias("district")).agg(
+        F.expr("CAST(sum(trips) AS BIGINT) AS trips"), F.expr("sum(seconds) AS seconds"),
+        F.expr("CAST(sum(round_trips) AS BIGINT) AS round_trips"),
+    )
+    return agg.selectExpr(
+        "year", "district", "trips", "CAST(seconds AS DOUBLE) / trips AS mean_seconds",
+        "100.0D * round_trips / trips AS round_trip_pct",
+    )
+
+
+def station_idle_days(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per catalogue station and month with trips, the days without any departure there.
+
+    Distinct departure days per (station, year, month) are an aggregate bounded by stations x
+    days; the months with trips come from the same aggregate (a scalar subquery of at most
+    12 per year) and are generated onto each catalogue row.
+    """
+    active = materialize(
+        trips.selectExpr("start_station AS station", "year(trip_date) AS year", "month(trip_date) AS month",
+                         "trip_date").groupBy("station", "year", "month").agg(
+            F.expr("count(DISTINCT trip_date) AS active_days"))
+    )
+    months = active.agg(F.array_sort(F.collect_set(F.struct("year", "month")))).scalar()
+    grid = stations.select(F.col("id").alias("station"), F.explode(months).alias("ym")).select(
+        "station", "ym.year", "ym.month"
+    )
+    joined = grid.join(active, ["station", "year", "month"], "left")
+    return joined.selectExpr(
+        "station", "year", "month",
+        "CAST(dayofmonth(last_day(make_date(year, month, 1))) AS INT) AS days",
+        "CAST(coalesce(active_days, 0) AS INT) AS active_days",
+    ).selectExpr("*", "days - active_days AS idle_days")
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results, over trip_records and bike_stations.
 
@@ -230,3 +278,20 @@ SELECT station, CAST((SELECT count(*) FROM shared) AS INTEGER) AS months,
                  / count(*) FILTER (WHERE year = 2018) END AS change_pct
 FROM k GROUP BY station
 """
+TRIPS_BY_DISTRICT_SQL = f"""
+SELECT t.year, COALESCE(s.district, 'unknown') AS district, count(*) AS trips,
+       CAST(sum(t.travel_time_s) AS DOUBLE) / count(*) AS mean_seconds,
+       100.0 * count(*) FILTER (WHERE t.start_station = t.end_station) / count(*) AS round_trip_pct
+FROM ({CALENDAR_TRIPS_SQL}) t LEFT JOIN bike_stations s ON s.id = t.start_station
+GROUP BY ALL
+"""
+STATION_IDLE_DAYS_SQL = f"""
+WITH c AS (SELECT * FROM ({CALENDAR_TRIPS_SQL}) x),
+m AS (SELECT DISTINCT year, month FROM c),
+a AS (SELECT start_station AS station, year, month, count(DISTINCT trip_date) AS active_days FROM c GROUP BY ALL)
+SELECT s.id AS station, m.year, m.month,
+       CAST(day(last_day(make_date(m.year, m.month, 1))) AS INTEGER) AS days,
+       CAST(COALESCE(a.active_days, 0) AS INTEGER) AS active_days,
+       CAST(day(last_day(make_date(m.year, m.month, 1))) - COALESCE(a.active_days, 0) AS INTEGER) AS idle_days
+FROM bike_stations s CROSS JOIN m LEFT JOIN a ON a.station = s.id AND a.year = m.year AND a.month = m.month
+"""

@@ -67,6 +67,8 @@ PAIRS = {
     "unknown_station_audit": (jobs.unknown_station_audit, network.UNKNOWN_STATION_AUDIT_SQL),
     "station_utilization": (jobs.station_utilization, network.STATION_UTILIZATION_SQL),
     "station_year_growth": (jobs.station_year_growth, network.STATION_YEAR_GROWTH_SQL),
+    "trips_by_district": (jobs.trips_by_district, network.TRIPS_BY_DISTRICT_SQL),
+    "station_idle_days": (jobs.station_idle_days, network.STATION_IDLE_DAYS_SQL),
     "dedup_trips": (jobs.dedup_trips, quality.DEDUP_TRIPS_SQL),
     "late_record_audit": (jobs.late_record_audit, quality.LATE_RECORD_AUDIT_SQL),
     "file_quality_summary": (jobs.file_quality_summary, quality.FILE_QUALITY_SUMMARY_SQL),
