@@ -139,3 +139,10 @@ def test_user_day_chains_with_a_hot_group_match_a_sequential_walk(spark):
                 chains.append([1, a, b])
         expected += [(code, i + 1, n, f, last) for i, (n, f, last) in enumerate(chains)]
     assert got == sorted(expected)
+
+
+def test_sample_is_the_same_when_recomputed(sample_trips):
+    sample = approx.sample_trips_by_month(sample_trips, 0.02)
+    first = sorted(map(tuple, sample.collect()))
+    again = sorted(map(tuple, sample.collect()))
+    assert first == again and len(first) > 0
