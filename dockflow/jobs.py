@@ -49,6 +49,8 @@ def scan_trip_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Validate the raw records, store trips by year and month plus the quarantine, and
+    return the stored trip table."""
     work = new_work_dir(spark, "ingest")
     ingest.ingest_trip_files(tables.raw_trips(spark, data_dir), f"{work}/trips", f"{work}/quarantine", on_error)
     return ingest.read_stored_trips(spark, f"{work}/trips")
