@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dockflow.llm.word_cache import WordCache
 from dockflow.llm.words import slices
 from dockflow.session import new_work_dir
 from dockflow.tables import read_table
@@ -29,8 +30,6 @@ from dockflow.tables import read_table
 BLOCK = 128
 # Share of a block's ids that the packed width must fit; the others become exceptions.
 FITTING = 0.9
-# Encoded words that a process remembers.
-MAX_WORDS = 1_500_000
 
 SEGMENT = (
     "shard int, first_token long, doc_ids array<long>, lengths array<long>, starts binary, minimums binary, "
@@ -38,11 +37,10 @@ SEGMENT = (
 )
 
 
-class WordEncoder:
+class TextEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    Words repeat, so each is encoded once and looked up afterwards. The result equals encoding
-    the whole text.
+    The result equals encoding the whole text.
     """
 
     # White space to Python but not to the tokenizer, so splitting there would change the result.
@@ -51,24 +49,16 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[str, bytes] = {}
+        self._words = WordCache(self._encode)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as 32-bit little-endian integers."""
         if self._RARE.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        ids = list(map(self._known.get, words))
-        if None in ids:
-            if len(self._known) > MAX_WORDS:
-                self._known.clear()
-            new = list(set(words).difference(self._known))
-            self._known.update(zip(new, self._encode(new)))
-            ids = map(self._known.__getitem__, words)
-        return b"".join(ids)
+            return array("I", self._encode([text])[0]).tobytes()
+        return self._words.ids(text.split())
 
 
 def pack(ids: np.ndarray) -> dict[str, bytes]:
@@ -126,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, written = WordEncoder(tokenizer_file), array("I", [end_id]).tobytes(), 0
+        encoder, end, written = TextEncoder(tokenizer_file), array("I", [end_id]).tobytes(), 0
         shard = TaskContext.get().partitionId()
         for batch in slices(batches):
             parts = [encoder.encode(text or "") + end for text in batch["text"].to_pylist()]
