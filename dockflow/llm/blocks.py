@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Finds the links of a list of members: yields, member by member, a boolean array over all.
-Linker = Callable[[pd.DataFrame], Iterator[np.ndarray]]
+# Finds the links between members, given their columns: yields, member by member, a boolean
+# array over all members.
+Linker = Callable[[dict[str, np.ndarray]], Iterator[np.ndarray]]
 
 RESULT = "id long, root long, n_links long"
 
@@ -27,7 +28,9 @@ def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFr
     ``linker`` needs. A link with a member counts ``copies``. The result has ``id, root,
     n_links``, possibly several rows per id, one from each pair of blocks.
     """
-    sizes = members.groupBy("grp").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.sum("weight").alias("load"))
+    sizes = members.groupBy("grp").agg(
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.sum("weight").alias("load"), F.count("*").alias("rows")
+    ).filter("rows > 1").drop("rows")
     bundles = sizes.filter("blocks = 1").agg(F.sum("load")).first()[0] or 0
     dealt = members.join(sizes.drop("load"), "grp").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns({
@@ -37,15 +40,18 @@ def link_groups(members: DataFrame, linker: Linker, block_weight: int) -> DataFr
     }).drop("other", "blocks", "weight")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [_link_one(group.reset_index(drop=True), linker) for _, group in rows.groupby("grp", sort=False)]
-        return pd.concat(found)
+        columns = {name: rows[name].to_numpy() for name in rows}
+        order = np.argsort(columns["grp"], kind="stable")
+        edges = np.flatnonzero(np.diff(columns["grp"][order])) + 1
+        found = [_link_one({name: c[own] for name, c in columns.items()}, linker) for own in np.split(order, edges)]
+        return pd.DataFrame(dict(zip(("id", "root", "n_links"), map(np.concatenate, zip(*found)))))
 
     return dealt.groupBy("task", "low", "high").applyInPandas(link, RESULT)
 
 
-def _link_one(group: pd.DataFrame, linker: Linker) -> pd.DataFrame:
-    ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
-    two_blocks = group["low"].iat[0] != group["high"].iat[0]
+def _link_one(group: dict[str, np.ndarray], linker: Linker) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, copies, block = group["id"], group["copies"], group["block"]
+    two_blocks = group["low"][0] != group["high"][0]
     label, count = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for i, near in enumerate(linker(group)):
         near[i] = False
@@ -60,4 +66,4 @@ def _link_one(group: pd.DataFrame, linker: Linker) -> pd.DataFrame:
     lowest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(lowest, label, ids)
     linked = count > 0
-    return pd.DataFrame({"id": ids[linked], "root": lowest[label][linked], "n_links": count[linked]})
+    return ids[linked], lowest[label][linked], count[linked]
