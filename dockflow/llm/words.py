@@ -75,8 +75,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, letters: np.ndarray = SPACED) -> Words:
-    """Find and hash the maximal runs of bytes marked in ``letters`` in every text."""
+def split_words(texts: pa.Array, letters: np.ndarray = SPACED, prefix: int | None = None) -> Words:
+    """Find and hash the maximal runs of bytes marked in ``letters`` in every text.
+
+    With ``prefix``, only so many bytes at the start of each word are hashed.
+    """
     data, offsets = text_bytes(texts)
     inside = letters[data]
     begins, ends = inside.copy(), inside.copy()
@@ -86,7 +89,8 @@ def split_words(texts: pa.Array, letters: np.ndarray = SPACED) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(np.searchsorted(begins, offsets), _hash_spans(data, begins, ends))
+    first = np.searchsorted(begins, offsets)
+    return Words(first, _hash_spans(data, begins, ends if prefix is None else np.minimum(ends, begins + prefix)))
 
 
 def _hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
