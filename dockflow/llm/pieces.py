@@ -11,6 +11,7 @@ each chunk is encoded on its own. The ids equal those of encoding the whole text
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,7 +43,7 @@ class PieceModel:
         self.scores = {sp.id_to_piece(i): sp.get_score(i) for i in normal}
         self.longest = max(map(len, self.ids))
         self.stay_apart = lru_cache(1 << 20)(self._stay_apart)
-        self._words = WordCache(lambda words: sp.encode(words, num_threads=1))
+        self._words = WordCache(lambda words: (array("I", ids).tobytes() for ids in sp.encode(words, num_threads=1)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. No piece crosses the start of a word, so words are looked up."""

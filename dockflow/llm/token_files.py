@@ -14,13 +14,14 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from dockflow.llm.word_cache import WordCache
 from dockflow.llm.words import slices
@@ -40,24 +41,48 @@ SEGMENT = (
 class TextEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    The result equals encoding the whole text.
+    The result equals encoding the whole text. It also must not tell capitals from small letters
+    and must encode a stretch of letters apart from a mark that follows.
     """
 
     # White space to Python but not to the tokenizer, so splitting there would change the result.
     _RARE = re.compile("[\x1c-\x1f]")
-
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._of_letters = Tokenizer.from_file(tokenizer_file)
+        self._of_letters.normalizer = normalizers.Lowercase()  # all that matters for composed letters
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._marks = dict(zip(("", ".", ","), self._encode_each(["", ".", ","])))
         self._words = WordCache(self._encode)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words; stretches of letters together, cut where a token ends a word."""
+        split = [(w[:-1], w[-1]) if w[-1] in ".," else (w, "") for w in words]
+        found = {core: self._words.get(core) for core, _ in split if core.isalpha() and is_normalized("NFC", core)}
+        new = [core for core, ids in found.items() if ids is None]
+        ids = np.array(self._of_letters.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(new):
+            return self._encode_each(words)
+        data = ids.tobytes()
+        found.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
+        others = [word for word, (core, _) in zip(words, split) if core not in found]
+        found_others = dict(zip(others, self._encode_each(others)))
+        return (found[core] + self._marks[mark] if core in found else found_others[word] for word, (core, mark) in zip(words, split))
+
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as 32-bit little-endian integers."""
         if self._RARE.search(text):
-            return array("I", self._encode([text])[0]).tobytes()
+            return next(self._encode_each([text]))
+        if text.isascii() and "<|" not in text:
+            text = text.lower()
         return self._words.ids(text.split())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable
 
 # Encoded words that a process remembers before it starts afresh.
@@ -10,19 +9,23 @@ MAX_WORDS = 1_000_000
 
 
 class WordCache:
-    """Looks up the ids of words, encoding each new word once."""
+    """Looks up the ids of words, encoding each new word once.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    Ids are bytes that hold 32-bit little-endian integers.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self.get = self._known.get
 
     def ids(self, words: list[str]) -> bytes:
-        """The ids of all words in a row, as 32-bit little-endian integers."""
-        found = list(map(self._known.get, words))
+        """The ids of all words in a row."""
+        found = list(map(self.get, words))
         if None in found:
             if len(self._known) > MAX_WORDS:
                 self._known.clear()
             new = list(set(words).difference(self._known))
-            self._known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode(new))))
+            self._known.update(zip(new, self._encode(new)))
             found = map(self._known.__getitem__, words)
         return b"".join(found)
