@@ -48,12 +48,11 @@ def scan_trip_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     return files.scan_trip_year(tables.trip_files(spark, data_dir), year)
 
 
-def ingest_trip_files(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
-    """Validate the raw records, store trips by year and month plus the quarantine, and
-    return the stored trip table."""
-    work = new_work_dir(spark, "ingest")
-    ingest.ingest_trip_files(tables.raw_trips(spark, data_dir), f"{work}/trips", f"{work}/quarantine", on_error)
-    return ingest.read_stored_trips(spark, f"{work}/trips")
+def ingest_trip_files(spark: SparkSession, data_dir: str, on_error: str = "drop", output_path: str | None = None) -> DataFrame:
+    """Store all raw records in one load under ``output_path`` (or a new folder) and return the trips."""
+    store = ingest.TripStore(spark, output_path or new_work_dir(spark, "ingest"))
+    store.load(tables.raw_trips(spark, data_dir), on_error=on_error)
+    return store.trips().select(*STORED_COLUMNS)
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +60,12 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.quarantine(tables.raw_trips(spark, data_dir))
 
 
-def load_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivered file once, in name order, through the monthly loader."""
-    work = new_work_dir(spark, "monthly")
+def load_new_month(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Load every file that ``output_path`` (or a new folder) lacks, in name order, one by one."""
     raw = tables.raw_trips(spark, data_dir)
-    names = [r.source_file for r in raw.select("source_file").distinct().collect()]
-    loader = ingest.MonthlyLoader(spark, f"{work}/trips", f"{work}/quarantine", f"{work}/ledger")
-    loader.resume(raw, names)
-    return ingest.read_stored_trips(spark, f"{work}/trips")
+    store = ingest.TripStore(spark, output_path or new_work_dir(spark, "monthly"))
+    store.resume(raw, [r.source_file for r in raw.select("source_file").distinct().collect()])
+    return store.trips().select(*STORED_COLUMNS)
 
 
 # Trip columns and filters ---------------------------------------------------------------
@@ -287,20 +284,24 @@ def annual_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
 
 def multi_year_report(spark: SparkSession, data_dir: str, district=DEFAULT_DISTRICT, season: str | None = None,
                       years: Iterable[int] | None = None,
-                      month_range: Mapping[int, tuple[int, int]] | None = None) -> DataFrame:
-    """Compute the report for every year and store it partitioned by year."""
+                      month_range: Mapping[int, tuple[int, int]] | None = None,
+                      output_path: str | None = None) -> DataFrame:
+    """Compute the report for every year and store it by year under ``output_path`` (or a new folder)."""
     out = report.multi_year_report(_trips(spark, data_dir), district, season, years, month_range)
-    path = f"{new_work_dir(spark, 'report')}/report"
+    path = output_path or new_work_dir(spark, "report")
     report.write_report(out, path)
     return spark.read.parquet(path).select(*report.REPORT_COLUMNS)
 
 
-def write_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the default multi-year report as text, one folder per year, and return the lines."""
+def write_report_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Render the default multi-year report as text and return the lines.
+
+    The text goes to one folder per year under ``output_path`` (or a new folder); a rerun replaces them.
+    """
     # The report reads a checkpointed base aggregate, so deriving the lines again for the
     # returned table costs no second scan of the trips.
     lines = report.report_lines(report.multi_year_report(_trips(spark, data_dir)))
-    report.write_report_text(lines, f"{new_work_dir(spark, 'report-text')}/text")
+    report.write_report_text(lines, output_path or new_work_dir(spark, "report-text"))
     return lines
 
 

@@ -58,7 +58,7 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
 
 def _catalogue(stations: DataFrame) -> DataFrame:
     return stations.select(
-        F.col("id"), F.regexp_replace("name", r"^\s+|\s+$", "").alias("name"), F.col("district")
+        F.col("id"), F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("name"), F.col("district")
     ).dropDuplicates(["id"])
 
 

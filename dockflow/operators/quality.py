@@ -104,7 +104,7 @@ def duration_outliers(trips: DataFrame, min_route_trips: int = 20, whisker: floa
 
 def clean_zip(zip_code) -> F.Column:
     """The postal code without white space if it is then exactly five ASCII digits, else 'unknown'."""
-    squeezed = F.regexp_replace(zip_code, r"\s", "")
+    squeezed = F.regexp_replace(zip_code, r"(?U)\s", "")
     return F.when(squeezed.rlike("^[0-9]{5}$"), squeezed).otherwise(F.lit("unknown"))
 
 
@@ -123,7 +123,7 @@ def nfc(names: pd.Series) -> pd.Series:
 
 def normalized_name(name) -> F.Column:
     """NFC, white-space runs collapsed to one space, trimmed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(nfc(name), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(nfc(name), r"(?U)\s+", " ")))
 
 
 def station_name_conflicts(stations: DataFrame) -> DataFrame:

@@ -91,11 +91,15 @@ REPORT_SQL_COLUMNS = [
 
 
 def _top_rows(base: DataFrame, years: Iterable[int] | None) -> DataFrame:
-    """All six rankings in one pipeline: the code is keyed by section (100 * section + code)."""
+    """All six rankings in one pipeline: the code is keyed by section (100 * section + code).
+
+    Codes outside a section's domain get the key -1, so that they only make their year appear.
+    """
     keys = [100 * i + c for i, (_, _, _, domain) in enumerate(TOP_SECTIONS) for c in domain]
     kinds = ", ".join(f"'{m}'" for m, _, _, _ in TOP_SECTIONS)
+    known = " OR ".join(f"kind = '{m}' AND code IN ({', '.join(map(str, domain))})" for m, _, _, domain in TOP_SECTIONS)
     counts = base.filter(f"kind IN ({kinds})").selectExpr(
-        "year", f"(array_position(array({kinds}), kind) - 1) * 100 + code AS key", "station", "trips"
+        "year", f"IF({known}, (array_position(array({kinds}), kind) - 1) * 100 + code, -1) AS key", "station", "trips"
     )
     best = counts.groupBy("year", "key").agg(
         F.expr("max(named_struct('t', trips, 's', -station)) AS b")
@@ -174,6 +178,8 @@ def annual_report(
     """
     check_season(season)
     one_year = trips.filter(f"year(trip_date) = {int(year)}")
+    if "year" in trips.columns:  # the stored table has a partition for each year
+        one_year = one_year.filter(f"year = {int(year)}")
     base = materialize(base_aggregate(one_year, district, season, with_coverage=True))
     complete = (
         base.filter("kind = 'coverage'")

@@ -1,24 +1,24 @@
-"""Writing the parsed trip table and its quarantine, in bulk or one monthly file at a time.
+"""The stored trip table: parsed trips and invalid records, loaded in bulk or file by file.
 
-The parsed table is Parquet partitioned by ``year`` and ``month`` of the trip date. Writes use
-dynamic partition overwrite, so a rerun replaces the partitions it produces instead of adding
-rows again. The monthly loader adds the source file as a third partition level, so that a
-single file's rows can be replaced on their own when that file is delivered again.
+Every load writes its records into a partition of its own and then names, in a list of loads, the
+files it held. Readers take each file's records from the load that held it last. A file that is
+delivered again is thus replaced in one step, a load that stops midway changes nothing for readers,
+and loading one file never touches another's records, whatever months they fall in.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.schema import STORED_COLUMNS
+from dockflow.schema import RAW_SCHEMA, STORED_COLUMNS
 from dockflow.sources.files import read_trip_json
-from dockflow.sources.parse import parse_trips, quarantine, validate
+from dockflow.sources.parse import parse_trips, validate
 
-PARTITION_COLUMNS = ["year", "month"]
-FILE_PARTITION_COLUMNS = ["year", "month", "source_file"]
+LOADS = "file_name string, load string, loaded_at timestamp"
 
 
 def stored_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -27,106 +27,68 @@ def stored_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:
     return parsed.withColumns({"year": F.year("trip_date"), "month": F.month("trip_date")}).select(*STORED_COLUMNS)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    # No shuffle before the write: each scan task writes the few partitions its rows fall
-    # in, so a month of any size is written by as many tasks as read it.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def ingest_trip_files(
-    raw: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    on_error: str = "drop",
-) -> None:
-    """Validate ``raw`` and write parsed trips and quarantined records.
-
-    ``on_error="fail"`` stops at the first invalid record before anything is committed.
-    Rerunning over the same files replaces the same partitions, giving the same table.
-    """
-    _overwrite_partitions(stored_trips(raw, on_error), table_path, PARTITION_COLUMNS)
+def _records(raw: DataFrame, load: str, on_error: str = "drop") -> DataFrame:
     if on_error == "drop":
-        _overwrite_partitions(quarantine(raw), quarantine_path, ["source_file"])
+        checked = validate(raw)
+    else:
+        checked = parse_trips(raw, on_error).withColumn("reason", F.lit(None).cast("string"))
+    return checked.withColumns({
+        "load": F.lit(load), "valid": F.col("reason").isNull(), "year": F.year("trip_date"), "month": F.month("trip_date"),
+    })
 
 
-def ingest_json(
-    spark: SparkSession,
-    paths: str | Iterable[str],
-    table_path: str,
-    quarantine_path: str,
-    on_error: str = "drop",
-) -> None:
-    """Read raw ``*.json`` trip files (files or folders, any Hadoop URI) and ingest them."""
-    ingest_trip_files(read_trip_json(spark, paths), table_path, quarantine_path, on_error)
+class TripStore:
+    """A folder with the stored trips, partitioned by load, validity, year and month."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._schema = _records(spark.createDataFrame([], RAW_SCHEMA), "").schema
+        spark.createDataFrame([], LOADS).write.mode("ignore").parquet(f"{self.path}/loads")
+
+    def load(self, raw: DataFrame, files: Iterable[str] = (), on_error: str = "drop") -> None:
+        """Store the records of ``raw``, replacing all earlier records of the same files.
+
+        ``files`` names files that may have come without any record. ``on_error="fail"`` stops at
+        the first invalid record, leaving the stored trips as they were. The input is read once.
+        """
+        load = uuid.uuid4().hex
+        _records(raw, load, on_error).write.mode("append").partitionBy("load", "valid", "year", "month").parquet(f"{self.path}/records")
+        held = self._all_records().filter(F.col("load") == load).select(F.col("source_file").alias("file_name"))
+        named = self.spark.createDataFrame([(name,) for name in files], "file_name string")
+        entries = held.unionByName(named).distinct().withColumns({"load": F.lit(load), "loaded_at": F.current_timestamp()})
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/loads")
+
+    def load_json(self, path: str | Iterable[str], on_error: str = "drop") -> None:
+        """Load raw JSON trip files: files or folders, any Hadoop URI."""
+        paths = [path] if isinstance(path, str) else list(path)
+        self.load(read_trip_json(self.spark, paths), [p.rsplit("/", 1)[-1] for p in paths if p.endswith(".json")], on_error)
 
-def read_stored_trips(spark: SparkSession, table_path: str) -> DataFrame:
-    """The parsed trip table in its stored column order."""
-    return spark.read.parquet(table_path).select(*STORED_COLUMNS)
+    def loaded_files(self) -> list[str]:
+        """Names of the files loaded so far."""
+        return sorted(r.file_name for r in self._loads().select("file_name").distinct().collect())
 
+    def resume(self, raw: DataFrame, file_names: Iterable[str]) -> list[str]:
+        """Load the files not loaded yet one by one, in name order, from a table that holds them all."""
+        pending = sorted(set(file_names).difference(self.loaded_files()))
+        for name in pending:
+            self.load(raw.filter(F.col("source_file") == name), [name])
+        return pending
 
-class MonthlyLoader:
-    """Adds monthly files one at a time to a parsed trip table, exactly once per file.
+    def trips(self) -> DataFrame:
+        """Valid trips with ``year``, ``month`` and every parsed column; filters on year prune files."""
+        return self._current().filter("valid").drop("valid", "reason")
 
-    Each load writes the file's valid rows into its own ``source_file`` partitions (under
-    ``year``/``month``) and its invalid rows into the quarantine, both by dynamic partition
-    overwrite, then appends the file name to a ledger table. Loading a file again replaces
-    its rows; a load stopped before the ledger entry is simply redone by :meth:`resume`.
-    """
+    def quarantine(self) -> DataFrame:
+        """Invalid records with their file and the first failing check."""
+        return self._current().filter("NOT valid").select("source_file", "record_id", "reason")
 
-    def __init__(self, spark: SparkSession, table_path: str, quarantine_path: str, ledger_path: str):
-        self.spark = spark
-        self.table_path = table_path
-        self.quarantine_path = quarantine_path
-        self.ledger_path = ledger_path
+    def _loads(self) -> DataFrame:
+        return self.spark.read.schema(LOADS).parquet(f"{self.path}/loads")
 
-    def loaded_files(self) -> list[str]:
-        """Names of files already loaded, from the ledger (small: one row per file)."""
-        try:
-            ledger = self.spark.read.parquet(self.ledger_path)
-        except Exception as exc:  # no ledger yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted({r.file_name for r in ledger.select("file_name").distinct().collect()})
-
-    def load(self, raw: DataFrame, file_name: str) -> None:
-        """Load one file's records of ``raw`` (the raw table, filtered here by file name)."""
-        # One file's rows are validated once and kept for its two writes.
-        checked = validate(raw.filter(F.col("source_file") == F.lit(file_name))).persist()
-        try:
-            valid = checked.filter("reason IS NULL").withColumns(
-                {"year": F.year("trip_date"), "month": F.month("trip_date")}
-            ).select(*STORED_COLUMNS)
-            _overwrite_partitions(valid, self.table_path, FILE_PARTITION_COLUMNS)
-            invalid = checked.filter("reason IS NOT NULL").select("source_file", "record_id", "reason")
-            _overwrite_partitions(invalid, self.quarantine_path, ["source_file"])
-        finally:
-            checked.unpersist()
-        entry = self.spark.createDataFrame([(file_name,)], "file_name string").withColumn(
-            "loaded_at", F.current_timestamp()
-        )
-        entry.write.mode("append").parquet(self.ledger_path)
-
-    def load_json(self, path: str) -> None:
-        """Load one newly arrived raw JSON file, by its path."""
-        raw = read_trip_json(self.spark, path)
-        self.load(raw, path.rstrip("/").rsplit("/", 1)[-1])
-
-    def pending(self, file_names: Iterable[str]) -> list[str]:
-        """Files of ``file_names`` not loaded yet, in name order."""
-        done = set(self.loaded_files())
-        return [f for f in sorted(set(file_names)) if f not in done]
+    def _all_records(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.path}/records")
 
-    def resume(self, raw: DataFrame, file_names: Iterable[str]) -> list[str]:
-        """Load every pending file in name order, starting with the first not yet loaded."""
-        loaded = []
-        for name in self.pending(file_names):
-            self.load(raw, name)
-            loaded.append(name)
-        return loaded
+    def _current(self) -> DataFrame:
+        latest = self._loads().groupBy(F.col("file_name").alias("source_file")).agg(F.max_by("load", "loaded_at").alias("load"))
+        return self._all_records().join(latest, ["source_file", "load"], "left_semi").drop("load")

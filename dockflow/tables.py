@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.sources.ingest import TripStore
 from dockflow.sources.parse import parse_trips
 
 
@@ -25,14 +26,13 @@ def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_trips(raw_trips(spark, data_dir))
 
 
-def stored_trips(spark: SparkSession, table_path: str) -> DataFrame:
-    """The parsed trip table written by ingestion (partitioned by year and month).
+def stored_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The trips of a :class:`dockflow.sources.ingest.TripStore`, for repeated analysis.
 
-    For repeated analysis this avoids re-parsing raw text: ``trip_date`` is a typed date and
-    a filter on ``year``/``month`` prunes partitions. Operators that need the departure hour,
-    record id or postal code read the raw records through :func:`parsed_trips` instead.
+    They hold every parsed column, so no operator has to parse raw text again, and a filter on
+    ``year`` or ``month`` prunes partitions.
     """
-    return spark.read.parquet(table_path)
+    return TripStore(spark, path).trips()
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:

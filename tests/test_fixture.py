@@ -1,9 +1,10 @@
 """A small hand-made fixture with known answers: boundaries, ties, duplicates, empty groups."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import with_season
-from dockflow.operators import filters, stations, usage
+from dockflow.operators import filters, quality, stations, usage
 from dockflow.sources.parse import parse_trips
 from tests.conftest import raw_rows
 
@@ -164,3 +165,9 @@ def test_hour_profile_keeps_years_without_readable_hours(spark):
                             "unplug_hourTime": "2016-05-02"}])
     rows = usage.trips_by_hour(parse_trips(raw)).collect()
     assert len(rows) == 24 and {r.year for r in rows} == {2016} and all(r.trips == 0 for r in rows)
+
+
+def test_white_space_beyond_ascii_is_white_space(spark):
+    row = spark.sql("SELECT '\u00a028\u2003005' AS zip, '\u00a0Sol \u2003 Norte\u00a0' AS name, 1L AS id, 'd' AS district")
+    assert row.select(quality.clean_zip(F.col("zip"))).first()[0] == "28005"
+    assert row.select(quality.normalized_name(F.col("name"))).first()[0] == "sol norte"

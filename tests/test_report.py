@@ -4,9 +4,12 @@ import os
 
 import pytest
 
-from dockflow import tables
+from dockflow import jobs, tables
 from dockflow.operators import stations, usage
 from dockflow.plans import report
+from dockflow.sources.ingest import TripStore
+from dockflow.sources.parse import parse_trips
+from tests.conftest import raw_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,16 +85,38 @@ def test_report_lines_and_text_output(trips, scratch_dir):
 
 
 def test_operators_run_on_the_stored_table(spark, data_root, scratch_dir):
-    from dockflow.sources import ingest
-
-    raw = tables.raw_trips(spark, f"{data_root}/odd")
-    ingest.ingest_trip_files(raw, f"{scratch_dir}/t", f"{scratch_dir}/q")
-    stored = tables.stored_trips(spark, f"{scratch_dir}/t")
+    TripStore(spark, scratch_dir).load(tables.raw_trips(spark, f"{data_root}/odd"))
+    stored = tables.stored_trips(spark, scratch_dir)
     parsed = tables.parsed_trips(spark, f"{data_root}/odd")
     for op in (stations.top_arrival_by_age, usage.trips_by_month, usage.age_share):
         assert sorted(map(tuple, op(stored).collect())) == sorted(map(tuple, op(parsed).collect()))
     one_year = stored.filter("year = 2018")
     plan = one_year._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "(year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(map(tuple, report.annual_report(stored, 2018).collect())) == sorted(
+        map(tuple, report.annual_report(parsed, 2018).collect()))
     assert sorted(map(tuple, report.multi_year_report(one_year).collect())) == sorted(
         map(tuple, report.multi_year_report(parsed, years=[2018]).collect()))
+
+
+def test_codes_outside_a_domain_enter_no_ranking(spark):
+    # 104 and -96 would land on code 4 of a neighbouring section if codes were only offset.
+    record = {"_id": "x", "user_day_code": "u", "user_type": 1, "travel_time": 60, "source_file": "201801_trips.json",
+              "unplug_hourTime": "2018-01-01T07:00:00.000+0100"}
+    rows = [record | {"ageRange": age, "idunplug_station": station, "idplug_station": station}
+            for age, station, times in [(4, 70, 2), (104, 65, 5), (-96, 66, 6)] for _ in range(times)]
+    rows += [record | {"ageRange": 104, "idunplug_station": 70, "idplug_station": 70, "unplug_hourTime": "2019-01-01"}]
+    trips = parse_trips(raw_rows(spark, rows))
+    found = {(r.year, r.metric, r.code): (r.station, r.trips) for r in report.multi_year_report(trips).collect()}
+    for name in ("top_departure_by_age", "top_arrival_by_age", "top_departure_by_user_type"):
+        ranking = getattr(stations, name)(trips)
+        expected = {(r.year, name, r[1]): (r.station, r.trips) for r in ranking.collect()}
+        assert expected == {k: v for k, v in found.items() if k[1] == name}
+    assert found[2018, "top_arrival_by_age", 4] == (70, 2)
+
+
+def test_text_is_replaced_on_a_rerun(spark, data_root, scratch_dir):
+    for _ in range(2):
+        lines = jobs.write_report_lines(spark, f"{data_root}/sf0.001", f"{scratch_dir}/text")
+    written = spark.read.text(f"{scratch_dir}/text")
+    assert written.filter("value NOT LIKE '== %'").count() == lines.count()

@@ -114,35 +114,45 @@ def test_directory_and_year_selection(spark):
     assert files.scan_trip_year(listing, 2020).count() == 0
 
 
-def test_ingest_rerun_gives_the_same_table(spark, data_root, scratch_dir):
+def test_loading_again_gives_the_same_table(spark, data_root, scratch_dir):
     raw = spark.read.parquet(f"{data_root}/odd/trip_records.parquet")
-    table, bad = f"{scratch_dir}/trips", f"{scratch_dir}/bad"
-    ingest.ingest_trip_files(raw, table, bad)
-    first = ingest.read_stored_trips(spark, table).count()
-    ingest.ingest_trip_files(raw, table, bad)
-    stored = ingest.read_stored_trips(spark, table)
-    assert stored.count() == first == parse.parse_trips(raw).count()
-    assert stored.columns == STORED_COLUMNS
-    assert spark.read.parquet(bad).count() == parse.quarantine(raw).count()
+    store = ingest.TripStore(spark, scratch_dir)
+    for _ in range(2):
+        store.load(raw)
+        assert store.trips().count() == parse.parse_trips(raw).count()
+        assert store.quarantine().count() == parse.quarantine(raw).count()
 
 
-def test_monthly_loader_never_duplicates(spark, data_root, scratch_dir):
+def test_files_loaded_one_by_one_equal_a_bulk_load(spark, data_root, scratch_dir):
     raw = spark.read.parquet(f"{data_root}/sf0.001/trip_records.parquet")
     names = sorted(r.source_file for r in raw.select("source_file").distinct().collect())[:4]
-    loader = ingest.MonthlyLoader(spark, f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/ledger")
-    loader.load(raw, names[0])
-    loader.load(raw, names[0])  # delivered twice
-    # A stop after writing a file's rows but before its ledger entry: resume loads it again.
-    ingest._overwrite_partitions(
-        ingest.stored_trips(raw.filter(F.col("source_file") == names[1])), f"{scratch_dir}/t",
-        ingest.FILE_PARTITION_COLUMNS,
-    )
-    assert loader.pending(names) == names[1:]
-    loader.resume(raw, names)
-    got = ingest.read_stored_trips(spark, f"{scratch_dir}/t")
+    store = ingest.TripStore(spark, scratch_dir)
+    store.load(raw.filter(F.col("source_file").isin(names[:2])))
+    # A load that stopped before it was listed: its records are there, but no reader takes them.
+    ingest._records(raw.filter(F.col("source_file") == names[2]), "stopped").write.mode("append").partitionBy(
+        "load", "valid", "year", "month"
+    ).parquet(f"{scratch_dir}/records")
+    assert store.resume(raw, names) == names[2:] and store.resume(raw, names) == []
     expected = ingest.stored_trips(raw.filter(F.col("source_file").isin(names)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert loader.pending(names) == []
+    assert sorted(map(tuple, store.trips().select(*STORED_COLUMNS).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_rows_and_corrected_files(spark, scratch_dir):
+    def deliver(name, *days):
+        _write_lines(f"{scratch_dir}/in", name, [json.dumps(_record(_id=d, unplug_hourTime=f"{d}T09:00:00.000+0100")) for d in days])
+        store.load_json(f"{scratch_dir}/in/{name}")
+        return sorted(r.record_id for r in store.trips().collect())
+
+    store = ingest.TripStore(spark, f"{scratch_dir}/store")
+    january = [f"2018-01-{day}" for day in range(10, 20)]
+    assert deliver("201801_trips.json", *january, "2018-01-99") == january
+    assert deliver("201802_trips.json", "2018-01-31", "2018-02-01") == [*january, "2018-01-31", "2018-02-01"]
+    assert [r.record_id for r in store.quarantine().collect()] == ["2018-01-99"]
+    assert deliver("201801_trips.json", "2018-03-05") == ["2018-01-31", "2018-02-01", "2018-03-05"]
+    assert store.quarantine().count() == 0
+    with pytest.raises(Exception, match="invalid trip record"):
+        store.load(raw_rows(spark, [{"_id": "x", "source_file": "201802_trips.json"}]), on_error="fail")
+    assert store.trips().count() == 3
 
 
 def test_union_keeps_duplicates_and_empty_is_typed(spark, data_root):
@@ -152,21 +162,3 @@ def test_union_keeps_duplicates_and_empty_is_typed(spark, data_root):
     assert both.count() == 2 * jan.count()
     empty = files.union_trips([], spark)
     assert empty.count() == 0 and empty.columns == RAW_COLUMNS
-
-
-def test_json_files_ingest_and_load_one_by_one(spark, scratch_dir):
-    lines = {
-        "201801_trips.json": [json.dumps(_record(_id=f"a{i}")) for i in range(3)] + ['{"_id": "bad"'],
-        "201802_trips.json": [json.dumps(_record(_id="b", unplug_hourTime="2018-02-01T09:00:00.000+0100"))],
-    }
-    for name, rows in lines.items():
-        _write_lines(f"{scratch_dir}/in", name, rows)
-    ingest.ingest_json(spark, f"{scratch_dir}/in", f"{scratch_dir}/t", f"{scratch_dir}/q")
-    assert ingest.read_stored_trips(spark, f"{scratch_dir}/t").count() == 4
-    assert spark.read.parquet(f"{scratch_dir}/q").count() == 1
-    loader = ingest.MonthlyLoader(spark, f"{scratch_dir}/m", f"{scratch_dir}/mq", f"{scratch_dir}/ledger")
-    for name in sorted(lines):
-        loader.load_json(f"{scratch_dir}/in/{name}")
-    loader.load_json(f"{scratch_dir}/in/201801_trips.json")  # delivered again
-    stored = ingest.read_stored_trips(spark, f"{scratch_dir}/m")
-    assert stored.count() == 4 and loader.loaded_files() == sorted(lines)
