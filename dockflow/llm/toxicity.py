@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.linear import fit_logistic, log_odds, sigmoid
+from dockflow.llm.store import Workspace
 from dockflow.llm.words import ALPHANUMERIC, Words, mix, slices, split_words
 from dockflow.tables import read_table
 
@@ -63,27 +64,22 @@ def word_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(np.concatenate([w.hashes[w.first[i] : w.first[i + 1]] for w in forms])) for i in range(len(texts))]
 
 
-def choose_words(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The words whose presence differs most between toxic and other texts, by chi-square."""
-    if not sets:
-        return np.zeros(0, np.uint64)
-    word, index = np.unique(np.concatenate(sets), return_inverse=True)
-    among_toxic = np.bincount(index, np.repeat(toxic, [len(s) for s in sets]), len(word))
-    among_all = np.bincount(index, minlength=len(word))
-    n, n_toxic = len(sets), toxic.sum()
-    expected = among_all * n_toxic / n
-    score = (among_toxic - expected) ** 2 / np.maximum(expected * (1 - among_all / n), 1e-9)
-    score[(among_all < 3) | (among_all == n)] = 0
-    return np.sort(word[np.argsort(-score, kind="stable")[:MAX_WORDS]])
+def choose_words(examples: DataFrame) -> np.ndarray:
+    """The words of ``examples (toxic, words)`` whose presence differs most by toxicity, by chi-square."""
+    n, n_toxic = examples.selectExpr("count(*)", "coalesce(sum(toxic), 0)").first()
+    counts = examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    expected = f"(n * {n_toxic}D / {n})"
+    scores = counts.filter(f"n >= 3 AND n < {n}").selectExpr("word", f"pow(n_toxic - {expected}, 2) / ({expected} * (1 - n / {n}D)) AS score")
+    chosen = scores.filter("score > 0").orderBy(F.desc("score"), "word").limit(MAX_WORDS).collect() if n_toxic else []
+    return np.sort(np.array([row.word for row in chosen], np.int64).view(np.uint64))
 
 
 def presence(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     return np.array([np.isin(words, s) for s in sets], float).reshape(len(sets), len(words))
 
 
-def fit_chain(sets: list[np.ndarray], labels: Mapping[str, np.ndarray]) -> Chain:
-    """Fit the chain; the last of ``labels`` is the overall one, by which words are chosen."""
-    words = choose_words(sets, list(labels.values())[-1])
+def fit_chain(sets: list[np.ndarray], words: np.ndarray, labels: Mapping[str, np.ndarray]) -> Chain:
+    """Fit a model for each of ``labels`` in turn on which of ``words`` each text has."""
     x, weights = presence(sets, words), {}
     fold = np.arange(len(sets)) % FOLDS
     for name, y in labels.items():
@@ -111,15 +107,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: Mapping[str,
             sets = [s.view(np.int64) for s in word_sets(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": pa.array(sets, pa.list_(pa.int64()))})
 
-    rows = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(
-        describe, "doc_id long, toxic int, words array<long>"
-    ).toPandas().sort_values(["doc_id", "toxic"])
-    sets = [np.asarray(s, np.int64).view(np.uint64) for s in rows["words"]]
-    toxic = rows["toxic"].to_numpy(float)
-    kinds = {
-        name: toxic * presence(sets, next(word_forms(pa.array([" ".join(terms)]))).hashes).any(1) for name, terms in categories.items()
-    }
-    return fit_chain(sets, kinds | {"toxic": toxic})
+    terms = {name: next(word_forms(pa.array([" ".join(own)]))).hashes for name, own in categories.items()}
+    with Workspace(docs.sparkSession, "toxicity") as work:
+        examples = work.keep(
+            docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "toxic", "text").mapInArrow(describe, "doc_id long, toxic int, words array<long>"),
+            "examples",
+        )
+        words = choose_words(examples)
+        # Only the words that matter are gathered here.
+        known = F.array(*[F.lit(w) for w in np.unique(np.concatenate([words, *terms.values()])).view(np.int64).tolist()])
+        rows = examples.select("doc_id", "toxic", F.array_intersect("words", known).alias("words")).orderBy("doc_id", "toxic").collect()
+    sets = [np.array(row.words, np.int64).view(np.uint64) for row in rows]
+    toxic = np.array([row.toxic for row in rows], float)
+    kinds = {name: toxic * presence(sets, own).any(1) for name, own in terms.items()}
+    return fit_chain(sets, words, kinds | {"toxic": toxic})
 
 
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
