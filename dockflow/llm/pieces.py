@@ -29,6 +29,8 @@ from dockflow.tables import read_table
 
 # Characters of a chunk; longer texts are cut.
 CHUNK_CHARS = 50_000
+# Encoded words that a process remembers; encoding and decoding share an executor's memory.
+CACHED_WORDS = 200_000
 SPACE = "\u2581"
 
 
@@ -42,8 +44,8 @@ class PieceModel:
         self.ids = {sp.id_to_piece(i): i for i in normal}
         self.scores = {sp.id_to_piece(i): sp.get_score(i) for i in normal}
         self.longest = max(map(len, self.ids))
-        self.stay_apart = lru_cache(1 << 20)(self._stay_apart)
-        self._words = WordCache(lambda words: (array("I", ids).tobytes() for ids in sp.encode(words, num_threads=1)))
+        self.stay_apart = lru_cache(CACHED_WORDS)(self._stay_apart)
+        self._words = WordCache(lambda words: (array("I", ids).tobytes() for ids in sp.encode(words, num_threads=1)), CACHED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. No piece crosses the start of a word, so words are looked up."""
