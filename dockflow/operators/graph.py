@@ -87,6 +87,8 @@ def station_pagerank(
         stats = x.agg(F.expr("max(abs(rank - old)) AS delta"), F.expr("sum(rank) AS total")).first()
         if stats["delta"] / stats["total"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"the ranks still change after {max_rounds} rounds")
     total = x.agg(F.sum("rank")).scalar()
     return x.select(F.col("node").alias("station"), (F.col("rank") / total).alias("rank"))
 
@@ -134,35 +136,44 @@ def station_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     )
 
 
-def station_communities(trips: DataFrame, min_trips: int = 5, rounds: int = 10) -> DataFrame:
-    """Communities of stations that exchange many trips, by weighted label propagation.
+def station_communities(trips: DataFrame, min_trips: int = 5) -> DataFrame:
+    """Communities of stations that exchange more trips than their traffic alone explains.
 
-    Starting from its own id, each station repeatedly adopts the label carrying the most trip
-    weight among its linked neighbours (ties to the smallest label), for ``rounds`` rounds or
-    until no label changes. Stations without links stay alone.
-    Output ``station, community, size``.
+    Every station starts alone. In each round every community picks the linked community whose
+    merger raises modularity most (ties to the smallest ids), and pairs that pick each other
+    merge. Modularity rises with every merger, so the rounds end by themselves, when no merger
+    raises it. Stations without links of ``min_trips`` trips stay alone.
+    Output ``station, community, size``; a community is named by its smallest station.
     """
     edges = _keep(trip_edges(trips))
-    links = station_links(edges, min_trips)
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    both = _keep(both)
-    labels = _keep(edge_nodes(edges).select("node", F.col("node").alias("label")))
-    for round_no in range(2, rounds + 2):
-        weights = labels.join(both, labels.node == both.a).groupBy(F.col("b").alias("node"), "label").agg(
-            F.sum("w").alias("weight")
+    links = _keep(station_links(edges, min_trips))
+    traffic = links.select(F.explode(F.array("a", "b")).alias("node"), "w").groupBy("node").agg(F.sum("w").alias("w"))
+    labels = _keep(
+        edge_nodes(edges).join(traffic, "node", "left")
+        .selectExpr("node", "node AS label", "coalesce(w, 0) AS w", "true AS changed")
+    )
+    total = links.agg(F.sum("w")).scalar()
+    while labels.filter("changed").limit(1).count():
+        ends = labels.select("node", "label")
+        pairs = (
+            links.join(ends.toDF("a", "la"), "a").join(ends.toDF("b", "lb"), "b").filter("la <> lb")
+            .groupBy(F.least("la", "lb").alias("low"), F.greatest("la", "lb").alias("high")).agg(F.sum("w").alias("w"))
         )
-        best = weights.groupBy("node").agg(
-            F.max(F.struct(F.col("weight"), (-F.col("label")).alias("neg"))).alias("top")
-        ).select("node", (-F.col("top.neg")).alias("offer"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.coalesce("offer", F.col("label")).alias("label"),
-            (F.coalesce("offer", F.col("label")) != F.col("label")).alias("changed"),
+        weights = labels.groupBy("label").agg(F.sum("w").cast("double").alias("d"))
+        gains = (
+            pairs.join(weights.toDF("low", "d_low"), "low").join(weights.toDF("high", "d_high"), "high")
+            .select("low", "high", (2 * total * F.col("w") - F.col("d_low") * F.col("d_high")).alias("gain"))
+            .filter("gain > 0")
+        )
+        picks = gains.select(F.explode(F.array("low", "high")).alias("label"), F.struct(-F.col("gain"), "low", "high").alias("pick"))
+        mergers = (
+            picks.groupBy("label").agg(F.min("pick").alias("pick"))
+            .groupBy("pick.low", "pick.high").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
+        )
+        labels = _keep(
+            labels.join(mergers, labels.label == mergers.high, "left")
+            .selectExpr("node", "coalesce(low, label) AS label", "w", "low IS NOT NULL AS changed")
         )
-        new = _keep(new)
-        changed = new.filter(F.col("changed")).limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("station"), F.col("label").alias("community"), "size"

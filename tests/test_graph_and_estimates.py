@@ -45,6 +45,30 @@ def test_components_match_union_find(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (7, 2), 8: (7, 2)}
 
 
+def _communities(spark, pairs):
+    found = {}
+    for r in graph.station_communities(_trips(spark, pairs)).collect():
+        found.setdefault(r.community, set()).add(r.station)
+        assert r.size >= 1
+    return found
+
+
+def test_communities_of_a_linked_pair_a_star_and_a_lone_station(spark):
+    pairs = [(1, 2)] * 10 + [(10, leaf) for leaf in range(11, 15)] * 6 + [(20, 20)] * 9 + [(1, 10)] * 4
+    assert _communities(spark, pairs) == {1: {1, 2}, 10: {10, 11, 12, 13, 14}, 20: {20}}
+
+
+def test_communities_split_at_a_weak_link(spark):
+    groups = [(1, 2, 3, 4), (5, 6, 7, 8)]
+    pairs = [(a, b) for g in groups for a in g for b in g if a < b] * 8 + [(4, 5)] * 6
+    assert _communities(spark, pairs) == {1: {1, 2, 3, 4}, 5: {5, 6, 7, 8}}
+
+
+def test_pagerank_reports_unsettled_ranks(spark):
+    with pytest.raises(RuntimeError):
+        graph.station_pagerank(_trips(spark, [(1, 2), (2, 3), (3, 1), (1, 3)]), max_rounds=1)
+
+
 def test_user_day_chains(spark):
     rows = [
         # Made-up rider-day: 10 -> 20 -> 30, then a fresh start at 50 -> 10.
