@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -60,15 +60,14 @@ def station_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def station_usage_profile_clusters(trips: DataFrame, k: int = 4, seed: int = 7, min_trips: int = 20) -> DataFrame:
+def station_usage_profile_clusters(trips: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster stations by their weekday x hour departure profile (commuter vs leisure).
 
-    Stations with fewer than ``min_trips`` departures with a readable hour are left out.
+    Every station with a departure at a readable hour takes part.
     Output ``station, cluster, trips, weekday_share`` (Monday-Friday share of departures),
     ``peak_hour`` (the hour of day with most departures, ties to the earlier hour).
     """
-    profiles = station_profiles(trips).filter(F.col("trips") >= min_trips)
-    features = profiles.withColumn("features", array_to_vector("profile"))
+    features = station_profiles(trips).withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(features)
     clustered = model.transform(features)
     hours = "transform(sequence(0, 23), h -> aggregate(sequence(0, 6), 0D, (acc, d) -> acc + profile[d * 24 + h]))"
@@ -134,7 +133,8 @@ def forecast_station_demand(trips: DataFrame, horizon_days: int = 14, weeks: int
 
     A seasonal-naive forecast: the mean departures of the same weekday over the last
     ``weeks`` weeks of data, scaled by the ratio of the target season's mean daily volume
-    to that of the recent weeks' season (both over the whole history).
+    to that of the recent weeks' season (both over the whole history). Every origin station
+    has a row for each day; it is 0 where the weekday had no recent departure.
     Output ``station, forecast_date, weekday, departures``.
     """
     # Daily departures per station (bounded by stations x days) feed every part below.
@@ -149,14 +149,15 @@ def forecast_station_demand(trips: DataFrame, horizon_days: int = 14, weeks: int
         "season"
     ).agg(F.expr("sum(departures) / count(DISTINCT trip_date) AS per_day"))
     volume = season_volume.agg(F.map_from_entries(F.collect_list(F.struct("season", "per_day")))).scalar()
-    dates = trips.sparkSession.range(1, horizon_days + 1).select(F.date_add(last, F.col("id").cast("int")).alias("forecast_date"))
-    target = dates.selectExpr("forecast_date", f"{weekday_sql('forecast_date')} AS weekday",
-                              f"{season_sql('forecast_date')} AS season")
+    days = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+    target = daily.select("station").distinct().select("station", days.alias("forecast_date")).selectExpr(
+        "*", f"{weekday_sql('forecast_date')} AS weekday", f"{season_sql('forecast_date')} AS season"
+    )
     recent_season = F.expr(season_sql("d")).alias("s")
     now_season = trips.sparkSession.range(1).select(last.alias("d")).select(recent_season).scalar()
-    joined = recent.join(F.broadcast(target), "weekday")
+    joined = target.join(recent, ["station", "weekday"], "left")
     factor = F.coalesce(F.element_at(volume, F.col("season")) / F.element_at(volume, now_season), F.lit(1.0))
-    return joined.select("station", "forecast_date", "weekday", (F.col("base") * factor).alias("departures"))
+    return joined.select("station", "forecast_date", "weekday", F.coalesce(F.col("base") * factor, F.lit(0.0)).alias("departures"))
 
 
 def _trip_features(trips: DataFrame) -> DataFrame:
@@ -178,18 +179,21 @@ def _held_out(feats: DataFrame, test_months: int) -> tuple[DataFrame, DataFrame]
 
 
 def predict_user_type(trips: DataFrame, test_months: int = 3, max_iter: int = 50) -> DataFrame:
-    """Multinomial logistic regression of user type on hour, weekday, season, age range,
-    duration and round trip; trained on all but the last ``test_months`` months and scored
+    """Multinomial logistic regression of user type on origin station, hour, weekday, season,
+    age range, duration and round trip; trained on all but the last ``test_months`` months and scored
     on them. Output one row per true user type: ``user_type, trips, correct, recall``,
     plus the overall accuracy in ``accuracy``.
     """
     feats = _trip_features(trips).filter("user_type BETWEEN 0 AND 3 AND age_range BETWEEN 0 AND 6")
     train, test = _held_out(feats, test_months)
-    encode = OneHotEncoder(inputCols=["hour", "weekday", "season_idx", "age_range"],
-                           outputCols=["hour_v", "weekday_v", "season_v", "age_v"], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["hour_v", "weekday_v", "season_v", "age_v", "log_duration", "round_trip"],
-                               outputCol="features")
-    model = Pipeline(stages=[encode, assemble, LogisticRegression(
+    # The stations are few; one that no training trip uses gets a place of its own.
+    station = StringIndexer(inputCol="start_station", outputCol="station_idx", handleInvalid="keep")
+    encode = OneHotEncoder(inputCols=["station_idx", "hour", "weekday", "season_idx", "age_range"],
+                           outputCols=["station_v", "hour_v", "weekday_v", "season_v", "age_v"], handleInvalid="keep")
+    assemble = VectorAssembler(
+        inputCols=["station_v", "hour_v", "weekday_v", "season_v", "age_v", "log_duration", "round_trip"], outputCol="features"
+    )
+    model = Pipeline(stages=[station, encode, assemble, LogisticRegression(
         labelCol="label", featuresCol="features", maxIter=max_iter, family="multinomial")]).fit(
         train.withColumn("label", F.col("user_type").cast("double")))
     scored = model.transform(test.withColumn("label", F.col("user_type").cast("double")))

@@ -1,5 +1,7 @@
 """Model queries: held-out quality and shapes checked against simple exact baselines."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,20 +44,18 @@ def test_zones_cover_every_station(catalogue):
 
 def test_profile_clusters_shares(trips):
     rows = models.station_usage_profile_clusters(trips, k=3).collect()
-    assert rows and all(0.0 <= r.weekday_share <= 1.0 + 1e-9 and 0 <= r.peak_hour <= 23 for r in rows)
-
-
-def test_forecast_equals_weekday_mean_in_the_same_season(trips):
-    out = models.forecast_station_demand(trips, horizon_days=7, weeks=4)
-    rows = out.collect()
-    last = trips.agg(F.max("trip_date")).collect()[0][0]
-    assert {r.forecast_date for r in rows} <= {last.fromordinal(last.toordinal() + i) for i in range(1, 8)}
-    # Brute force for one station and weekday, with the season factor of the target date.
-    one = rows[0]
-    recent = trips.filter((F.col("start_station") == one.station)
-                          & (F.col("trip_date") > F.date_sub(F.lit(last), 28))
-                          & (F.weekday("trip_date") == one.weekday)).count()
-    assert one.departures >= 0 and (recent == 0) == (one.departures == 0)
+    assert len(rows) == trips.filter("hour IS NOT NULL").select("start_station").distinct().count()
+    assert all(0.0 <= r.weekday_share <= 1.0 + 1e-9 and 0 <= r.peak_hour <= 23 for r in rows)
+
+
+def test_forecast_has_the_weekday_mean_for_every_station_and_day(spark):
+    # Made-up departures (station, day, trips), all in one season; the last day is a Tuesday.
+    counts = [(1, "2018-07-09", 3), (1, "2018-07-16", 1), (2, "2018-07-17", 2), (3, "2018-06-28", 5)]
+    trips = spark.createDataFrame([(s, date.fromisoformat(d)) for s, d, n in counts for _ in range(n)], "start_station long, trip_date date")
+    rows = models.forecast_station_demand(trips, horizon_days=7, weeks=2).collect()
+    found = {(r.station, r.forecast_date.isoformat()): r.departures for r in rows}
+    assert len(rows) == len(found) == 3 * 7
+    assert {k: v for k, v in found.items() if v} == {(1, "2018-07-23"): 2.0, (2, "2018-07-24"): 1.0}
 
 
 def test_anomalies_are_above_threshold(trips, catalogue):
