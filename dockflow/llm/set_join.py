@@ -160,8 +160,9 @@ def similar(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
     same under this, and sets that are mostly equal become short.
     """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
     _, element, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    element = element.astype(np.int32)
     common = np.flatnonzero(2 * frequency > len(sets))
     absent = np.ones((len(sets), len(common)), bool)
     rank = np.full(len(frequency), -1)
@@ -169,8 +170,9 @@ def similar(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
     is_common = rank[element] >= 0
     absent[owner[is_common], rank[element[is_common]]] = False
     missing_owner, missing = np.nonzero(absent)
-    owner = np.concatenate([owner[~is_common], missing_owner])
-    element = np.concatenate([element[~is_common], common[missing]])
+    owner = np.concatenate([owner[~is_common], missing_owner.astype(np.int32)])
+    element = np.concatenate([element[~is_common], common[missing].astype(np.int32)])
+    del absent, is_common, missing_owner, missing  # a block's arrays are large and the loop below is long
     by_element = np.argsort(element, kind="stable")
     holders = owner[by_element]
     begin = np.searchsorted(element[by_element], np.arange(len(frequency) + 1))
@@ -178,6 +180,7 @@ def similar(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
     element = element[by_owner]
     first = np.searchsorted(owner[by_owner], np.arange(len(sets) + 1))
     short = np.diff(first)
+    del owner, by_element, by_owner
     for i in range(len(sets)):
         own = element[first[i] : first[i + 1]]
         low, many = begin[own], begin[own + 1] - begin[own]
