@@ -140,9 +140,9 @@ def station_communities(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     """Communities of stations that exchange more trips than their traffic alone explains.
 
     Every station starts alone. In each round every community picks the linked community whose
-    merger raises modularity most (ties to the smallest ids), and pairs that pick each other
-    merge. Modularity rises with every merger, so the rounds end by themselves, when no merger
-    raises it. Stations without links of ``min_trips`` trips stay alone.
+    merger raises modularity most (ties to the smallest ids). Pairs that pick each other merge,
+    and so does whoever picks one of them. Each round leaves fewer communities, so the rounds end
+    by themselves, when no merger raises modularity. Stations without links of ``min_trips`` trips stay alone.
     Output ``station, community, size``; a community is named by its smallest station.
     """
     edges = _keep(trip_edges(trips))
@@ -166,18 +166,16 @@ def station_communities(trips: DataFrame, min_trips: int = 5) -> DataFrame:
             .filter("gain > 0")
         )
         picks = gains.select(F.explode(F.array("low", "high")).alias("label"), F.struct(-F.col("gain"), "low", "high").alias("pick"))
-        mergers = (
-            picks.groupBy("label").agg(F.min("pick").alias("pick"))
-            .groupBy("pick.low", "pick.high").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
-        )
+        best = picks.groupBy("label").agg(F.min("pick").alias("pick"))
+        mutual = best.groupBy("pick.low", "pick.high").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
+        roots = mutual.selectExpr("explode(array(low, high)) AS partner", "low AS root")
+        mergers = best.selectExpr("label AS old", "IF(label = pick.low, pick.high, pick.low) AS partner").join(roots, "partner")
         labels = _keep(
-            labels.join(mergers, labels.label == mergers.high, "left")
-            .selectExpr("node", "coalesce(low, label) AS label", "w", "low IS NOT NULL AS changed")
+            labels.join(mergers, labels.label == mergers.old, "left")
+            .selectExpr("node", "coalesce(root, label) AS label", "w", "coalesce(root <> label, false) AS changed")
         )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("station"), F.col("label").alias("community"), "size"
-    )
+    sizes = labels.groupBy("label").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("station"), "community", "size")
 
 
 # Largest run of single-leg chains one task generates in user_day_chains.
