@@ -5,8 +5,12 @@ band. Hashing cuts the universe of elements into segments. If the sets differ in
 elements and the segments together tolerate more than that, some segment agrees closely enough
 by the pigeonhole principle: it is equal in both sets, or, where it was given a neighbourhood,
 differs by one element. Documents are therefore indexed by the content of each segment, and by
-that content with one element deleted where this costs fewer entries. Documents that share an
-entry are compared exactly.
+that content with one element deleted where this costs fewer entries.
+
+Documents that share an entry are candidates. Long passages common to many documents join far more
+of them than are similar, so candidates are first compared by short profiles: counts of the elements
+in each of some cells. Two sets differ in at least as many elements as their counts do, so no similar
+pair is lost. The groups that remain connected are compared exactly.
 
 Segments that hold almost nothing of a set agree for unrelated documents too, so they are not
 indexed. Each band has spare segments to make up for this, and the few documents with more
@@ -36,6 +40,8 @@ from dockflow.tables import read_table
 HASHINGS = 4
 # Shingles that one comparing task holds.
 BLOCK_SHINGLES = 1_500_000
+# Profile cells that one comparing task holds.
+BLOCK_CELLS = 4_000_000
 # Documents looked up by a broadcast of their ids; beyond it the texts are joined by shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -190,6 +196,25 @@ def similar(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
         yield 100 * (size + size[i] - apart) >= percent * (size + size[i] + apart)
 
 
+def profile(elements: np.ndarray) -> bytes:
+    """How many of the elements fall into each cell, with two to four elements per cell on average.
+
+    The number of cells is a power of two, so that a longer profile can be folded to a shorter one.
+    """
+    cells = 1 << (len(elements) // 4).bit_length()
+    places = (mix(elements) & np.uint64(cells - 1)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=cells), 255).astype(np.uint8).tobytes()
+
+
+def maybe_similar(profiles: list[bytes], size: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """For each set, which sets can be similar to it as far as their profiles tell."""
+    cells = min(map(len, profiles))
+    counts = np.stack([np.frombuffer(p, np.uint8).reshape(-1, cells).sum(0, dtype=np.int32) for p in profiles])
+    for own, own_size in zip(counts, size):
+        apart = np.abs(counts - own).sum(1)
+        yield 100 * (size + own_size - apart) >= percent * (size + own_size + apart)
+
+
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar sets of ``width``-word shingles.
 
@@ -214,13 +239,14 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "low": pa.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], pa.uint64()).view(pa.int64()),
                 "high": pa.array([int(mix(s ^ np.uint64(1)).sum(dtype=np.uint64)) for s in sets], pa.uint64()).view(pa.int64()),
+                "profile": pa.array(list(map(profile, sets)), pa.binary()),
                 "entries": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(entry[order]).view(pa.int64())),
             })
 
     with Workspace(spark, "shingle-join") as work:
         sketches = work.keep(
             docs.select("doc_id", "text").mapInArrow(
-                sketch, "doc_id long, n_shingles long, low long, high long, entries array<long>"
+                sketch, "doc_id long, n_shingles long, low long, high long, profile binary, entries array<long>"
             ),
             "sketches",
         )
@@ -236,9 +262,18 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
             .selectExpr("doc_id AS node", "explode(entries) AS entry")
             .repartition("entry")
         )
-        shared = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-        links = entries.join(shared.drop("b"), "entry").filter("node > a").selectExpr("a", "node AS b")
-        groups = connected_components(links, work, "groups")
+        # Entries shared by the same documents are one; most similar pairs share many.
+        shared = (
+            entries.groupBy("entry")
+            .agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("mark"))
+            .filter("a < b").groupBy("a", "b", "n", "mark").agg(F.min("entry").alias("entry"))
+        )
+        candidates = work.keep(entries.join(shared.select("entry"), "entry").selectExpr("entry AS grp", "node AS id").distinct(), "candidates")
+        profiles = sketches.selectExpr("doc_id AS id", "n_shingles", "profile", "1L AS copies", "CAST(length(profile) AS LONG) AS weight")
+        close = link_groups(
+            candidates.join(profiles, "id"), lambda rows: maybe_similar(rows["profile"], rows["n_shingles"], percent), BLOCK_CELLS
+        )
+        groups = connected_components(close.selectExpr("root AS a", "id AS b"), work, "groups")
         members = work.keep(
             texts.join(groups, texts.id == groups.node).selectExpr("component AS grp", "id", "copies", "weight"), "members"
         )
@@ -254,7 +289,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         linked = classes.join(
             texts.filter("copies > 1").select("low", "high").withColumn("repeated", F.lit(True)), ["low", "high"], "left"
         ).filter("repeated OR n_links > 0").drop("repeated")
-        result = sketches.drop("entries").join(linked, ["low", "high"], "left")
+        result = sketches.drop("entries", "profile").join(linked, ["low", "high"], "left")
         return stored(
             result.selectExpr(
                 "doc_id", "n_shingles",

@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from dockflow.llm import set_join
 from dockflow.llm.set_join import shingle_components
 
 
@@ -65,3 +67,17 @@ def test_no_rows_and_rows_without_an_id(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")]
     found = shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.n_links) for r in found) == [(0, 0, 0), (0, 0, 0), (1, 1, 0), (2, 1, 0)]
+
+
+def test_profiles_keep_every_similar_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 15, 16, 200, 3000):
+        base = rng.integers(0, 2**63, size, dtype=np.uint64)
+        kept = [base[: max(1, size - round(size * part))] for part in (0, 0.1, 0.2, 0.5)]
+        sets = [*kept, np.concatenate([base, rng.integers(0, 2**63, size // 4, dtype=np.uint64)])]
+        profiles, sizes = list(map(set_join.profile, sets)), np.array(list(map(len, sets)))
+        for exact, possible in zip(set_join.similar(sets, 80), set_join.maybe_similar(profiles, sizes, 80)):
+            assert possible[exact].all()
+    unrelated = [rng.integers(0, 2**63, 400, dtype=np.uint64) for _ in range(2)]
+    first = next(set_join.maybe_similar(list(map(set_join.profile, unrelated)), np.array([400, 400]), 80))
+    assert first.tolist() == [True, False]
