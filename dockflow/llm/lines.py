@@ -1,29 +1,40 @@
-"""Removing lines that an earlier line repeats, exactly or with one word changed.
+"""Removing lines that an earlier line repeats, exactly or with a few words changed.
 
-Every line is known by the hashes of its variants: the whole line and the line without each one
-of its words. Two lines are one word apart when they are equal without the word at the same
-place, or when one is equal to the other without a word.
+One word in ten may be changed, added or missing. So few changes leave a run of several words as
+it was, wherever it has moved to. Of every such run the grams with the smallest hashes are taken as
+keys, so two lines that resemble each other always share a key.
 
-Variants are only made for lines that can have a partner: one changed word leaves the first or
-the last half of a line as it was, so a line that shares neither with another has none.
+Lines that share a key are candidates. Profiles, counts of words in each of some cells, rule out most
+of the others; the lines that remain are compared by their edit distance in words.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.blocks import link_groups
+from dockflow.llm.components import connected_components
 from dockflow.llm.store import Workspace, stored
 from dockflow.llm.words import SPACED, mix, slices, split_words
 from dockflow.tables import read_table
 
-# Shorter lines are too common to count as repeated, or as repeated with a changed word.
+# Shorter lines are too common to count as repeated.
 MIN_WORDS = 4
-MIN_CHANGED_WORDS = 10
+# Of so many words in the shorter of two lines, one may differ; lines with fewer must be equal.
+WORDS_PER_CHANGE = 10
+# Lines are looked up among those of similar length: bounds of the shorter line's length.
+LENGTHS = [WORDS_PER_CHANGE * n for n in (1, 2, 3, 4, 6, 9, *(int(13 * 1.5**i) for i in range(44)))]
+# Cells of a profile, and profiles and words that one comparing task holds.
+CELLS = 64
+BLOCK_LINES = 10_000
+BLOCK_WORDS = 2_000_000
 # Documents looked up by a broadcast of their ids and lines; beyond it they are joined by shuffle.
 MAX_BROADCAST_LINES = 2_000_000
 
@@ -43,7 +54,7 @@ class LineHashes:
 
     def __init__(self, lines: list[str]):
         words = split_words(pa.array(lines, pa.string()), SPACED)
-        self.first, self.size = words.first[:-1], words.counts()
+        self.first, self.size, self.words = words.first[:-1], words.counts(), words.hashes
         self._powers, self._inverses = _powers(len(words.hashes))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * self._powers[:-1])])
 
@@ -53,22 +64,93 @@ class LineHashes:
     def whole(self) -> np.ndarray:
         return mix(self._span(self.first, self.first + self.size) + self.size.astype(np.uint64))
 
-    def halves(self) -> np.ndarray:
-        """Four hashes per line: first and last half, also as halves of a line one word shorter."""
-        found = []
-        for half in (self.size // 2, np.maximum(self.size - 1, 0) // 2):
-            end = self.first + self.size
-            for side, (low, high) in enumerate([(self.first, self.first + half), (end - half, end)]):
-                found.append(mix(self._span(low, high) + (2 * half + side).astype(np.uint64)))
-        return np.stack(found, axis=1)
-
-    def without_one(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every word: its line, its place there and the hash of the line without it."""
-        line = np.repeat(np.arange(len(self.size)), self.size)
-        at = np.arange(len(line))
-        low, high = self.first[line], (self.first + self.size)[line]
-        before, after = self._span(low, at), self._span(at + 1, high)
-        return line, at - low, mix(before + after * self._powers[at - low] + (self.size[line] - 1).astype(np.uint64))
+    def profiles(self) -> np.ndarray:
+        """How many words of each line fall into each cell."""
+        cell = np.repeat(np.arange(len(self.size)), self.size) * CELLS + (self.words % np.uint64(CELLS)).astype(np.int64)
+        counts = np.bincount(cell, minlength=len(self.size) * CELLS)
+        return np.minimum(counts, 255).astype(np.uint8).reshape(-1, CELLS)
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of which similar lines share one: (number of the line, key)."""
+        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for low, high in pairwise(LENGTHS):
+            if not (self.size >= low).any():
+                break
+            own = np.flatnonzero((self.size >= low) & (self.size <= high - 1 + (high - 1) // WORDS_PER_CHANGE))
+            changes = low // WORDS_PER_CHANGE
+            run = -(-(low - changes) // (changes + 1))  # words in a row that the changes leave at least
+            width = max(4, run // 2 + 1)
+            many = self.size[own] - run + 1
+            line = np.repeat(own, many)
+            at = np.arange(len(line)) + np.repeat(self.first[own] - np.cumsum(many) + many, many)
+            grams = np.arange(len(self.words) - width + 1)
+            grams = mix(self._span(grams, grams + width) + np.uint64(low))
+            key = grams[at]
+            for i in range(1, run - width + 1):
+                np.minimum(key, grams[at + i], out=key)
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+            owners.append(line[new])
+            keys.append(key[new])
+        return np.concatenate(owners), np.concatenate(keys)
+
+
+def within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether at most ``most`` changed, added or missing words turn ``a`` into ``b``."""
+    goal = len(b) - len(a)
+    if abs(goal) > most:
+        return False
+    if goal == 0 and np.count_nonzero(a != b) <= most:
+        return True
+    ends: dict[int, list[int]] = {}
+
+    def advance(shift: int, at: int) -> int:
+        """Where the words of ``a`` from ``at`` on stop being equal to those ``shift`` further in ``b``."""
+        low, high = max(0, -shift), min(len(a), len(b) - shift)
+        if shift not in ends:
+            ends[shift] = [*(np.flatnonzero(a[low:high] != b[low + shift : high + shift]) + low).tolist(), high]
+        return ends[shift][bisect_left(ends[shift], min(max(at, low), high))]
+
+    reached = {0: advance(0, 0)}
+    for changes in range(1, most + 1):
+        if reached.get(goal) == len(a):
+            return True
+        spare = most - changes
+        shifts = range(max(-changes, goal - spare, -len(a)), min(changes, goal + spare, len(b)) + 1)
+        reached = {
+            d: advance(d, max(reached.get(d, -1) + 1, reached.get(d - 1, -1), reached.get(d + 1, -1) + 1)) for d in shifts
+        }
+    return reached.get(goal) == len(a)
+
+
+def _apart(profiles: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each line: the least difference to every line, the changes allowed, and which can be similar."""
+    profiles = profiles.astype(np.int16)
+    for own, own_size in zip(profiles, size):
+        most = np.minimum(size, own_size) // WORDS_PER_CHANGE
+        apart = np.abs(profiles - own).sum(1)
+        yield apart, most, (apart <= 2 * most) & (np.abs(size - own_size) <= most)
+
+
+def _maybe_similar(rows: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS)
+    return (near for _, _, near in _apart(profiles, rows["n_words"]))
+
+
+def _repeats(rows: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """For each line, one earlier line that it is similar to, if there is any."""
+    words, doc_id, line = rows["words"], rows["doc_id"], rows["line"]
+    size = np.array([len(w) for w in words])
+    profiles = np.stack([np.minimum(np.bincount(w.view(np.uint64) % np.uint64(CELLS), minlength=CELLS), 255) for w in words])
+    for i, (apart, most, near) in enumerate(_apart(profiles, size)):
+        near &= (doc_id < doc_id[i]) | ((doc_id == doc_id[i]) & (line < line[i]))
+        others = np.flatnonzero(near)
+        found = np.zeros(len(words), bool)
+        for j in others[np.argsort(apart[others], kind="stable")]:
+            if within(words[i], words[j], most[j]):
+                found[j] = True
+                break
+        yield found
 
 
 def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
@@ -77,39 +159,56 @@ def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
     Earlier means a smaller doc_id, then a smaller line number. What the earlier line's own fate
     is doesn't matter.
     """
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, LineHashes]]:
         for batch in slices(batches):
             lines = [text.split("\n") for text in batch["text"].to_pylist()]
             numbers = np.concatenate([np.arange(len(x)) for x in lines])
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in lines])
-            hashes = LineHashes([line for own in lines for line in own])
+            yield ids, numbers, LineHashes([line for own in lines for line in own])
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, numbers, hashes in hashed(batches):
             kept = hashes.size >= MIN_WORDS
-            halves = hashes.halves()[kept].view(np.int64)
             yield pa.record_batch({
-                "doc_id": pa.array(ids[kept]), "line": pa.array(numbers[kept]), "n_words": pa.array(hashes.size[kept]),
-                "whole": pa.array(hashes.whole()[kept].view(np.int64)), "halves": pa.array(list(halves), pa.list_(pa.int64())),
+                "doc_id": pa.array(ids[kept]), "line": pa.array(numbers[kept]), "whole": pa.array(hashes.whole()[kept].view(np.int64)),
             })
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, hashes in hashed(batches):
+            whole, (line, key) = hashes.whole(), hashes.keys()
+            first = np.zeros(len(whole), bool)
+            first[np.unique(whole, return_index=True)[1]] = True
+            line, key = line[first[line]], key[first[line]]
+            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "id": pa.array(whole[line].view(np.int64))})
+
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    lines = work.keep(
-        texts.mapInArrow(summarise, "doc_id long, line long, n_words long, whole long, halves array<long>"), "lines"
+    lines = work.keep(texts.mapInArrow(summarise, "doc_id long, line long, whole long"), "lines")
+    firsts = work.keep(
+        lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("place")).selectExpr("whole AS id", "place"), "firsts"
     )
-    firsts = work.keep(lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("place")), "firsts")
-    halves = lines.filter(f"n_words >= {MIN_CHANGED_WORDS}").selectExpr("whole", "explode(array_distinct(halves)) AS half").distinct()
-    shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).filter("a < b").select("half")
-    suspects = halves.join(shared, "half").select("whole").distinct().join(firsts, "whole").select("place.*")
-    variants = work.keep(_variants(texts, suspects), "variants")
-
-    places = variants.filter("dropped >= 0").groupBy("variant", "dropped").agg(F.min("place").alias("same_place"))
-    shorter = variants.filter("dropped < 0").groupBy("variant").agg(F.min("place").alias("shorter"))
-    longer = variants.filter("dropped >= 0").groupBy("variant").agg(F.min("place").alias("longer"))
-    changed = (
-        variants.join(places, ["variant", "dropped"], "left").join(shorter, "variant", "left").join(longer, "variant", "left")
-        .filter("same_place < place OR (dropped >= 0 AND shorter < place) OR (dropped < 0 AND longer < place)")
-        .select("whole").distinct().withColumn("changed", F.lit(True))
+    # The filter that the join below needs is stated here, so that both uses share one shuffle.
+    keys = texts.mapInArrow(index, "key long, id long").filter("key IS NOT NULL").repartition("key").distinct()
+    # Keys shared by the same lines are one; most similar lines share many.
+    shared = (
+        keys.groupBy("key")
+        .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("mark"))
+        .filter("a < b").groupBy("a", "b", "n", "mark").agg(F.min("key").alias("key"))
     )
+    candidates = work.keep(keys.join(shared.select("key"), "key").selectExpr("key AS grp", "id"), "candidates")
+    places = candidates.select("id").distinct().join(firsts, "id").select("place.*")
+    profiles = work.keep(_chosen(texts, places, "profile binary"), "profiles")
+    close = link_groups(
+        candidates.join(profiles.dropDuplicates(["id"]), "id").selectExpr("*", "1L AS copies", "1L AS weight"), _maybe_similar, BLOCK_LINES
+    )
+    groups = work.keep(
+        connected_components(close.selectExpr("root AS a", "id AS b"), work, "groups").selectExpr("component AS grp", "node AS id"), "members"
+    )
+    groups = groups.join(firsts, "id").select("grp", "id", "place.*")
+    words = _chosen(texts, groups.select("doc_id", "line"), "words array<long>").dropDuplicates(["id"])
+    members = groups.join(words, "id").selectExpr("*", "1L AS copies", "n_words AS weight")
+    changed = link_groups(members, _repeats, BLOCK_WORDS).selectExpr("id AS whole", "true AS changed").distinct()
     return (
-        lines.select("doc_id", "line", "whole").join(firsts, "whole").join(changed, "whole", "left")
+        lines.join(firsts.withColumnRenamed("id", "whole"), "whole").join(changed, "whole", "left")
         .filter("changed OR place <> struct(doc_id, line)").select("doc_id", "line")
     )
 
@@ -120,39 +219,34 @@ def _by_document(places: DataFrame) -> DataFrame:
     return F.broadcast(lists) if places.count() <= MAX_BROADCAST_LINES else lists
 
 
-def _variants(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _chosen(texts: DataFrame, places: DataFrame, column: str) -> DataFrame:
+    """The lines at ``places``: ``id, n_words`` and their ``profile`` or ``words``."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, numbers, lines = [], [], []
-            for doc_id, text, chosen in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "lines"))):
+            lines = []
+            for text, chosen in zip(batch["text"].to_pylist(), batch["lines"].to_pylist()):
                 own = text.split("\n")
-                chosen = [i for i in chosen if i < len(own)]
-                ids += [doc_id] * len(chosen)
-                numbers += chosen
-                lines += [own[i] for i in chosen]
-            hashes, ids, numbers = LineHashes(lines), np.array(ids, np.int64), np.array(numbers, np.int64)
-            line, dropped, variant = hashes.without_one()
-            line = np.concatenate([np.arange(len(lines)), line])
-            whole = hashes.whole()
-            yield pa.record_batch({
-                "doc_id": pa.array(ids[line]), "line": pa.array(numbers[line]), "whole": pa.array(whole[line].view(np.int64)),
-                "dropped": pa.array(np.concatenate([np.full(len(lines), -1), dropped])),
-                "variant": pa.array(np.concatenate([whole, variant]).view(np.int64)),
-            })
+                lines += [own[i] for i in chosen if i < len(own)]
+            hashes = LineHashes(lines)
+            if column.startswith("profile"):
+                values = pa.array([p.tobytes() for p in hashes.profiles()], pa.binary())
+            else:
+                first = pa.array(np.append(hashes.first, len(hashes.words)), pa.int32())
+                values = pa.ListArray.from_arrays(first, pa.array(hashes.words.view(np.int64)))
+            whole = pa.array(hashes.whole().view(np.int64))
+            yield pa.record_batch({"id": whole, "n_words": pa.array(hashes.size), column.split()[0]: values})
 
-    rows = texts.join(_by_document(suspects), "doc_id").select("doc_id", "text", "lines")
-    return rows.mapInArrow(expand, "doc_id long, line long, whole long, dropped long, variant long").selectExpr(
-        "struct(doc_id, line) AS place", "whole", "dropped", "variant"
-    )
+    rows = texts.join(_by_document(places), "doc_id").select("text", "lines")
+    return rows.mapInArrow(expand, f"id long, n_words long, {column}")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``docs`` with repeated lines taken out of ``text``, and ``n_lines_removed``.
 
     Takes ``doc_id long, text string`` and keeps all other columns. Of lines that are equal or
-    differ in one word (changed, added or missing; words are split at white space and A-Z equals
-    a-z) the earliest stays. Lines under ``MIN_WORDS`` words always stay, and so do lines under
-    ``MIN_CHANGED_WORDS`` that only resemble an earlier one. Null texts stay null, and texts in rows
+    differ in at most one of ``WORDS_PER_CHANGE`` words of the shorter (changed, added or missing;
+    words are split at white space and A-Z equals a-z) the earliest stays. Lines under
+    ``MIN_WORDS`` words always stay. Null texts stay null, and texts in rows
     without a doc_id stay as they are. Rows with equal doc_id count as one document.
     """
     docs = docs.drop("n_lines_removed")

@@ -1,14 +1,25 @@
 import random
 
-from dockflow.llm.lines import MIN_CHANGED_WORDS, MIN_WORDS, drop_repeated_lines
+import numpy as np
 
+from dockflow.llm.lines import MIN_WORDS, WORDS_PER_CHANGE, drop_repeated_lines, within
 
-def one_apart(a, b):
-    """Whether two different word lists differ by one changed, added or missing word."""
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    short, long = sorted((a, b), key=len)
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+def distance(a, b):
+    """Changed, added or missing words between two word lists, from the full table of prefixes."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def similar(a, b):
+    most = min(len(a), len(b)) // WORDS_PER_CHANGE
+    if max(len(a), len(b)) > 10_000:  # in these tests such lines are one word over and over
+        return abs(len(a) - len(b)) <= most
+    return abs(len(a) - len(b)) <= most and distance(a, b) <= most
 
 
 def expected(docs):
@@ -18,7 +29,7 @@ def expected(docs):
         for line in (text or "").split("\n"):
             words = line.lower().split()
             repeated = len(words) >= MIN_WORDS and any(
-                words == old or (min(len(words), len(old)) >= MIN_CHANGED_WORDS and one_apart(words, old)) for old in earlier
+                words == old or similar(words, old) for old in earlier
             )
             earlier.append(words)
             if not repeated:
@@ -30,11 +41,11 @@ def expected(docs):
 def test_same_lines_as_comparing_all_pairs(spark):
     rng = random.Random(8)
     words = lambda n: [rng.choice(["a", "b", "c", "dd"]) for _ in range(n)]
-    pool = [words(n) for n in (1, 3, 4, 5, 9, 10, 10, 11, 12, 13, 20, 40)]
+    pool = [words(n) for n in (1, 3, 4, 5, 9, 10, 10, 11, 12, 13, 20, 21, 33, 40, 95)]
 
     def line():
         own = list(rng.choice(pool))
-        for _ in range(rng.choice([0, 0, 1, 1, 2])):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, len(own) // 10, len(own) // 8])):
             at = rng.randrange(len(own) + 1)
             own[at : at + rng.randrange(2)] = words(rng.randrange(2))
         return rng.choice([" ", "  "]).join(own).upper() if rng.random() < 0.3 else " ".join(own)
@@ -53,3 +64,20 @@ def test_no_rows_and_rows_without_an_id(spark):
     assert drop_repeated_lines(none).collect() == []
     found = drop_repeated_lines(spark.createDataFrame([(None, "a b c d"), (None, "a b c d")], none.schema)).collect()
     assert [r.text for r in found] == ["a b c d"] * 2
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    other = ["new", *words[:20], "x", *words[21:40], *words[41:]]
+    far = [w + "x" * (i % 8 == 0) for i, w in enumerate(words)]
+    docs = [(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(far))]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_lines_removed for r in found} == {1: 0, 2: 1, 3: 0}
+
+
+def test_edit_distance_bound():
+    rng = random.Random(4)
+    for _ in range(3000):
+        a, b = (np.array([rng.randrange(3) for _ in range(rng.randrange(12))], np.int64) for _ in range(2))
+        most = rng.randrange(8)
+        assert within(a, b, most) == (distance(a.tolist(), b.tolist()) <= most)
