@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.benchmark_search import find_benchmark_items
-from dockflow.llm.lines import MIN_WORDS, drop_repeated_lines
+from dockflow.llm.lines import drop_repeated_lines
 from dockflow.llm.pieces import decode_ids, encode_texts, model_path
 from dockflow.llm.set_join import shingle_components
 from dockflow.llm.store import stored
@@ -31,10 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier line repeats, and documents left with nothing but short lines."""
-    line = "size(filter(split(line, '[ \\\\t\\\\x0B\\\\f\\\\r]+'), w -> w <> ''))"
-    rest = f"exists(split(text, '\\n'), line -> {line} >= {MIN_WORDS})"
-    cleaned = drop_repeated_lines(docs).filter(f"n_lines_removed = 0 OR {rest}")
+    """Drop lines that an earlier line repeats, and documents left without text by it."""
+    cleaned = drop_repeated_lines(docs).filter(r"n_lines_removed = 0 OR text RLIKE '(?U)\\S'")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

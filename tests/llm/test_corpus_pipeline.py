@@ -22,3 +22,11 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     gone = {*range(100, 140), 202, 301, 400}
     assert found.keys() == docs.keys() - gone
     assert found[201] == docs[201].split("\n")[1] and found[200] == docs[200] and found[500] == ""
+
+
+def test_short_lines_of_their_own_keep_a_document(spark):
+    header = "all rights reserved by the authors"
+    docs = {1: header, 2: header + "\nown words", 3: header + "\n\u4eca\u65e5\u306f\u6674\u308c", 4: header + "\n \n\u3000", 5: "\n"}
+    rows = [(i, t, len(t)) for i, t in docs.items()]
+    found = corpus_pipeline.drop_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    assert {r.doc_id: r.text for r in found} == {1: header, 2: "own words", 3: docs[3].split("\n")[1], 5: "\n"}
