@@ -10,12 +10,14 @@ of the others; the lines that remain are compared by their edit distance in word
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,6 @@ from dockflow.llm.store import Workspace, stored
 from dockflow.llm.words import SPACED, mix, slices, split_words
 from dockflow.tables import read_table
 
-# Shorter lines are too common to count as repeated.
-MIN_WORDS = 4
 # Of so many words in the shorter of two lines, one may differ; lines with fewer must be equal.
 WORDS_PER_CHANGE = 10
 # Lines are looked up among those of similar length: bounds of the shorter line's length.
@@ -38,6 +38,10 @@ BLOCK_WORDS = 2_000_000
 # Documents looked up by a broadcast of their ids and lines; beyond it they are joined by shuffle.
 MAX_BROADCAST_LINES = 2_000_000
 
+# Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
 _BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -50,9 +54,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LineHashes:
-    """Hashes of stretches of words in lines, from one running sum over all words."""
+    """Hashes of stretches of words in lines, from one running sum over all words.
+
+    In scripts without spaces every character counts as a word.
+    """
 
     def __init__(self, lines: list[str]):
+        lines = [line if line.isascii() else _UNSPACED.sub(r" \g<0> ", line) for line in lines]
         words = split_words(pa.array(lines, pa.string()), SPACED)
         self.first, self.size, self.words = words.first[:-1], words.counts(), words.hashes
         self._powers, self._inverses = _powers(len(words.hashes))
@@ -159,22 +167,22 @@ def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
     Earlier means a smaller doc_id, then a smaller line number. What the earlier line's own fate
     is doesn't matter.
     """
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, LineHashes]]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
         for batch in slices(batches):
             lines = [text.split("\n") for text in batch["text"].to_pylist()]
             numbers = np.concatenate([np.arange(len(x)) for x in lines])
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in lines])
-            yield ids, numbers, LineHashes([line for own in lines for line in own])
+            yield ids, numbers, [line for own in lines for line in own]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, numbers, hashes in hashed(batches):
-            kept = hashes.size >= MIN_WORDS
-            yield pa.record_batch({
-                "doc_id": pa.array(ids[kept]), "line": pa.array(numbers[kept]), "whole": pa.array(hashes.whole()[kept].view(np.int64)),
-            })
+        for ids, numbers, lines in split(batches):
+            kept = pc.binary_length(pc.utf8_trim_whitespace(pa.array(lines, pa.string()))).to_numpy() > 0
+            whole = LineHashes(lines).whole()[kept].view(np.int64)
+            yield pa.record_batch({"doc_id": pa.array(ids[kept]), "line": pa.array(numbers[kept]), "whole": pa.array(whole)})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, hashes in hashed(batches):
+        for _, _, lines in split(batches):
+            hashes = LineHashes(lines)
             whole, (line, key) = hashes.whole(), hashes.keys()
             first = np.zeros(len(whole), bool)
             first[np.unique(whole, return_index=True)[1]] = True
@@ -245,8 +253,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id long, text string`` and keeps all other columns. Of lines that are equal or
     differ in at most one of ``WORDS_PER_CHANGE`` words of the shorter (changed, added or missing;
-    words are split at white space and A-Z equals a-z) the earliest stays. Lines under
-    ``MIN_WORDS`` words always stay. Null texts stay null, and texts in rows
+    words are split at white space, or are single characters in scripts without spaces, and A-Z
+    equals a-z) the earliest stays. Blank lines always stay. Null texts stay null, and texts in rows
     without a doc_id stay as they are. Rows with equal doc_id count as one document.
     """
     docs = docs.drop("n_lines_removed")

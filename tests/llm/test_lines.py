@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from dockflow.llm.lines import MIN_WORDS, WORDS_PER_CHANGE, drop_repeated_lines, within
+from dockflow.llm.lines import WORDS_PER_CHANGE, drop_repeated_lines, within
 
 
 def distance(a, b):
@@ -28,7 +28,7 @@ def expected(docs):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            repeated = len(words) >= MIN_WORDS and any(
+            repeated = bool(words) and any(
                 words == old or similar(words, old) for old in earlier
             )
             earlier.append(words)
@@ -81,3 +81,11 @@ def test_edit_distance_bound():
         a, b = (np.array([rng.randrange(3) for _ in range(rng.randrange(12))], np.int64) for _ in range(2))
         most = rng.randrange(8)
         assert within(a, b, most) == (distance(a.tolist(), b.tolist()) <= most)
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u6563\u6b65"
+    thai = "\u0e2a\u0e27\u0e31\u0e2a\u0e14\u0e35"
+    docs = [(1, f"Menu\n\n{chinese}\n{thai}\n\u3000"), (2, f"menu\n\n{chinese[:5]}\u574f{chinese[6:]}\n{thai}\n\u3000\n{chinese[:6]}")]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: docs[0][1], 2: f"\n\u3000\n{chinese[:6]}"}
