@@ -16,7 +16,7 @@ from dockflow import tables
 from dockflow.functions import calendar, labels
 from dockflow.operators import approx, filters, graph, models, network, quality, stations, usage
 from dockflow.plans import report
-from dockflow.schema import DEFAULT_DISTRICT, TRIP_COLUMNS
+from dockflow.schema import DEFAULT_DISTRICT, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.session import new_work_dir
 from dockflow.sources import files, ingest, parse
 
