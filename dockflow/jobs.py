@@ -48,6 +48,13 @@ def scan_trip_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     return files.scan_trip_year(tables.trip_files(spark, data_dir), year)
 
 
+def union_trips(spark: SparkSession, data_dir: str, years: Iterable[int] = (2017, 2018, 2019)) -> DataFrame:
+    """Raw records of the monthly files of the given years by name, one batch per year, in one table."""
+    listing, raw = tables.trip_files(spark, data_dir), tables.raw_trips(spark, data_dir)
+    names = {year: [r.file_name for r in files.scan_trip_year(listing, year).collect()] for year in sorted(set(years))}
+    return files.union_trips([files.scan_trip_files(raw, of_year) for of_year in names.values()], spark)
+
+
 def ingest_trip_files(spark: SparkSession, data_dir: str, on_error: str = "drop", output_path: str | None = None) -> DataFrame:
     """Store all raw records in one load under ``output_path`` (or a new folder) and return the trips."""
     store = ingest.TripStore(spark, output_path or new_work_dir(spark, "ingest"))
@@ -290,7 +297,8 @@ def multi_year_report(spark: SparkSession, data_dir: str, district=DEFAULT_DISTR
     out = report.multi_year_report(_trips(spark, data_dir), district, season, years, month_range)
     path = output_path or new_work_dir(spark, "report")
     report.write_report(out, path)
-    return spark.read.parquet(path).select(*report.REPORT_COLUMNS)
+    # A report without rows leaves no file to take the columns from.
+    return spark.read.schema(out.schema).parquet(path).select(*report.REPORT_COLUMNS)
 
 
 def write_report_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

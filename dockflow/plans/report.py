@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import weekday_sql
-from dockflow.operators.common import fill_domain
+from dockflow.operators.common import fill_domain, years_table
 from dockflow.operators.filters import check_season, scope_condition
 from dockflow.operators.usage import WEEKDAY_NAMES, month_counts_filled
 from dockflow.schema import AGE_LABELS, AGE_RANGES, DEFAULT_DISTRICT, USER_TYPE_LABELS, USER_TYPES, WEEKDAYS
@@ -115,7 +115,7 @@ def _count_and_mean_rows(base: DataFrame, years: Iterable[int] | None) -> DataFr
     """Counts and mean minutes by age range and user type: two rows per observed code."""
     rows = base.filter("kind IN ('age_range', 'user_type')")
     if years is not None:
-        rows = rows.filter(f"year IN ({', '.join(str(int(y)) for y in years)})")
+        rows = rows.join(years_table(base.sparkSession, years), "year", "left_semi")
     metric = "CASE kind WHEN 'age_range' THEN '{a}' ELSE '{b}' END"
     pair = (
         f"array(named_struct('metric', {metric.format(a='trips_by_age', b='trips_by_user_type')}, "
@@ -158,9 +158,11 @@ def multi_year_report(
 ) -> DataFrame:
     """The usage report for every year (or the given ones), monthly counts always included.
 
-    Columns ``year, metric, code, station, trips, mean_minutes``; one scan of ``trips``.
+    Columns ``year, metric, code, station, trips, mean_minutes``; one scan of ``trips``. A given
+    year without scoped trips has its zero-filled rows only; an empty ``years`` gives no rows.
     """
     check_season(season)
+    years = None if years is None else sorted({int(year) for year in years})
     base = materialize(base_aggregate(trips, district, season))
     return sections_from_base(base, years, month_range)
 

@@ -156,3 +156,7 @@ SELECT file_name, CAST(substr(file_name, 5, 2) AS INTEGER) AS month FROM trip_fi
 WHERE NOT is_directory AND regexp_full_match(file_name, '[0-9]{4}(0[1-9]|1[0-2])_.*[.]json')
   AND substr(file_name, 1, 4) = '2018'
 """
+UNION_TRIPS_SQL = """
+SELECT * FROM trip_records WHERE source_file IN (
+  SELECT file_name FROM trip_files WHERE NOT is_directory AND regexp_full_match(file_name, '201[789](0[1-9]|1[0-2])_.*[.]json'))
+"""

@@ -15,6 +15,7 @@ PAIRS = {
     "scan_trip_files": (jobs.scan_trip_files, files.SCAN_TRIP_FILES_SQL),
     "scan_trip_directory": (jobs.scan_trip_directory, files.SCAN_TRIP_DIRECTORY_SQL),
     "scan_trip_year": (jobs.scan_trip_year, files.SCAN_TRIP_YEAR_SQL),
+    "union_trips": (jobs.union_trips, files.UNION_TRIPS_SQL),
     "ingest_trip_files": (jobs.ingest_trip_files, parse.INGEST_TRIP_FILES_SQL),
     "quarantine_invalid_trips": (jobs.quarantine_invalid_trips, parse.QUARANTINE_INVALID_TRIPS_SQL),
     "with_calendar": (jobs.with_calendar, columns_sql.WITH_CALENDAR_SQL),

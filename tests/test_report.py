@@ -120,3 +120,16 @@ def test_text_is_replaced_on_a_rerun(spark, data_root, scratch_dir):
         lines = jobs.write_report_lines(spark, f"{data_root}/sf0.001", f"{scratch_dir}/text")
     written = spark.read.text(f"{scratch_dir}/text")
     assert written.filter("value NOT LIKE '== %'").count() == lines.count()
+
+
+def test_a_scope_without_trips_gives_an_empty_stored_report(spark, data_root):
+    out = jobs.multi_year_report(spark, f"{data_root}/sf0.01", district=[])
+    assert out.columns == report.REPORT_COLUMNS
+    assert out.collect() == []
+
+
+def test_years_may_be_empty_or_any_iterable(trips):
+    assert report.multi_year_report(trips, years=[]).collect() == []
+    listed = report.multi_year_report(trips, years=[2018, 2019]).collect()
+    generated = report.multi_year_report(trips, years=(year for year in (2018, 2019, 2018))).collect()
+    assert sorted(map(str, generated)) == sorted(map(str, listed))
