@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import approx, filters, graph, models, network, quality, stations, usage
-from dockflow.plans import report
+from dockflow.operators import approx, filters, fleet, graph, models, network, quality, stations, usage
+from dockflow.plans import open_data, report, versions
 from dockflow.schema import DEFAULT_DISTRICT, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.session import new_work_dir
-from dockflow.sources import files, ingest, parse
+from dockflow.sources import files, ingest, parse, warehouse
 
 DEFAULT_YEAR = 2018
 
@@ -75,6 +75,13 @@ def load_new_month(spark: SparkSession, data_dir: str, output_path: str | None =
     return store.trips().select(*STORED_COLUMNS)
 
 
+def build_trip_warehouse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rebuild the warehouse under ``output_path`` (or a new folder) from all raw records and return its trips."""
+    store = warehouse.TripWarehouse(spark, output_path or new_work_dir(spark, "warehouse"))
+    store.build(tables.raw_trips(spark, data_dir), tables.stations(spark, data_dir))
+    return store.trips()
+
+
 # Trip columns and filters ---------------------------------------------------------------
 
 def with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,6 +320,39 @@ def write_report_lines(spark: SparkSession, data_dir: str, output_path: str | No
     return lines
 
 
+def publish_report_versions(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                            deliveries: Iterable[str] | None = None) -> DataFrame:
+    """Publish the report as it stood after each delivery under ``output_path`` (or a new folder)."""
+    return versions.publish_report_versions(_trips(spark, data_dir), output_path or new_work_dir(spark, "report-versions"), deliveries)
+
+
+def report_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``versions.report_without_repeats`` over the tables of ``data_dir``."""
+    return versions.report_without_repeats(_trips(spark, data_dir))
+
+
+def publish_open_trip_data(spark: SparkSession, data_dir: str, k: int = 5, output_path: str | None = None) -> DataFrame:
+    """Write the public release and the withheld counts under ``output_path`` (or a new folder); return the release."""
+    return open_data.publish_open_trip_data(_trips(spark, data_dir), output_path or new_work_dir(spark, "open-data"), k)[0]
+
+
+# Fleet -----------------------------------------------------------------------------------------
+
+def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``fleet.station_opening_stock`` over the tables of ``data_dir``."""
+    return fleet.station_opening_stock(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def allocate_new_docks(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Run ``fleet.allocate_new_docks`` over the tables of ``data_dir``."""
+    return fleet.allocate_new_docks(station_opening_stock(spark, data_dir), tables.stations(spark, data_dir), n)
+
+
+def plan_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``fleet.plan_rebalancing`` over the tables of ``data_dir``."""
+    return fleet.plan_rebalancing(_trips(spark, data_dir), tables.stations(spark, data_dir))
+
+
 # Network and catalogue ----------------------------------------------------------------------
 
 def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,8 +478,9 @@ def heavy_hitter_routes(spark: SparkSession, data_dir: str, share: float = 0.001
 
 
 def approx_station_rank_by_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``approx.approx_station_rank_by_departures`` over the tables of ``data_dir``."""
-    return approx.approx_station_rank_by_departures(_trips(spark, data_dir))
+    """Sketch the departures of all files and rank the stations by the merged sketches."""
+    sketches = approx.store_station_sketches(approx.station_sketches(_trips(spark, data_dir)), new_work_dir(spark, "station-sketches"))
+    return approx.approx_station_rank_by_departures(sketches)
 
 
 def sample_trips_by_month(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:

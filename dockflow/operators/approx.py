@@ -2,7 +2,7 @@
 mergeable monthly rankings and stratified samples.
 
 Each uses a mergeable summary that Spark combines before the shuffle - a HyperLogLog++
-sketch, a quantile summary, per-month counts - so a hot station or route costs no more than
+sketch, a quantile summary, a sketch of frequent stations - so a hot station or route costs no more than
 a quiet one.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql.window import Window
 from dockflow.schema import TRIP_COLUMNS
 from dockflow.session import materialize
 
+# Stations whose departures a sketch counts; it takes some 200 kB at most.
+TRACKED_STATIONS = 10_000
+
 
 def approx_distinct_riders_by_station_month(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct rider-day codes and exact trips per year, month and origin.
@@ -63,22 +66,38 @@ def heavy_hitter_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     return routes.filter(F.col("trips") >= F.lit(share) * total)
 
 
-def approx_station_rank_by_departures(trips: DataFrame) -> DataFrame:
-    """Station departure ranks per year, merged from per-month partial counts.
+def station_sketches(trips: DataFrame, tracked: int = TRACKED_STATIONS) -> DataFrame:
+    """One sketch of departure counts per ``source_file, year, month``, for :func:`approx_station_rank_by_departures`.
 
-    Monthly departure counts per station are the mergeable summaries: they can be computed
-    month by month as files arrive and summed without revisiting trips. Rank is dense by
-    departures descending, ties sharing a rank; ``months`` says how many monthly summaries
-    contributed.
+    A sketch keeps the ``tracked`` busiest stations, whatever the number of trips.
     """
-    monthly = trips.groupBy(
-        F.year("trip_date").alias("year"), F.month("trip_date").alias("month"), F.col("start_station").alias("station")
-    ).agg(F.count(F.lit(1)).alias("departures"))
-    yearly = monthly.groupBy("year", "station").agg(
-        F.sum("departures").cast("bigint").alias("departures"), F.count(F.lit(1)).cast("int").alias("months")
+    return trips.groupBy("source_file", F.year("trip_date").alias("year"), F.month("trip_date").alias("month")).agg(
+        F.expr(f"approx_top_k_accumulate(start_station, {int(tracked)}) AS sketch")
+    )
+
+
+def store_station_sketches(sketches: DataFrame, path: str) -> DataFrame:
+    """Add the sketches of new files to those under ``path`` and return all of them.
+
+    A file that is stored again replaces its earlier sketches. No trips of other files are read.
+    """
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+    return sketches.sparkSession.read.schema(sketches.schema).parquet(path).select(*sketches.columns)
+
+
+def approx_station_rank_by_departures(sketches: DataFrame, tracked: int = TRACKED_STATIONS) -> DataFrame:
+    """Station departure ranks per year, from merged :func:`station_sketches` alone.
+
+    Counts are exact while a year has at most about ``tracked`` stations. Beyond that the rarest
+    stations may be missing, and a count may be too high by a small share of the year's trips. Rank is
+    dense by departures descending, ties sharing a rank; ``months`` says how many months were merged.
+    """
+    yearly = sketches.groupBy("year").agg(
+        F.expr(f"approx_top_k_combine(sketch, {int(tracked)}) AS sketch"), F.count_distinct("month").cast("int").alias("months")
     )
+    counts = yearly.selectExpr("year", "months", f"inline(approx_top_k_estimate(sketch, {int(tracked)})) AS (station, departures)")
     w = Window.partitionBy("year").orderBy(F.desc("departures"))
-    return yearly.select("year", "station", "departures", "months", F.dense_rank().over(w).cast("int").alias("rank"))
+    return counts.select("year", "station", "departures", "months", F.dense_rank().over(w).cast("int").alias("rank"))
 
 
 def sample_trips_by_month(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -104,7 +123,8 @@ SELECT * FROM r WHERE trips >= 0.001 * (SELECT sum(trips) FROM r)
     ranks = f"""
 WITH m AS (SELECT year, month, start_station AS station, count(*) AS departures FROM ({CALENDAR_TRIPS_SQL}) c
            GROUP BY year, month, start_station),
-y AS (SELECT year, station, CAST(sum(departures) AS BIGINT) AS departures, CAST(count(*) AS INTEGER) AS months
+y AS (SELECT year, station, CAST(sum(departures) AS BIGINT) AS departures,
+             (SELECT CAST(count(DISTINCT month) AS INTEGER) FROM m o WHERE o.year = m.year) AS months
       FROM m GROUP BY year, station)
 SELECT year, station, departures, months,
        CAST(dense_rank() OVER (PARTITION BY year ORDER BY departures DESC) AS INTEGER) AS rank FROM y

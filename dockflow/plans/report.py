@@ -11,7 +11,7 @@ each section's filter below the shared aggregate and scan the input once per sec
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +57,14 @@ def base_aggregate(
     district: Iterable[int] | None = DEFAULT_DISTRICT,
     season: str | None = None,
     with_coverage: bool = False,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
     """Trips and total seconds per (year, kind, code, station), for every report section.
 
     Kinds: the six ranking metrics (code and station set), ``age_range`` and ``user_type``
     (code set, with durations), ``month`` (code is the month) and, with ``with_coverage``,
     ``coverage`` - the months of *all* trips, ignoring the scope - for the completeness test.
+    ``also_by`` names further columns of ``trips`` to count by.
     """
     dims = {"weekday": weekday_sql("trip_date"), "user_type": "user_type", "age_range": "age_range"}
     scoped = [_fact(metric, dims[dim], col) for metric, dim, col, _ in TOP_SECTIONS]
@@ -74,8 +76,8 @@ def base_aggregate(
     facts = f"CASE WHEN {scope_condition(district, season)} THEN array({', '.join(scoped)}) ELSE array() END"
     if with_coverage:
         facts = f"concat({facts}, array({_fact('coverage', 'month(trip_date)', None)}))"
-    exploded = trips.selectExpr("year(trip_date) AS year", "travel_time_s", f"explode({facts}) AS f")
-    return exploded.groupBy("year", "f.kind", "f.code", "f.station").agg(
+    exploded = trips.selectExpr("year(trip_date) AS year", *also_by, "travel_time_s", f"explode({facts}) AS f")
+    return exploded.groupBy("year", *also_by, "f.kind", "f.code", "f.station").agg(
         F.expr("count(1) AS trips"), F.expr("sum(travel_time_s) AS seconds")
     )
 

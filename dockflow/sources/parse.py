@@ -55,14 +55,15 @@ def _typed(raw: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     return raw.selectExpr(*[f"{sql} AS {name}" for name, sql in cols.items()])
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Typed records with lineage and ``reason`` (NULL when valid).
 
     Besides the seven trip columns this keeps ``record_id``, ``source_file``, the departure
     ``hour`` as written, the raw ``zip_code`` and ``departure_text``; unused columns are
     pruned by the optimizer, so a query reading two columns scans only those it needs.
+    ``extra`` adds columns, given as SQL over the raw record.
     """
-    return _typed(raw).selectExpr("*", f"{REASON_SQL} AS reason")
+    return _typed(raw, {**LINEAGE_SQL, **(extra or {})}).selectExpr("*", f"{REASON_SQL} AS reason")
 
 
 def parse_trips(raw: DataFrame, on_error: str = "drop") -> DataFrame:

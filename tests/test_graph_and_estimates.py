@@ -170,3 +170,21 @@ def test_sample_is_the_same_when_recomputed(sample_trips):
     first = sorted(map(tuple, sample.collect()))
     again = sorted(map(tuple, sample.collect()))
     assert first == again and len(first) > 0
+
+
+def test_merged_sketches_rank_the_busiest_stations(spark, scratch_dir):
+    # Made-up trips: station i has about 6000 / i departures, far more stations than a sketch keeps.
+    counts = {i: 6000 // i for i in range(1, 600)}
+    days = {"201801.json": "2018-01-05", "201802.json": "2018-02-05"}
+    trips = spark.createDataFrame(list(counts.items()), "station long, n int").selectExpr("station AS start_station", "explode(sequence(1, n)) AS i")
+    files = {name: trips.filter(f"i % 2 = {k}").selectExpr("start_station", f"DATE'{day}' AS trip_date", f"'{name}' AS source_file")
+             for k, (name, day) in enumerate(days.items())}
+    path = f"{scratch_dir}/sketches"
+    for name in (*days, "201802.json"):  # the last file comes twice and counts once
+        sketches = approx.store_station_sketches(approx.station_sketches(files[name], 128), path)
+    ranks = {r.station: r for r in approx.approx_station_rank_by_departures(sketches, 128).collect()}
+    total = sum(counts.values())
+    assert {r.months for r in ranks.values()} == {2}
+    for station in range(1, 13):
+        assert abs(ranks[station].rank - station) <= 1
+        assert abs(ranks[station].departures - counts[station]) <= total / 64

@@ -7,9 +7,9 @@ import pytest
 
 from dockflow import jobs
 from dockflow.functions import columns_sql
-from dockflow.operators import approx, filters, graph, network, quality, stations, usage
-from dockflow.plans import report
-from dockflow.sources import files, parse
+from dockflow.operators import approx, filters, fleet, graph, network, quality, stations, usage
+from dockflow.plans import open_data, report, versions
+from dockflow.sources import files, parse, warehouse
 
 PAIRS = {
     "scan_trip_files": (jobs.scan_trip_files, files.SCAN_TRIP_FILES_SQL),
@@ -81,6 +81,11 @@ PAIRS = {
     "heavy_hitter_routes": (jobs.heavy_hitter_routes, approx.HEAVY_HITTER_ROUTES_SQL),
     "approx_station_rank_by_departures": (jobs.approx_station_rank_by_departures,
                                           approx.APPROX_STATION_RANK_BY_DEPARTURES_SQL),
+    "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse.TRIP_WAREHOUSE_SQL),
+    "report_without_repeats": (jobs.report_without_repeats, versions.REPORT_WITHOUT_REPEATS_SQL),
+    "publish_open_trip_data": (jobs.publish_open_trip_data, open_data.OPEN_TRIP_DATA_SQL),
+    "station_opening_stock": (jobs.station_opening_stock, fleet.STATION_OPENING_STOCK_SQL),
+    "allocate_new_docks": (jobs.allocate_new_docks, fleet.ALLOCATE_NEW_DOCKS_SQL),
 }
 
 TABLES = ["trip_records", "bike_stations", "trip_files"]
