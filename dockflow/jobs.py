@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import approx, filters, fleet, graph, models, network, quality, stations, usage
+from dockflow.operators import approx, filters, fleet, graph, journeys, models, network, quality, stations, usage
 from dockflow.plans import open_data, report, versions
 from dockflow.schema import DEFAULT_DISTRICT, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.session import new_work_dir
@@ -458,8 +458,13 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_day_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``graph.user_day_chains`` over the tables of ``data_dir``."""
-    return graph.user_day_chains(_trips(spark, data_dir))
+    """Run ``journeys.user_day_chains`` over the tables of ``data_dir``."""
+    return journeys.user_day_chains(_trips(spark, data_dir))
+
+
+def frequent_station_sequences(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Run ``journeys.frequent_station_sequences`` over the tables of ``data_dir``."""
+    return journeys.frequent_station_sequences(_trips(spark, data_dir), k)
 
 
 def approx_distinct_riders_by_station_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Graph views of the station network: PageRank, linked components, communities, and the
-chains of a rider's trips in one day.
+"""Graph views of the station network: PageRank, linked components and communities.
 
 The graph has one node per station and one edge per used station pair, so it is bounded by
 the station count, not by trips; the iterative algorithms below keep it distributed as
@@ -10,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dockflow.operators.common import small_side
 from dockflow.session import checkpoint_root
@@ -178,92 +176,6 @@ def station_communities(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("station"), "community", "size")
 
 
-# Largest run of single-leg chains one task generates in user_day_chains.
-CHAIN_CHUNK = 1_000_000
-
-
-def user_day_chains(trips: DataFrame, chunk: int = CHAIN_CHUNK) -> DataFrame:
-    """Chains of a rider-day's trips, each starting where the previous trip ended.
-
-    Trips of one code and date are ordered by departure hour as written, then origin,
-    destination and duration; a trip whose origin differs from the previous destination opens
-    a new chain. Needs the ``hour`` column of :func:`dockflow.sources.parse.parse_trips`.
-
-    Trips sharing (code, date, hour, origin, destination) are adjacent in that order, so they
-    are first counted as one *group* with a partial aggregate. Inside a group every trip but
-    the first follows a trip ending at the same destination, so it opens a chain exactly when
-    the group is not a round trip. The ordering window then runs over groups - at most hours x
-    routes per rider-day, however many trips - and chain numbers follow by prefix sums. Runs
-    of single-leg chains inside a group are generated in chunks of ``chunk`` spread over
-    tasks, so no rider-day, however hot, is sorted or expanded in one task.
-    """
-    day = ["user_day_code", "trip_date"]
-    groups = (
-        trips.filter("user_day_code IS NOT NULL")
-        .groupBy(*day, "hour", "start_station", "end_station")
-        .agg(F.expr("count(1) AS n"))
-    )
-    w = Window.partitionBy(*day).orderBy(F.col("hour").asc_nulls_first(), "start_station", "end_station")
-    g = (
-        groups.withColumn("prev_end", F.lag("end_station").over(w))
-        .withColumn("g_rank", F.row_number().over(w))
-        .selectExpr(
-            "*",
-            "CASE WHEN prev_end IS NULL OR start_station <> prev_end THEN 1 ELSE 0 END AS opens1",
-            "CAST(start_station <> end_station AS INT) AS moves",
-        )
-        .withColumn("opens", F.expr("opens1 + (n - 1) * moves"))
-        .withColumn("before", F.coalesce(F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("c1", F.expr("before + opens1"))
-    )
-    # The group's first chain and, for a moving group of two or more trips, its last chain
-    # can join chains of neighbouring groups; they are merged by an aggregate per chain.
-    pieces = g.selectExpr(
-        *day,
-        "g_rank",
-        "inline(CASE WHEN moves = 1 AND n >= 2 THEN array("
-        "named_struct('chain', c1, 'legs', 1L, 'first', start_station, 'last', end_station, 'ord', 0L), "
-        "named_struct('chain', c1 + n - 1, 'legs', 1L, 'first', start_station, 'last', end_station, 'ord', n - 1)) "
-        "ELSE array(named_struct('chain', c1, 'legs', CASE WHEN moves = 1 THEN 1L ELSE n END, "
-        "'first', start_station, 'last', end_station, 'ord', 0L)) END)",
-    )
-    merged = pieces.groupBy(*day, "chain").agg(
-        F.expr("sum(legs) AS legs"),
-        F.expr("min_by(first, named_struct('g', g_rank, 'o', ord)) AS first_station"),
-        F.expr("max_by(last, named_struct('g', g_rank, 'o', ord)) AS last_station"),
-    )
-    # Chains strictly inside a moving group are single trips, complete on their own.
-    inner = (
-        g.filter("moves = 1 AND n >= 3")
-        .selectExpr(*day, "start_station", "end_station", "c1 + 1 AS lo", "c1 + n - 2 AS hi")
-        .selectExpr("*", f"explode(sequence(0L, (hi - lo) DIV {int(chunk)})) AS part")
-        .repartition(*day, "lo", "part")
-        .selectExpr(
-            *day,
-            f"explode(sequence(lo + part * {int(chunk)}, least(hi, lo + part * {int(chunk)} + {int(chunk) - 1}))) AS chain",
-            "1L AS legs",
-            "start_station AS first_station",
-            "end_station AS last_station",
-        )
-    )
-    return merged.unionByName(inner).selectExpr(
-        *day, "CAST(chain AS INT) AS chain_no", "legs", "first_station", "last_station"
-    )
-
-
-_USER_DAY_CHAINS_TEMPLATE = """
-WITH t AS (SELECT * FROM ({valid}) v WHERE user_day_code IS NOT NULL),
-m AS (SELECT *, row_number() OVER w AS seq, lag(end_station) OVER w AS prev_end FROM t
-      WINDOW w AS (PARTITION BY user_day_code, trip_date
-                   ORDER BY hour NULLS FIRST, start_station, end_station, travel_time_s)),
-c AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR prev_end <> start_station THEN 1 ELSE 0 END)
-                OVER (PARTITION BY user_day_code, trip_date ORDER BY seq ROWS UNBOUNDED PRECEDING) AS chain_no FROM m)
-SELECT user_day_code, trip_date, CAST(chain_no AS INTEGER) AS chain_no, count(*) AS legs,
-       arg_min(start_station, seq) AS first_station, arg_max(end_station, seq) AS last_station
-FROM c GROUP BY user_day_code, trip_date, chain_no
-"""
-
-
 def _components_sql() -> str:
     from dockflow.sources.parse import VALID_TRIPS_SQL
 
@@ -281,12 +193,3 @@ SELECT node AS station, component, count(*) OVER (PARTITION BY component) AS siz
 
 
 STATION_COMPONENTS_SQL = _components_sql()
-
-
-def _chains_sql() -> str:
-    from dockflow.sources.parse import VALID_TRIPS_SQL
-
-    return _USER_DAY_CHAINS_TEMPLATE.format(valid=VALID_TRIPS_SQL)
-
-
-USER_DAY_CHAINS_SQL = _chains_sql()

@@ -4,6 +4,7 @@ postal codes and colliding station names."""
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,21 +16,21 @@ from dockflow.schema import RAW_COLUMNS, TRIP_COLUMNS
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL, REASON_SQL, TYPED_SQL, VALID_TRIPS_SQL
 
 
-def dedup_trips(trips: DataFrame) -> DataFrame:
+def dedup_trips(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One parsed trip per record id, with the earliest file holding it and its copy count.
 
     When copies differ, the copy from the earliest file wins, then the lowest duration, then
     the lowest origin station (remaining columns break any further tie). This is a plain
     aggregate over a struct ordered that way, combined before the shuffle, so an id delivered
-    many times costs no more than one delivered once.
+    many times costs no more than one delivered once. ``also`` names further columns to keep.
     """
     order = ["source_file", "travel_time_s", "start_station"]
-    rest = [c for c in TRIP_COLUMNS if c not in order]
+    rest = [*(c for c in TRIP_COLUMNS if c not in order), *also]
     best = trips.groupBy("record_id").agg(
         F.min(F.struct(*[F.col(c) for c in order + rest])).alias("b"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return best.select("record_id", *[F.col(f"b.{c}").alias(c) for c in TRIP_COLUMNS], "b.source_file", "copies")
+    return best.select("record_id", *[F.col(f"b.{c}").alias(c) for c in (*TRIP_COLUMNS, *also)], "b.source_file", "copies")
 
 
 def _file_month_index(name) -> F.Column:

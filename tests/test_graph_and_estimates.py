@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import tables
-from dockflow.operators import approx, graph
+from dockflow.operators import approx, graph, journeys
 from dockflow.sources.parse import parse_trips
 from tests.conftest import raw_rows
 
@@ -81,7 +81,7 @@ def test_user_day_chains(spark):
                             "idunplug_station": a, "idplug_station": b, "unplug_hourTime": t, "travel_time": 60}
                            for i, (c, t, a, b) in enumerate(rows)])
     got = {(r.user_day_code, r.chain_no): (r.legs, r.first_station, r.last_station)
-           for r in graph.user_day_chains(parse_trips(raw)).collect()}
+           for r in journeys.user_day_chains(parse_trips(raw)).collect()}
     assert got == {("u", 1): (2, 10, 30), ("u", 2): (1, 50, 10), ("v", 1): (1, 1, 1)}
 
 
@@ -143,15 +143,14 @@ def test_sample_sizes_are_within_bounds(sample_trips):
 
 
 def test_user_day_chains_with_a_hot_group_match_a_sequential_walk(spark):
-    # Made-up rider-day with many identical one-way trips (a hot group), round trips and
-    # continuations; chains are generated in chunks of 4 to exercise the split path.
+    # Made-up rider-day with many identical one-way trips, round trips and continuations.
     legs = [("u", 7, 1, 2)] * 11 + [("u", 7, 2, 2)] * 3 + [("u", 8, 2, 5)] * 2 + [("u", 9, 7, 1)] + [("w", 9, 3, 4)] * 6
     raw = raw_rows(spark, [{"_id": str(i), "user_day_code": c, "source_file": "f.json", "ageRange": 1, "user_type": 1,
                             "idunplug_station": a, "idplug_station": b, "travel_time": 60,
                             "unplug_hourTime": f"2018-01-01T{h:02d}:00:00.000+0100"}
                            for i, (c, h, a, b) in enumerate(legs)])
     got = sorted((r.user_day_code, r.chain_no, r.legs, r.first_station, r.last_station)
-                 for r in graph.user_day_chains(parse_trips(raw), chunk=4).collect())
+                 for r in journeys.user_day_chains(parse_trips(raw)).collect())
     expected = []
     for code in ("u", "w"):
         rows = sorted((h, a, b) for c, h, a, b in legs if c == code)

@@ -7,7 +7,7 @@ import pytest
 
 from dockflow import jobs
 from dockflow.functions import columns_sql
-from dockflow.operators import approx, filters, fleet, graph, network, quality, stations, usage
+from dockflow.operators import approx, filters, fleet, graph, journeys, network, quality, stations, usage
 from dockflow.plans import open_data, report, versions
 from dockflow.sources import files, parse, warehouse
 
@@ -77,7 +77,8 @@ PAIRS = {
     "trips_by_zip_code": (jobs.trips_by_zip_code, quality.TRIPS_BY_ZIP_CODE_SQL),
     "station_name_conflicts": (jobs.station_name_conflicts, quality.STATION_NAME_CONFLICTS_SQL),
     "station_components": (jobs.station_components, graph.STATION_COMPONENTS_SQL),
-    "user_day_chains": (jobs.user_day_chains, graph.USER_DAY_CHAINS_SQL),
+    "frequent_station_sequences": (jobs.frequent_station_sequences, journeys.FREQUENT_STATION_SEQUENCES_SQL),
+    "user_day_chains": (jobs.user_day_chains, journeys.USER_DAY_CHAINS_SQL),
     "heavy_hitter_routes": (jobs.heavy_hitter_routes, approx.HEAVY_HITTER_ROUTES_SQL),
     "approx_station_rank_by_departures": (jobs.approx_station_rank_by_departures,
                                           approx.APPROX_STATION_RANK_BY_DEPARTURES_SQL),
