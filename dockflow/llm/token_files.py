@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -47,6 +48,7 @@ class TextEncoder:
 
     # White space to Python but not to the tokenizer, so splitting there would change the result.
     _RARE = re.compile("[\x1c-\x1f]")
+
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -86,6 +88,12 @@ class TextEncoder:
         return self._words.ids(text.split())
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per process, so that later tasks find the words of earlier ones."""
+    return TextEncoder(tokenizer_file)
+
+
 def pack(ids: np.ndarray) -> dict[str, bytes]:
     """Patched frame-of-reference blocks of unsigned 32-bit ids."""
     if not len(ids):
@@ -141,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, written = TextEncoder(tokenizer_file), array("I", [end_id]).tobytes(), 0
+        encoder, end, written = text_encoder(tokenizer_file), array("I", [end_id]).tobytes(), 0
         shard = TaskContext.get().partitionId()
         for batch in slices(batches):
             parts = [encoder.encode(text or "") + end for text in batch["text"].to_pylist()]
