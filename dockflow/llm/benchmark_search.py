@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.store import stored
 from dockflow.llm.words import ALPHANUMERIC, combine, slices, split_words
 from dockflow.tables import read_table
 
-# Bytes of benchmark text searched for in one pass over the documents.
-PASS_BYTES = 32_000_000
+# Bytes of benchmark text searched for in one pass over the documents. Its tables take some 50 times as much.
+PASS_BYTES = 4_000_000
 # Words after which a second search of the same text starts, so that many advance together.
 STRIDE = 1024
 
@@ -89,25 +90,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
     Null and empty texts have no words and no spans; items without words or id are not searched for.
 
     The search strings are sent to every task. A benchmark too large for that is searched for in
-    several passes over the documents, whose results are joined by doc_id.
+    several passes over the documents. Rows with a null or repeated doc_id each keep their own result.
     """
     items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").selectExpr("CAST(item_id AS STRING) AS item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(size // PASS_BYTES + 1)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if passes > 1:  # the results of a row are brought together by its number, which must not change between passes
+        numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "searched-texts")
+        texts = numbered.selectExpr("row AS doc_id", "text")
     found = None
     for number in range(passes):
         chosen = items.filter(f"pmod(xxhash64(item_id, text), {passes}) = {number}").collect()
         names = np.array([row.item_id for row in chosen], object)
-        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        rows = texts.mapInArrow(
             _searcher(search_strings([row.text for row in chosen], window), names), RESULT
         )
         found = rows if found is None else found.unionByName(rows)
     if passes > 1:
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy(F.col("doc_id").alias("row")).agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        ).join(numbered.select("row", "doc_id"), "row").select("doc_id", "n_words", "spans", "items")
     return found
 
 

@@ -40,6 +40,15 @@ def test_same_words_as_comparing_every_place(spark, monkeypatch, pass_bytes):
         assert (row.n_words, hit, row["items"]) == expected(texts[row.doc_id], items, 4)
 
 
+@pytest.mark.parametrize("pass_bytes", [4_000_000, 3])
+def test_rows_without_an_id_of_their_own_keep_their_results(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(benchmark_search, "PASS_BYTES", pass_bytes)
+    docs = spark.createDataFrame([(None, "a b"), (None, "c d e"), (7, "a b"), (7, "a b"), (7, "x")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("i", "a b"), ("j", "d e"), ("k", "b")], "item_id string, text string")
+    found = sorted(repr((r.doc_id, r.n_words, r["items"])) for r in find_benchmark_items(docs, benchmark).collect())
+    assert found == sorted(map(repr, [(None, 2, ["i", "k"]), (None, 3, ["j"]), (7, 2, ["i", "k"]), (7, 2, ["i", "k"]), (7, 1, [])]))
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
