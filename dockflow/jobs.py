@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow import tables
 from dockflow.functions import calendar, labels
-from dockflow.operators import approx, filters, fleet, graph, journeys, models, network, quality, stations, usage
+from dockflow.operators import approx, filters, fleet, graph, journeys, models, network, quality, stations, trends, usage
 from dockflow.plans import open_data, report, versions
 from dockflow.schema import DEFAULT_DISTRICT, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.session import new_work_dir
@@ -278,6 +278,11 @@ def district_share_by_month(spark: SparkSession, data_dir: str, **kw) -> DataFra
     return usage.district_share_by_month(_trips(spark, data_dir), **kw)
 
 
+def station_usage_breaks(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Run ``trends.station_usage_breaks`` over the tables of ``data_dir``."""
+    return trends.station_usage_breaks(_trips(spark, data_dir), penalty)
+
+
 def round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``usage.round_trip_share`` over the tables of ``data_dir``."""
     return usage.round_trip_share(_trips(spark, data_dir))
