@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow import tables
 from dockflow.functions import calendar, labels
 from dockflow.operators import approx, filters, fleet, graph, journeys, models, network, quality, stations, trends, usage
-from dockflow.plans import open_data, report, versions
+from dockflow.plans import cube, open_data, report, versions
 from dockflow.schema import DEFAULT_DISTRICT, STORED_COLUMNS, TRIP_COLUMNS
 from dockflow.session import new_work_dir
 from dockflow.sources import files, ingest, parse, warehouse
@@ -341,6 +341,11 @@ def publish_open_trip_data(spark: SparkSession, data_dir: str, k: int = 5, outpu
     return open_data.publish_open_trip_data(_trips(spark, data_dir), output_path or new_work_dir(spark, "open-data"), k)[0]
 
 
+def build_usage_cube(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the usage cube to ``output_path`` (or a new folder) and return it."""
+    return cube.write_usage_cube(_trips(spark, data_dir), tables.stations(spark, data_dir), output_path or new_work_dir(spark, "usage-cube"))
+
+
 # Fleet -----------------------------------------------------------------------------------------
 
 def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:

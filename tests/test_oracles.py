@@ -8,7 +8,7 @@ import pytest
 from dockflow import jobs
 from dockflow.functions import columns_sql
 from dockflow.operators import approx, filters, fleet, graph, journeys, network, quality, stations, usage
-from dockflow.plans import open_data, report, versions
+from dockflow.plans import cube, open_data, report, versions
 from dockflow.sources import files, parse, warehouse
 
 PAIRS = {
@@ -83,6 +83,7 @@ PAIRS = {
     "approx_station_rank_by_departures": (jobs.approx_station_rank_by_departures,
                                           approx.APPROX_STATION_RANK_BY_DEPARTURES_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse.TRIP_WAREHOUSE_SQL),
+    "build_usage_cube": (jobs.build_usage_cube, cube.USAGE_CUBE_SQL),
     "report_without_repeats": (jobs.report_without_repeats, versions.REPORT_WITHOUT_REPEATS_SQL),
     "publish_open_trip_data": (jobs.publish_open_trip_data, open_data.OPEN_TRIP_DATA_SQL),
     "station_opening_stock": (jobs.station_opening_stock, fleet.STATION_OPENING_STOCK_SQL),

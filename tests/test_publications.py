@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dockflow.plans import open_data, report, versions
+from dockflow.plans import cube, open_data, report, versions
 from dockflow.sources.files import scan_trip_files
 from dockflow.sources.parse import parse_trips
 from dockflow.sources.warehouse import TripWarehouse
@@ -105,3 +105,14 @@ def test_a_year_s_report_reads_that_year_of_the_warehouse(spark, data_root, scra
     assert _sorted(report.annual_report(trips, 2018)) == _sorted(report.annual_report(parse_trips(raw), 2018))
     plan = trips.filter("year = 2018").selectExpr("start_station")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "(year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_cube_counts_a_rider_of_several_districts_once(spark):
+    # Made-up trips: u1 rides in two districts, u2 in one, and one trip has no rider code.
+    rows = [_record("a", "f"), _record("b", "f", start=70), _record("c", "f", rider="u2"), _record("d", "f", rider="u2"), _record("e", "f", rider=None)]
+    trips, catalogue = parse_trips(raw_rows(spark, rows)), spark.createDataFrame([(64, "Centre")], STATIONS)
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in cube.usage_cube(trips, catalogue).collect()}
+    assert len(found) == 3 * 2**5
+    assert found[None, None, None, None, None, None] == found[2018, 3, 0, 1, 4, None] == (5, 2, 3000)
+    assert found[2018, None, None, None, None, "Centre"] == (4, 2, 2400) and found[None, 3, None, None, None, "unknown"] == (1, 1, 600)
+    assert cube.usage_cube(trips.filter("false"), catalogue).collect() == []
