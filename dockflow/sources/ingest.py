@@ -91,4 +91,6 @@ class TripStore:
 
     def _current(self) -> DataFrame:
         latest = self._loads().groupBy(F.col("file_name").alias("source_file")).agg(F.max_by("load", "loaded_at").alias("load"))
-        return self._all_records().join(latest, ["source_file", "load"], "left_semi").drop("load")
+        # Naming the loads keeps readers from opening the files of those that were replaced or stopped.
+        loads = [r.load for r in latest.select("load").distinct().collect()]
+        return self._all_records().filter(F.col("load").isin(loads)).join(latest, ["source_file", "load"], "left_semi").drop("load")

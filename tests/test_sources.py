@@ -162,3 +162,15 @@ def test_union_keeps_duplicates_and_empty_is_typed(spark, data_root):
     assert both.count() == 2 * jan.count()
     empty = files.union_trips([], spark)
     assert empty.count() == 0 and empty.columns == RAW_COLUMNS
+
+
+def test_readers_open_only_the_loads_in_use(spark, scratch_dir):
+    # Made-up record that is delivered three times under the same file name.
+    raw = raw_rows(spark, [{"_id": "a", "user_day_code": "u", "source_file": "201801_trips.json", "ageRange": 1, "user_type": 1, "idunplug_station": 1,
+                            "idplug_station": 2, "unplug_hourTime": "2018-01-02T08:00:00.000+0100", "travel_time": 60}])
+    store = ingest.TripStore(spark, f"{scratch_dir}/store")
+    for _ in range(3):
+        store.load(raw)
+    assert store.trips().count() == 1
+    scan = store.trips()._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
+    assert "load#" in scan.split("]")[0]
