@@ -85,17 +85,21 @@ class LineHashes:
             if not (self.size >= low).any():
                 break
             own = np.flatnonzero((self.size >= low) & (self.size <= high - 1 + (high - 1) // WORDS_PER_CHANGE))
+            if not len(own):
+                continue
             changes = low // WORDS_PER_CHANGE
             run = -(-(low - changes) // (changes + 1))  # words in a row that the changes leave at least
             width = max(4, run // 2 + 1)
-            many = self.size[own] - run + 1
-            line = np.repeat(own, many)
-            at = np.arange(len(line)) + np.repeat(self.first[own] - np.cumsum(many) + many, many)
-            grams = np.arange(len(self.words) - width + 1)
-            grams = mix(self._span(grams, grams + width) + np.uint64(low))
-            key = grams[at]
+            size = self.size[own]
+            line, place = np.repeat(own, size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            at = place + self.first[line]
+            # Grams that reach into the next line are left out with the runs that do.
+            grams = mix(self._span(at, np.minimum(at + width, len(self.words))) + np.uint64(low))
+            key = grams.copy()
             for i in range(1, run - width + 1):
-                np.minimum(key, grams[at + i], out=key)
+                np.minimum(key[:-i], grams[i:], out=key[:-i])
+            inside = place <= self.size[line] - run
+            line, key = line[inside], key[inside]
             new = np.ones(len(key), bool)
             new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
             owners.append(line[new])
