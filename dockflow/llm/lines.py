@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ LENGTHS = [WORDS_PER_CHANGE * n for n in (1, 2, 3, 4, 6, 9, *(int(13 * 1.5**i) f
 CELLS = 64
 BLOCK_LINES = 10_000
 BLOCK_WORDS = 2_000_000
+# Rows of one key that are gathered to compare the key's lines with those of other keys.
+BLOCK_KEYS = 1_000_000
 # Documents looked up by a broadcast of their ids and lines; beyond it they are joined by shuffle.
 MAX_BROADCAST_LINES = 2_000_000
 
@@ -165,6 +167,46 @@ def _repeats(rows: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
         yield found
 
 
+def lines_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of lines that share a key: ``grp, id`` from ``key, id`` in order of the keys.
+
+    Most similar lines share many keys. A group is therefore named by the lines in it, so that equal
+    groups become one; a group of more than ``BLOCK_KEYS`` rows is named by its key.
+    """
+    key, ids, large = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            key, ids = (np.concatenate([old, batch[name].to_numpy()]) for old, name in ((key, "key"), (ids, "id")))
+        if not len(key):
+            continue
+        # The last key may go on in the next batch.
+        end = len(key) if batch is None else int(np.searchsorted(key, key[-1]))
+        if len(key) - end > BLOCK_KEYS or key[-1] == large:
+            end, large = len(key), key[-1]
+        groups, members = _groups(key[:end], ids[:end], large)
+        key, ids = key[end:], ids[end:]
+        yield pa.record_batch({"grp": pa.array(groups), "id": pa.array(members)})
+
+
+def _groups(key: np.ndarray, ids: np.ndarray, large: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of two lines or more, and all rows of the key ``large``."""
+    for _ in range(2):  # before and after repeated rows are taken out
+        same = np.append(key[1:] == key[:-1], False)
+        shared = same | np.roll(same, 1) | (key == large)
+        key, ids = key[shared], ids[shared]
+        order = np.lexsort((ids, key))
+        key, ids = key[order], ids[order]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
+        key, ids = key[new], ids[new]
+    if not len(key):
+        return key, ids
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    sizes = np.diff(np.append(starts, len(key)))
+    names = mix(np.add.reduceat(mix(ids.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
+    return np.where(key == large, key, np.repeat(names, sizes)), ids
+
+
 def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
     """Lines that an earlier line repeats: ``doc_id, line``; lines count from 0.
 
@@ -198,15 +240,8 @@ def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
     firsts = work.keep(
         lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("place")).selectExpr("whole AS id", "place"), "firsts"
     )
-    # The filter that the join below needs is stated here, so that both uses share one shuffle.
-    keys = texts.mapInArrow(index, "key long, id long").filter("key IS NOT NULL").repartition("key").distinct()
-    # Keys shared by the same lines are one; most similar lines share many.
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("mark"))
-        .filter("a < b").groupBy("a", "b", "n", "mark").agg(F.min("key").alias("key"))
-    )
-    candidates = work.keep(keys.join(shared.select("key"), "key").selectExpr("key AS grp", "id"), "candidates")
+    keys = texts.mapInArrow(index, "key long, id long").repartition("key").sortWithinPartitions("key")
+    candidates = work.keep(keys.mapInArrow(lines_by_key, "grp long, id long").distinct(), "candidates")
     places = candidates.select("id").distinct().join(firsts, "id").select("place.*")
     profiles = work.keep(_chosen(texts, places, "profile binary"), "profiles")
     close = link_groups(

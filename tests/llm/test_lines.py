@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from dockflow.llm.lines import WORDS_PER_CHANGE, drop_repeated_lines, within
+from dockflow.llm.lines import WORDS_PER_CHANGE, drop_repeated_lines, lines_by_key, within
 
 
 def distance(a, b):
@@ -89,3 +90,22 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = [(1, f"Menu\n\n{chinese}\n{thai}\n\u3000"), (2, f"menu\n\n{chinese[:5]}\u574f{chinese[6:]}\n{thai}\n\u3000\n{chinese[:6]}")]
     found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {1: docs[0][1], 2: f"\n\u3000\n{chinese[:6]}"}
+
+
+def test_lines_are_grouped_by_shared_keys(monkeypatch):
+    rng = random.Random(5)
+    rows = sorted((rng.randrange(40), rng.randrange(12)) for _ in range(90)) + [(50, i % 30) for i in range(60)] + [(60, 1), (60, 1)]
+    lines = {key: frozenset(i for k, i in rows if k == key) for key, _ in rows}
+    shared = {own for own in lines.values() if len(own) > 1}
+    for size in (3, 7, 1000):
+        for most in (20, 1000):
+            monkeypatch.setattr("dockflow.llm.lines.BLOCK_KEYS", most)
+            cuts = [rows[i : i + size] for i in range(0, len(rows), size)]
+            batches = [pa.record_batch({"key": [k for k, _ in cut], "id": [i for _, i in cut]}) for cut in cuts]
+            groups = {}
+            for batch in lines_by_key(iter(batches)):
+                for row in batch.to_pylist():
+                    groups.setdefault(row["grp"], set()).add(row["id"])
+            assert set(map(frozenset, groups.values())) == shared
+            assert len(groups) == len(shared)
+    assert list(lines_by_key(iter([]))) == []
