@@ -123,7 +123,10 @@ def co_train(seen: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray]
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on ``docs`` and their ``labels (doc_id, quality 0/1)``, at most the stated numbers."""
+    """Train on ``docs`` and their ``labels (doc_id, quality 0/1)``, at most the stated numbers.
+
+    If no document has a label, every text that isn't empty scores 0.5.
+    """
     known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").selectExpr("doc_id", "CAST(quality AS INT) AS quality")
     ids = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id").filter("doc_id IS NOT NULL")
     by_hash = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(n)
@@ -149,7 +152,8 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return [np.array(part[c].tolist(), float).reshape(-1, n) for c, n in zip(("content", "metadata"), sizes)]
 
     if not labelled.any():
-        raise ValueError("none of the documents has a quality label to learn from")
+        undecided = [Scaled(np.zeros(n), np.ones(n), np.zeros(n + 1)) for n in sizes]
+        return QualityModel(*undecided, np.zeros(3))
     return co_train(both(rows[labelled]), rows["quality"][labelled].to_numpy(float), both(rows[~labelled]))
 
 
@@ -157,7 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Return ``doc_id, text_score, metadata_score, score, kept`` for every row of ``docs``.
 
     ``score`` is the probability of good quality and ``kept`` tells whether it is 0.5 or more. Texts
-    that are null or empty score 0.
+    that are null or empty score 0. Repeated rows are scored each.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from dockflow.llm.linear import fit_logistic, log_odds
 from dockflow.llm.quality import score_quality, train_quality
@@ -64,5 +63,12 @@ def test_held_out_quality_beats_the_majority(spark):
     found = {r.doc_id: r for r in score_quality(docs, train_quality(docs, labels)).collect()}
     assert np.mean([found[i].kept == (i % 4 != 0) for i in range(200, 1000)]) >= 0.99
     assert (found[1000].score, found[1001].score) == (0, 0)
-    with pytest.raises(ValueError, match="label"):
-        train_quality(docs, labels.limit(0))
+
+
+def test_quality_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    found = score_quality(docs, train_quality(docs, none)).collect()
+    assert sorted((r.doc_id, r.text_score, r.metadata_score, r.score) for r in found) == [(1, 0.5, 0.5, 0.5)] * 2 + [(2, 0, 0, 0)]
+    empty = docs.limit(0)
+    assert score_quality(empty, train_quality(empty, none)).collect() == []
