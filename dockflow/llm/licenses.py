@@ -130,7 +130,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """Return ``doc_id, n_words, n_covered, matches`` per row of ``docs (doc_id long, text string)``.
 
     ``matches`` lists every place of a phrase or template by label and words (from 0, the end
-    excluded); ``n_covered`` counts the words in any of them. Null and empty texts have none.
+    excluded); ``n_covered`` counts the words in any of them. Null and empty texts have none. Repeated
+    rows are scanned each.
     """
     automata = [Automaton.compile(label, template) for label, template in templates.items()]
 

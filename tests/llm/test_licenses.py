@@ -1,4 +1,7 @@
-from dockflow.llm.licenses import TEMPLATES, license_labels, scan_licenses
+import random
+import re
+
+from dockflow.llm.licenses import PHRASES, TEMPLATES, license_labels, scan_licenses
 
 
 def scan(spark, texts, **given):
@@ -38,3 +41,25 @@ def test_labels_of_the_job(spark, scratch_dir):
         (1, 11, 3, 2, 9, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
         (2, 0, 0, None, None, "", "", 0.0), (3, 1, 0, None, None, "", "", 0.0),
     ]
+
+
+def test_same_phrases_as_looking_at_every_word(spark):
+    rng = random.Random(6)
+    pool = ["GNU", "general", "Public", "license", "apache", "cc", "BY", "mit", "\u00e9t\u00e9"]
+    texts = ["".join(rng.choice(pool) + rng.choice([" ", "-", ", ", "\n"]) for _ in range(rng.randrange(60))) for _ in range(150)]
+    texts += [texts[0], "word " * 400_000 + "MIT license"]
+    found = scan(spark, texts, templates={})
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        expected = [
+            (at, label) for phrase, label in PHRASES.items() for at in range(len(words))
+            if words[at] == phrase.split()[0] and words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        assert found[i].n_words == len(words)
+        assert sorted((m.start, m.label) for m in found[i].matches) == sorted(expected), i
+
+
+def test_no_rows_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "mit license")] * 2 + [(None, "mit license")], "doc_id long, text string")
+    assert [len(r.matches) for r in scan_licenses(docs).collect()] == [1, 1, 1]
+    assert scan_licenses(docs.limit(0)).collect() == []
