@@ -1,6 +1,6 @@
 """Streaming ingestion and running counts over trip files as they land.
 
-Sources read new ``*.json`` files of a landing folder with the fixed raw schema; Spark's file
+Sources read new ``*.json`` and ``*.json.gz`` files of a landing folder with the fixed raw schema; Spark's file
 source logs which files each micro-batch took, so after a restart from the same checkpoint a
 file is neither lost nor read twice, and a file landing again under a seen name is ignored.
 
@@ -35,16 +35,19 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip records of files landing in ``landing_dir`` (raw table layout)."""
+    """Raw trip records of files landing in ``landing_dir`` (raw table layout).
+
+    Files may be compressed with gzip; ``source_file`` is their name without ``.gz``.
+    """
     reader = (
         spark.readStream.schema(JSON_READ_SCHEMA)
-        .option("pathGlobFilter", f"*{JSON_SUFFIX}")
+        .option("pathGlobFilter", f"*{JSON_SUFFIX}{{,.gz}}")
         .option("maxFileAge", SEEN_FILE_AGE)
         .option("mode", "PERMISSIVE")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = reader.json(landing_dir).withColumn("source_file", F.col("_metadata.file_name"))
+    rows = reader.json(landing_dir).withColumn("source_file", F.regexp_replace("_metadata.file_name", r"\.gz$", ""))
     return type_raw(rows)
 
 
