@@ -19,6 +19,7 @@ from dockflow.functions.calendar import season_sql
 from dockflow.operators.common import small_side
 from dockflow.operators.quality import clean_zip
 from dockflow.schema import RAW_SCHEMA
+from dockflow.session import materialize
 from dockflow.sources.parse import CALENDAR_TRIPS_SQL, validate
 
 WAREHOUSE_COLUMNS = [
@@ -26,11 +27,28 @@ WAREHOUSE_COLUMNS = [
     "start_station", "end_station", "start_dock", "end_dock", "start_district", "end_district", "travel_time_s", "zip",
 ]
 BUILDS = "build string, finished_at timestamp"
+# Hashes of repeated ids sent to every task, at most; with more, the rows of all ids are shuffled.
+MAX_REPEATED = 4_000_000
 
 
 def mark_repeats(records: DataFrame) -> DataFrame:
     """Add ``is_repeat``, false for one row per ``record_id`` and validity: one from the earliest file by name.
 
+    Few ids come more than once, as a rule. Then only their rows are shuffled, and all others stay where they are.
+    """
+    hashed = records.withColumn("id_hash", F.xxhash64("record_id"))
+    repeated = materialize(hashed.groupBy("id_hash").count().filter("count > 1").select("id_hash"))
+    if repeated.count() > MAX_REPEATED:
+        return _mark_repeated(records)
+    repeated = F.broadcast(repeated)
+    # An id that shares its hash with another is looked at too, which changes nothing.
+    rest = hashed.join(repeated, "id_hash", "left_anti").drop("id_hash").withColumn("is_repeat", F.lit(False))
+    return rest.unionByName(_mark_repeated(hashed.join(repeated, "id_hash", "left_semi").drop("id_hash")))
+
+
+def _mark_repeated(records: DataFrame) -> DataFrame:
+    """Add ``is_repeat`` by comparing the rows of each ``record_id``.
+
     Equal rows are counted first. What is then ordered per record is one row for each file that
     holds it, however often a file repeats it.
     """
@@ -65,7 +83,7 @@ class TripWarehouse:
         spark.createDataFrame([], BUILDS).write.mode("ignore").parquet(f"{self.path}/finished")
 
     def build(self, raw: DataFrame, stations: DataFrame) -> str:
-        """Replace the table by one made from all records of ``raw``, read once; returns the build's name."""
+        """Replace the table by one made from all records of ``raw``; returns the build's name."""
         name = uuid.uuid4().hex
         records = warehouse_records(raw, stations)
         # Gather each month into files of full size instead of a small one from every task.

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from dockflow.plans import cube, open_data, report, versions
+from dockflow.sources import warehouse
 from dockflow.sources.files import scan_trip_files
 from dockflow.sources.parse import parse_trips
 from dockflow.sources.warehouse import TripWarehouse
@@ -97,6 +98,19 @@ def test_warehouse_marks_repeats_and_keeps_incomplete_trips(spark, deliveries, s
     assert store.trips().count() == 3 and store.trips(first).count() == 8 and store.builds() == [second, first]
 
 
+def test_only_repeated_records_are_shuffled_to_find_repeats(spark, monkeypatch):
+    # Made-up records: "a" comes three times, twice in the same file, and one record without an id comes alone.
+    rows = spark.createDataFrame([("a", "2", None), ("a", "1", None), ("a", "1", None), ("b", "1", None), (None, "1", "date")], "record_id string, source_file string, reason string")
+    expected = [("None", "1", False), ("a", "1", False), ("a", "1", True), ("a", "2", True), ("b", "1", False)]
+    marked = warehouse.mark_repeats(rows)
+    alone = marked._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[0]
+    assert "Aggregate" not in alone and "Window" not in alone
+    found = lambda df: sorted((str(r.record_id), r.source_file, r.is_repeat) for r in df.collect())
+    assert found(marked) == expected
+    monkeypatch.setattr(warehouse, "MAX_REPEATED", 0)
+    assert found(warehouse.mark_repeats(rows)) == expected
+
+
 def test_a_year_s_report_reads_that_year_of_the_warehouse(spark, data_root, scratch_dir):
     raw, stations = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("trip_records", "bike_stations"))
     store = TripWarehouse(spark, f"{scratch_dir}/warehouse")
