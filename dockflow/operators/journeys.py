@@ -29,6 +29,8 @@ def _ordered_legs(trips: DataFrame) -> DataFrame:
     order = [*DAY, "hour", "start_station", "end_station", "travel_time_s", "record_id"]
     legs = trips.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
     legs = materialize(legs.withColumn("part", F.expr("shiftright(place, 33)")))
+    # Every part goes to a task of its own: dealt by hash, several could meet in one and fill its memory.
+    legs = legs.repartitionByRange(max(1, 2 * legs.rdd.getNumPartitions()), "part")
     own = f"struct({', '.join(DAY)}, end_station)"
     ends = legs.groupBy("part").agg(F.expr(f"max_by({own}, place) AS end")).selectExpr("part", "lag(end) OVER (ORDER BY part) AS before")
     return legs.join(F.broadcast(ends), "part").withColumn("last", F.expr(f"coalesce(lag({own}) {IN_PART}, before)")).drop("before")

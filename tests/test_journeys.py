@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.operators import journeys
 from dockflow.sources.parse import parse_trips
@@ -45,6 +46,12 @@ def test_chains_equal_a_sequential_walk(rider_days):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_no_two_parts_share_a_task(rider_days):
+    legs = journeys._ordered_legs(rider_days[1])
+    tasks = legs.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("part").alias("parts"), F.count("last").alias("legs")).collect()
+    assert sum(t.parts for t in tasks) > 2 and max(t.parts for t in tasks) == 1 and sum(t.legs for t in tasks) == 399
+
+
 def test_sequences_equal_counting_all_parts_of_all_days(rider_days):
     days, trips = rider_days
     counts = Counter()
