@@ -19,9 +19,10 @@ SPACED = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 # ASCII letters and digits and every character beyond ASCII are part of a word.
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
-# Bytes hashed in one step, and text bytes handed out per slice of a batch.
-_STEP = 1 << 20
-_SLICE = 1 << 22
+# Bytes hashed in one step, and text bytes handed out per slice of a batch. Arrays made from a slice take
+# many times its size, and a worker process keeps much of that memory for as long as it lives.
+_STEP = 1 << 16
+_SLICE = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,7 +142,7 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of a slice take a few megabytes (or are a single one)."""
+    """The batches cut so that the texts of a slice take about a megabyte (or are a single one)."""
     for batch in batches:
         if not batch.num_rows:
             continue
