@@ -1,8 +1,9 @@
 """Removing lines that an earlier line repeats, exactly or with a few words changed.
 
-One word in ten may be changed, added or missing. So few changes leave a run of several words as
-it was, wherever it has moved to. Of every such run the grams with the smallest hashes are taken as
-keys, so two lines that resemble each other always share a key.
+One word in ten may be changed, added or missing. A line's keys are its grams (runs of a few words)
+with the smallest hashes, as many as it takes for more of them to lie clear of each other than words
+may change. So one of the keys is left as it was, wherever it has moved to. Of two similar lines, the
+one whose keys end at the smaller hash has a key that the other has too.
 
 Lines that share a key are candidates. Profiles, counts of words in each of some cells, rule out most
 of the others; the lines that remain are compared by their edit distance in words.
@@ -12,8 +13,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,14 @@ from dockflow.tables import read_table
 
 # Of so many words in the shorter of two lines, one may differ; lines with fewer must be equal.
 WORDS_PER_CHANGE = 10
-# Lines are looked up among those of similar length: bounds of the shorter line's length.
-LENGTHS = [WORDS_PER_CHANGE * n for n in (1, 2, 3, 4, 6, 9, *(int(13 * 1.5**i) for i in range(44)))]
-# Cells of a profile, and profiles and words that one comparing task holds.
+# Words of a gram. Of a line's grams more lie clear of each other than words may change, as two fit in WORDS_PER_CHANGE words.
+GRAM = 5
+# Bounds of the hashes of grams taken as keys, and words of a part of a line in which grams are counted.
+BOUNDS = [np.uint64(int(share * 2**64)) for share in (0.15, 0.18, 0.22, 0.27, 0.35, 0.5, 0.7)] + [np.uint64(2**64 - 1)]
+PART_WORDS = 120
+# Cells of a profile, those of the counts that rule out two lines at last, and profiles and words that one comparing task holds.
 CELLS = 64
+BAG_CELLS = 4096
 BLOCK_LINES = 10_000
 BLOCK_WORDS = 2_000_000
 # Rows of one key that are gathered to compare the key's lines with those of other keys.
@@ -81,32 +86,59 @@ class LineHashes:
         return np.minimum(counts, 255).astype(np.uint8).reshape(-1, CELLS)
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of which similar lines share one: (number of the line, key)."""
+        """Keys of which similar lines share one: (number of the line, key), in order and without repeats.
+
+        The bound of a line's hashes is raised until more of its grams lie clear of each other
+        than words may change; see the module's description.
+        """
         owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for low, high in pairwise(LENGTHS):
-            if not (self.size >= low).any():
+        left = np.flatnonzero(self.size >= WORDS_PER_CHANGE)
+        if not len(left):
+            return owners[0], keys[0]
+        at = np.arange(len(self.words) - GRAM + 1)
+        grams = mix(self._span(at, at + GRAM))
+        inside = at + GRAM <= np.repeat(self.first + self.size, self.size)[: len(at)]
+        for bound in BOUNDS:
+            taken = inside & (grams <= bound)
+            before = np.zeros(len(self.words) + 1, np.int64)  # grams taken before each word
+            np.cumsum(taken, out=before[1 : len(at) + 1])
+            before[len(at) + 1 :] = before[len(at)]
+            taken = np.flatnonzero(taken)
+            first, size = self.first[left], self.size[left]
+            enough = _clear_grams(first, size, before, before[taken + GRAM]) > size // WORDS_PER_CHANGE
+            low, count = before[first[enough]], np.diff(before[np.stack([first, first + size])[:, enough]], axis=0)[0]
+            own = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            owners.append(np.repeat(left[enough], count))
+            keys.append(grams[taken[own]])
+            left = left[~enough]
+            if not len(left):
                 break
-            own = np.flatnonzero((self.size >= low) & (self.size <= high - 1 + (high - 1) // WORDS_PER_CHANGE))
-            if not len(own):
-                continue
-            changes = low // WORDS_PER_CHANGE
-            run = -(-(low - changes) // (changes + 1))  # words in a row that the changes leave at least
-            width = max(4, run // 2 + 1)
-            size = self.size[own]
-            line, place = np.repeat(own, size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            at = place + self.first[line]
-            # Grams that reach into the next line are left out with the runs that do.
-            grams = mix(self._span(at, np.minimum(at + width, len(self.words))) + np.uint64(low))
-            key = grams.copy()
-            for i in range(1, run - width + 1):
-                np.minimum(key[:-i], grams[i:], out=key[:-i])
-            inside = place <= self.size[line] - run
-            line, key = line[inside], key[inside]
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
-            owners.append(line[new])
-            keys.append(key[new])
-        return np.concatenate(owners), np.concatenate(keys)
+        owner, key = np.concatenate(owners), np.concatenate(keys)
+        order = np.lexsort((key, owner))
+        owner, key = owner[order], key[order]
+        new = np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))  # words over and over give one gram many times
+        return owner[new], key[new]
+
+
+def _clear_grams(first: np.ndarray, size: np.ndarray, before: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """How many of the grams taken in each line have no word in common, counted in parts of the line.
+
+    ``before`` counts the grams taken before each word, ``following`` those before the end of each gram.
+    """
+    parts = -(-size // PART_WORDS)
+    starts = np.cumsum(parts) - parts
+    line = np.repeat(np.arange(len(size)), parts)
+    part = np.arange(len(line)) - starts[line]
+    low, high = (first[line] + size[line] * n // parts[line] for n in (part, part + 1))
+    at, stop = before[low], before[high - GRAM + 1]
+    count, live = np.zeros(len(line), np.int64), np.flatnonzero(at < stop)
+    at, stop = at[live], stop[live]
+    while len(live):
+        count[live] += 1
+        at = following[at]
+        more = at < stop
+        live, at, stop = live[more], at[more], stop[more]
+    return np.add.reduceat(count, starts)
 
 
 def within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
@@ -116,6 +148,9 @@ def within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
         return False
     if goal == 0 and np.count_nonzero(a != b) <= most:
         return True
+    counts = [np.bincount(x.view(np.uint64) % np.uint64(BAG_CELLS), minlength=BAG_CELLS) for x in (a, b)]
+    if np.maximum(counts[0] - counts[1], 0).sum() + max(goal, 0) > most:  # words that only one line has
+        return False
     ends: dict[int, list[int]] = {}
 
     def advance(shift: int, at: int) -> int:
@@ -146,9 +181,18 @@ def _apart(profiles: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield apart, most, (apart <= 2 * most) & (np.abs(size - own_size) <= most)
 
 
-def _maybe_similar(rows: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
-    profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS)
-    return (near for _, _, near in _apart(profiles, rows["n_words"]))
+def _maybe_similar(rows: dict[str, np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells which lines at ``a`` can be similar to those at ``b``, by their lengths and profiles."""
+    size, profiles = rows["n_words"], np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS)
+
+    def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        most = np.minimum(size[a], size[b]) // WORDS_PER_CHANGE
+        near = np.abs(size[a] - size[b]) <= most
+        one, other = profiles[a[near]], profiles[b[near]]
+        near[near] = (np.maximum(one, other) - np.minimum(one, other)).sum(1) <= 2 * most[near]
+        return near
+
+    return test
 
 
 def _repeats(rows: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
@@ -222,31 +266,29 @@ def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, numbers, lines in split(batches):
-            kept = pc.binary_length(pc.utf8_trim_whitespace(pa.array(lines, pa.string()))).to_numpy() > 0
-            whole = LineHashes(lines).whole()[kept].view(np.int64)
-            yield pa.record_batch({"doc_id": pa.array(ids[kept]), "line": pa.array(numbers[kept]), "whole": pa.array(whole)})
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, lines in split(batches):
             hashes = LineHashes(lines)
             whole, (line, key) = hashes.whole(), hashes.keys()
-            first = np.zeros(len(whole), bool)
+            first = np.zeros(len(whole), bool)  # equal lines have equal keys
             first[np.unique(whole, return_index=True)[1]] = True
             line, key = line[first[line]], key[first[line]]
-            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "id": pa.array(whole[line].view(np.int64))})
+            ends = np.append(0, np.cumsum(np.bincount(line, minlength=len(whole))))
+            keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key.view(np.int64)))
+            rows = {"doc_id": pa.array(ids), "line": pa.array(numbers), "whole": pa.array(whole.view(np.int64)), "keys": keys}
+            kept = pc.binary_length(pc.utf8_trim_whitespace(pa.array(lines, pa.string()))).to_numpy() > 0
+            yield pa.record_batch(rows).filter(pa.array(kept))
 
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    lines = work.keep(texts.mapInArrow(summarise, "doc_id long, line long, whole long"), "lines")
+    lines = work.keep(texts.mapInArrow(summarise, "doc_id long, line long, whole long, keys array<long>"), "lines")
+    keys = lines.selectExpr("explode(keys) AS key", "whole AS id").repartition("key").sortWithinPartitions("key")
+    lines = lines.drop("keys")
     firsts = work.keep(
         lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("place")).selectExpr("whole AS id", "place"), "firsts"
     )
-    keys = texts.mapInArrow(index, "key long, id long").repartition("key").sortWithinPartitions("key")
     candidates = work.keep(keys.mapInArrow(lines_by_key, "grp long, id long").distinct(), "candidates")
     places = candidates.select("id").distinct().join(firsts, "id").select("place.*")
     profiles = work.keep(_chosen(texts, places, "profile binary"), "profiles")
-    close = link_groups(
-        candidates.join(profiles.dropDuplicates(["id"]), "id").selectExpr("*", "1L AS copies", "1L AS weight"), _maybe_similar, BLOCK_LINES
-    )
+    profiled = candidates.join(profiles.dropDuplicates(["id"]), "id").selectExpr("*", "1L AS copies", "1L AS weight")
+    close = link_groups(profiled, _maybe_similar, BLOCK_LINES, by_pairs=True)
     groups = work.keep(
         connected_components(close.selectExpr("root AS a", "id AS b"), work, "groups").selectExpr("component AS grp", "node AS id"), "members"
     )

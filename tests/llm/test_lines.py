@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from dockflow.llm.lines import WORDS_PER_CHANGE, drop_repeated_lines, lines_by_key, within
+from dockflow.llm.blocks import _link_one, _link_pairs
+from dockflow.llm.lines import WORDS_PER_CHANGE, LineHashes, drop_repeated_lines, lines_by_key, within
 
 
 def distance(a, b):
@@ -76,6 +77,21 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert {r.doc_id: r.n_lines_removed for r in found} == {1: 0, 2: 1, 3: 0}
 
 
+def test_pairs_at_once_are_linked_like_members_one_by_one():
+    rng = np.random.default_rng(3)
+    for high in (-1, 1):  # small groups together, and two blocks of a group
+        n = 60
+        rows = {"id": rng.permutation(n), "copies": rng.integers(1, 4, n), "value": rng.integers(0, 300, n), "grp": np.zeros(n, np.int64)}
+        rows |= {"block": rng.integers(0, 2, n) if high > 0 else np.zeros(n, np.int64), "low": np.full(n, min(high, 0)), "high": np.full(n, high)}
+        if high < 0:
+            rows["grp"] = np.sort(rng.integers(0, 9, n))
+        groups = [{name: c[rows["grp"] == g] for name, c in rows.items()} for g in np.unique(rows["grp"])]
+        single = [_link_one(own, lambda x: (np.abs(x["value"] - v) < 9 for v in x["value"])) for own in groups]
+        expected = zip(*map(np.concatenate, zip(*single)))
+        found = zip(*_link_pairs(rows, lambda x: lambda a, b: np.abs(x["value"][a] - x["value"][b]) < 9))
+        assert sorted(found) == sorted(expected)
+
+
 def test_edit_distance_bound():
     rng = random.Random(4)
     for _ in range(3000):
@@ -84,6 +100,26 @@ def test_edit_distance_bound():
         assert within(a, b, most) == (distance(a.tolist(), b.tolist()) <= most)
 
 
+def test_similar_lines_share_one_of_few_keys():
+    rng = random.Random(9)
+    pairs, n_words = [], 0
+    for n in [*range(10, 60), *rng.choices(range(60, 400), k=50)] * 4:
+        line = [f"w{rng.randrange(5000)}" for _ in range(n)]
+        other = list(line)
+        for _ in range(n // WORDS_PER_CHANGE):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randrange(2)] = ["new"] * rng.randrange(2)
+        if len(other) // WORDS_PER_CHANGE < n // WORDS_PER_CHANGE:  # fewer words may change in the shorter line
+            other = line[1:] if n % WORDS_PER_CHANGE else [*line, "new"]
+        pairs += [" ".join(line), " ".join(other)]
+        n_words += len(line) + len(other)
+    line, key = LineHashes(pairs).keys()
+    keys = [set(key[line == i].tolist()) for i in range(len(pairs))]
+    assert all(a & b for a, b in zip(keys[::2], keys[1::2]))
+    assert len(key) < 0.3 * n_words
+    assert len(LineHashes(["over and " * 500]).keys()[1]) <= 2
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u6563\u6b65"
     thai = "\u0e2a\u0e27\u0e31\u0e2a\u0e14\u0e35"
