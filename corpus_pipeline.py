@@ -47,8 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """SentencePiece ids of the remaining documents and the text they decode to."""
-    return decode_ids(encode_texts(docs, model_path()), model_path())
+    """SentencePiece ids of the remaining documents and the text they decode to.
+
+    The ids are stored before they are decoded. A task that did both would hold two Python workers, and
+    executors keep idle workers, so every stage that follows in the session would have less memory.
+    """
+    return decode_ids(stored(encode_texts(docs, model_path()), "piece-ids"), model_path())
 
 
 STAGES = [

@@ -30,3 +30,10 @@ def test_short_lines_of_their_own_keep_a_document(spark):
     rows = [(i, t, len(t)) for i, t in docs.items()]
     found = corpus_pipeline.drop_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
     assert {r.doc_id: r.text for r in found} == {1: header, 2: "own words", 3: docs[3].split("\n")[1], 5: "\n"}
+
+
+def test_no_task_encodes_and_decodes(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (2, "more")], "doc_id long, text string")
+    pieces = corpus_pipeline.to_pieces(spark, docs, "")
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.doc_id, r.text) for r in pieces.collect()) == [(1, "some words"), (2, ""), (2, "more")]
